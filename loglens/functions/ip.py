@@ -1,4 +1,4 @@
-"""IP address parsing as staged Spark projections.
+"""IP address parsing as Spark column expressions.
 
 Spark has no IP type, so an address is normalised to a 32-character hex
 string of its 128-bit value (IPv4 mapped into ::ffff:0:0/96). From that one
@@ -12,11 +12,10 @@ host names, zone ids, CIDR, short forms such as ``1.2`` - is invalid and gives
 null. Patterns end with ``\\z`` because Java's ``$`` accepts a trailing
 newline.
 
-Parsing is written as a few consecutive projections rather than one nested
-expression: each intermediate (the ``::`` halves, the group lists, ...) is
-computed once per row and reused, and the optimizer keeps expensive
-intermediates in their own projection instead of copying them into every
-consumer. Everything runs in the JVM; no row is shipped to Python.
+Parsing is one flat expression whose parts each refer to the input only a
+few times, so the optimizer can push filters through it (which inlines it)
+without the expression growing. Everything runs in the JVM; no row is
+shipped to Python.
 """
 
 from __future__ import annotations
@@ -27,89 +26,99 @@ from pyspark.sql import functions as F
 # Prefix of the IPv4-mapped block ::ffff:0:0/96 as 24 hex digits.
 MAPPED_PREFIX_HEX = "00000000000000000000ffff"
 
-_V4_RE = r"^[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\z"
-_V6_CHARS_RE = r"^[0-9A-Fa-f:.]*:[0-9A-Fa-f:.]*\z"
-_HEX_GROUP_RE = r"^[0-9A-Fa-f]{1,4}\z"
-
-
-
-def _empty() -> Column:
-    return F.array().cast("array<string>")
-
-
-def _quad_hex(octets: Column) -> Column:
-    """8 hex digits from the split octets of a dotted quad, null if one exceeds 255."""
-    return F.when(
-        F.forall(octets, lambda o: o.cast("int") <= 255),
-        F.concat_ws("", F.transform(octets, lambda o: F.lpad(F.lower(F.hex(o.cast("int"))), 2, "0"))),
+_OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
+_QUAD = rf"{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}"
+_HEX = r"[0-9A-Fa-f]{1,4}"
+
+
+def _v6_pattern() -> str:
+    """Regex of IPv6 literals, built from the rule: eight groups, or at most
+    seven around one ``::``, where a trailing dotted quad counts as two."""
+    alts = [rf"(?:{_HEX}:){{7}}{_HEX}", rf"(?:{_HEX}:){{6}}{_QUAD}"]
+    for left in range(8):
+        room = 7 - left
+        head = "" if left == 0 else rf"{_HEX}(?::{_HEX}){{{left - 1}}}"
+        tails = []
+        if room >= 1:
+            tails.append(rf"{_HEX}(?::{_HEX}){{0,{room - 1}}}")
+        if room >= 2:
+            tails.append(rf"(?:{_HEX}:){{0,{room - 2}}}{_QUAD}")
+        tail = f"(?:{'|'.join(tails)})?" if tails else ""
+        alts.append(f"{head}::{tail}")
+    return "^(?:" + "|".join(alts) + r")\z"
+
+
+IPV4_RE = rf"^{_QUAD}\z"
+IPV6_RE = _v6_pattern()
+
+
+def _zero_run_table() -> dict[str, tuple[int, int]]:
+    """For each 8-letter pattern of zero (z) and non-zero (n) groups, the
+    1-based start and length of the run that RFC 5952 writes as ``::``: the
+    longest run of at least two zero groups, the first one on ties."""
+    table = {}
+    for bits in range(256):
+        flags = "".join("z" if bits >> (7 - i) & 1 else "n" for i in range(8))
+        best = (0, 0)
+        i = 0
+        while i < 8:
+            if flags[i] == "z":
+                j = i
+                while j < 8 and flags[j] == "z":
+                    j += 1
+                if j - i >= 2 and j - i > best[1]:
+                    best = (i + 1, j - i)
+                i = j
+            else:
+                i += 1
+        if best[1]:
+            table[flags] = best
+    return table
+
+
+_ZERO_RUNS = _zero_run_table()
+
+
+def _col(c: Column | str) -> Column:
+    return F.col(c) if isinstance(c, str) else c
+
+
+def ip_hex(c: Column | str) -> Column:
+    """32 lower-case hex digits of the address (IPv4 mapped), null if invalid.
+
+    One flat expression: validation by one regex per family, then the
+    trailing dotted quad becomes two hex groups, ``::`` is expanded to the
+    missing zero groups and every group is padded to four digits.
+    """
+    t = _col(c)
+    v4hex = F.concat_ws("", F.transform(F.split(t, r"\."), lambda o: F.lpad(F.hex(o.cast("int")), 2, "0")))
+    last = F.substring_index(t, ":", -1)
+    quad = F.transform(F.split(last, r"\."), lambda o: o.cast("int"))
+    quad_hex = F.format_string(
+        "%04x:%04x",
+        F.element_at(quad, 1) * 256 + F.element_at(quad, 2),
+        F.element_at(quad, 3) * 256 + F.element_at(quad, 4),
+    )
+    before_last = F.substring(t, F.lit(1), F.length(t) - F.length(last))
+    plain = F.when(last.contains("."), F.concat(before_last, quad_hex)).otherwise(t)
+    explicit = F.size(F.filter(F.split(plain, ":"), lambda g: g != ""))
+    expanded = F.when(
+        plain.contains("::"),
+        F.regexp_replace(
+            F.regexp_replace(plain, F.lit("::"), F.concat(F.lit(":"), F.repeat(F.lit("0:"), F.lit(8) - explicit))),
+            F.lit("^:|:$"),
+            F.lit(""),
+        ),
+    ).otherwise(plain)
+    v6hex = F.concat_ws("", F.transform(F.split(expanded, ":"), lambda g: F.lpad(g, 4, "0")))
+    return F.lower(
+        F.when(t.rlike(IPV4_RE), F.concat(F.lit(MAPPED_PREFIX_HEX), v4hex)).when(t.rlike(IPV6_RE), v6hex)
     )
-
-
-def _groups(part: Column) -> Column:
-    return F.when(part == "", _empty()).otherwise(F.split(part, ":", -1))
 
 
 def with_ip_hex(df: DataFrame, ip_col: str = "ip", out: str = "ip_hex") -> DataFrame:
-    """Add ``out``: 32 lower-case hex digits of the address (IPv4 mapped), null if invalid."""
-    t = F.col(ip_col)
-    s = df.withColumns(
-        {
-            "__q": F.when(t.rlike(_V4_RE), F.split(t, r"\.")),
-            "__h6": F.when(~t.rlike(_V4_RE) & t.rlike(_V6_CHARS_RE), F.split(t, "::", -1)),
-        }
-    )
-    s = s.withColumns(
-        {
-            "__qhex": _quad_hex(F.col("__q")),
-            "__gaps": F.size(F.col("__h6")) - 1,
-            "__left": _groups(F.try_element_at(F.col("__h6"), F.lit(1))),
-            "__right": _groups(F.try_element_at(F.col("__h6"), F.lit(2))),
-        }
-    )
-    gaps = F.col("__gaps")
-    s = s.withColumns(
-        {
-            # Groups before "::" (none without it) and the list that may end in
-            # a dotted quad (the whole text without "::", else the part after).
-            "__head": F.when(gaps == 0, _empty()).otherwise(F.col("__left")),
-            "__tail": F.when(gaps == 0, F.col("__left")).otherwise(F.coalesce(F.col("__right"), _empty())),
-        }
-    )
-    s = s.withColumn("__last", F.try_element_at(F.col("__tail"), F.lit(-1)))
-    last = F.col("__last")
-    s = s.withColumn(
-        "__lastq",
-        F.when(last.contains("."), F.when(last.rlike(_V4_RE), _quad_hex(F.split(last, r"\."))).otherwise(F.lit(""))),
-    )
-    lastq = F.col("__lastq")
-    tail = F.col("__tail")
-    s = s.withColumn(
-        "__exp",
-        F.when(lastq.isNull(), tail).otherwise(
-            F.concat(
-                F.slice(tail, F.lit(1), F.size(tail) - 1),
-                F.array(F.substring(lastq, 1, 4), F.substring(lastq, 5, 4)),
-            )
-        ),
-    )
-    head, exp = F.col("__head"), F.col("__exp")
-    s = s.withColumn("__n", F.size(head) + F.size(exp))
-    n = F.col("__n")
-    ok6 = (
-        (gaps <= 1)
-        & (lastq.isNull() | (lastq != ""))
-        & F.forall(F.concat(head, exp), lambda g: g.rlike(_HEX_GROUP_RE))
-        & F.when(gaps == 0, n == 8).otherwise(n <= 7)
-    )
-    full = F.when(gaps == 0, exp).otherwise(
-        F.concat(head, F.array_repeat(F.lit("0"), F.greatest(F.lit(8) - n, F.lit(0))), exp)
-    )
-    v6hex = F.when(ok6, F.concat_ws("", F.transform(full, lambda g: F.lpad(F.lower(g), 4, "0"))))
-    result = F.when(F.col("__q").isNotNull(), F.concat(F.lit(MAPPED_PREFIX_HEX), F.col("__qhex"))).otherwise(
-        v6hex
-    )
-    temps = ["__q", "__h6", "__qhex", "__gaps", "__left", "__right", "__head", "__tail", "__last", "__lastq", "__exp", "__n"]
-    return s.withColumn(out, result).drop(*temps)
+    """Add ``out``: the hex form of the address in ``ip_col`` (see ``ip_hex``)."""
+    return df.withColumn(out, ip_hex(ip_col))
 
 
 def family_of_hex(h: Column) -> Column:
@@ -122,50 +131,43 @@ def key_of_hex(h: Column) -> Column:
     return F.unhex(h)
 
 
-def with_addr_text(df: DataFrame, hex_col: str, out: str = "addr") -> DataFrame:
-    """Add the canonical text of the address in ``hex_col``: a dotted quad for
-    IPv4 (mapped included), RFC 5952 text for IPv6 (lower case, no leading
-    zeros, the longest run of two or more zero groups - the first on ties -
-    written as ``::``)."""
-    h = F.col(hex_col)
+def addr_of_hex(h: Column) -> Column:
+    """Canonical text: a dotted quad for IPv4 (mapped included), RFC 5952 text
+    for IPv6 (lower case, no leading zeros, the longest run of two or more zero
+    groups - the first on ties - written as ``::``)."""
     v4 = F.concat_ws(".", *[F.conv(F.substring(h, 25 + 2 * i, 2), 16, 10) for i in range(4)])
-    is6 = h.isNotNull() & ~F.startswith(h, F.lit(MAPPED_PREFIX_HEX))
-    s = df.withColumn(
-        "__g",
-        F.when(
-            is6,
-            F.transform(
-                F.sequence(F.lit(0), F.lit(7)),
-                lambda i: F.regexp_replace(F.substring(h, i * 4 + 1, 4), "^0+(?=.)", ""),
-            ),
-        ),
+    groups = F.transform(
+        F.sequence(F.lit(0), F.lit(7)),
+        lambda i: F.regexp_replace(F.substring(h, i * 4 + 1, 4), "^0+(?=.)", ""),
     )
-    g = F.col("__g")
-    s = s.withColumn("__z", F.concat_ws("", F.transform(g, lambda x: F.when(x == "0", "z").otherwise("n"))))
-    z = F.col("__z")
-    s = s.withColumn("__best", F.coalesce(*[F.when(F.instr(z, "z" * k) > 0, F.lit(k)) for k in range(8, 1, -1)]))
-    best = F.col("__best")
-    start = F.instr(z, F.repeat(F.lit("z"), best))
+    flags = F.concat_ws("", F.transform(groups, lambda x: F.when(x == "0", "z").otherwise("n")))
+    runs = F.create_map(*[F.lit(x) for k, (a, n) in _ZERO_RUNS.items() for x in (k, a * 10 + n)])
+    run = F.element_at(runs, flags)
+    start, length = F.floor(run / 10).cast("int"), (run % 10).cast("int")
     compressed = F.concat(
-        F.concat_ws(":", F.slice(g, F.lit(1), start - 1)),
+        F.concat_ws(":", F.slice(groups, F.lit(1), start - 1)),
         F.lit("::"),
-        F.concat_ws(":", F.slice(g, start + best, F.lit(8))),
+        F.concat_ws(":", F.slice(groups, start + length, F.lit(8))),
     )
-    v6 = F.when(best.isNull(), F.concat_ws(":", g)).otherwise(compressed)
-    text = F.when(is6, v6).when(h.isNotNull(), v4)
-    return s.withColumn(out, text).drop("__g", "__z", "__best")
+    v6 = F.when(run.isNull(), F.concat_ws(":", groups)).otherwise(compressed)
+    return F.when(F.startswith(h, F.lit(MAPPED_PREFIX_HEX)), v4).when(h.isNotNull(), v6)
+
+
+def with_addr_text(df: DataFrame, hex_col: str, out: str = "addr") -> DataFrame:
+    """Add the canonical text (see ``addr_of_hex``) of the address in ``hex_col``."""
+    return df.withColumn(out, addr_of_hex(F.col(hex_col)))
 
 
 def with_ip_fields(df: DataFrame, ip_col: str = "ip", prefix: str = "", addr: bool = True) -> DataFrame:
     """Append ``{prefix}family``, ``{prefix}ip_key`` and (with ``addr``)
-    ``{prefix}addr``, all parsed once from ``ip_col``."""
+    ``{prefix}addr``, all derived from one parse of ``ip_col``."""
     tmp = f"__{prefix}ip_hex"
     out = with_ip_hex(df, ip_col, tmp)
     h = F.col(tmp)
-    out = out.withColumns({f"{prefix}family": family_of_hex(h), f"{prefix}ip_key": key_of_hex(h)})
+    cols = {f"{prefix}family": family_of_hex(h), f"{prefix}ip_key": key_of_hex(h)}
     if addr:
-        out = with_addr_text(out, tmp, f"{prefix}addr")
-    return out.drop(tmp)
+        cols[f"{prefix}addr"] = addr_of_hex(h)
+    return out.withColumns(cols).drop(tmp)
 
 
 # ---------------------------------------------------------------- bit strings
