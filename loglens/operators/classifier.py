@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.functions.time import utc_wall_clock
+from loglens.storage import materialize
 
 # Case-insensitive agent fragments typical of scripts and crawlers.
 AUTOMATION_AGENT_RE = r"(?i)(bot|crawl|spider|python|curl|wget|fetch|indexer|scan|http-client|headless|compatible;)"
@@ -85,7 +86,12 @@ def latest_verdicts(reviews: DataFrame, addr_col: str = "addr") -> DataFrame:
 
 
 def score_addresses(features: DataFrame, labels: DataFrame, addr_col: str = "addr", reg: float = 0.05) -> DataFrame:
-    """(addr, bot_score in [0, 1]) for every featured address."""
+    """(addr, bot_score in [0, 1]) for every featured address.
+
+    Features are stored once (one row per address) so that the optimizer's
+    iterations and the scoring pass read them instead of re-aggregating the log.
+    """
+    features = materialize(features)
     train = features.join(labels, addr_col)
     pipeline = Pipeline(
         stages=[

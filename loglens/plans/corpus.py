@@ -92,3 +92,34 @@ def approx_top_words(spark: SparkSession, data_dir: str, capacity: int = 2000) -
     summary, _ = sketches.heavy_hitters(toks, "word", capacity)
     ranked = summary.select(F.col("key").alias("word"), "approx_count")
     return top_k(ranked, "approx_count", ["word"], TOP_WORDS)
+
+
+# DuckDB statements of what the corpus jobs return, over the table text_files.
+# Words never span a line end, so they can be taken from the whole body.
+WORD_COUNT_SQL = r"""
+SELECT lower(w) AS word, count(*)::BIGINT AS count
+FROM (SELECT unnest(regexp_split_to_array(body, '[^A-Za-z0-9_]+')) AS w FROM text_files)
+WHERE w <> ''
+GROUP BY 1
+"""
+
+TOP_WORDS_SQL = f"SELECT * FROM ({WORD_COUNT_SQL}) ORDER BY count DESC, word ASC NULLS LAST LIMIT 50"
+
+WORD_COUNT_PER_FILE_SQL = r"""
+SELECT path, lower(w) AS word, count(*)::BIGINT AS count
+FROM (SELECT path, unnest(regexp_split_to_array(body, '[^A-Za-z0-9_]+')) AS w FROM text_files)
+WHERE w <> ''
+GROUP BY 1, 2
+"""
+
+WORD_DOCUMENT_FREQUENCY_SQL = f"""
+SELECT word, count(*)::BIGINT AS files, sum(count)::BIGINT AS count
+FROM ({WORD_COUNT_PER_FILE_SQL}) GROUP BY word
+"""
+
+VOCABULARY_SIZE_SQL = f"""
+SELECT (SELECT count(*) FROM text_files)::BIGINT AS files,
+       coalesce(sum(count), 0)::BIGINT AS total_words,
+       count(*)::BIGINT AS distinct_words
+FROM ({WORD_COUNT_SQL})
+"""

@@ -24,9 +24,18 @@ from loglens.sources.json import json_array_records
 from loglens.sources.tables import read_table
 
 
+_LOOKUPS: dict[tuple[str, str], geo.CountryLookup] = {}
+
+
 def lookup(spark: SparkSession, data_dir: str) -> geo.CountryLookup:
-    """Validated, bucketed and size-checked lookup over the stored database."""
-    return geo.CountryLookup(read_table(spark, data_dir, "geo_blocks"), read_table(spark, data_dir, "geo_countries"))
+    """Validated, bucketed and size-checked lookup over the stored database,
+    prepared once per application and data folder."""
+    key = (spark.sparkContext.applicationId, data_dir)
+    if key not in _LOOKUPS:
+        _LOOKUPS[key] = geo.CountryLookup(
+            read_table(spark, data_dir, "geo_blocks"), read_table(spark, data_dir, "geo_countries")
+        )
+    return _LOOKUPS[key]
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -221,3 +221,79 @@ def bot_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     reviews = with_ip_fields(read_table(spark, data_dir, "ip_reviews")).filter(F.col("addr").isNotNull())
     labels = classifier.latest_verdicts(reviews)
     return classifier.score_addresses(features, labels)
+
+
+# DuckDB statements of what the traffic jobs return, over the table access_log
+# (and log_lines). A time parses only in the exact access-log shape.
+_EVENT_TS_SQL = (
+    "CASE WHEN regexp_full_match(\"timestamp\", "
+    "'[0-9]{2}/(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)/[0-9]{4}:([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9] [+-][0-9]{4}') "
+    "THEN try_strptime(\"timestamp\", '%d/%b/%Y:%H:%M:%S %z') END"
+)
+_MINUTE_SQL = f"strftime(timezone('UTC', {_EVENT_TS_SQL}), '%Y-%m-%d %H:%M')"
+
+IP_REQUEST_COUNTS_SQL = "SELECT ip, count(*)::BIGINT AS count FROM access_log GROUP BY ip"
+
+TOP_IPS_TEXT_SQL = """
+SELECT split_part(value, ' ', 1) AS ip, count(*)::BIGINT AS count
+FROM log_lines GROUP BY 1 ORDER BY count DESC, ip ASC NULLS LAST LIMIT 50
+"""
+
+IP_MINUTE_COUNTS_SQL = f"""
+SELECT ip, {_MINUTE_SQL} AS minute_bucket, count(*)::BIGINT AS request_count
+FROM access_log GROUP BY 1, 2
+"""
+
+BOT_DETECTION_SQL = f"SELECT * FROM ({IP_MINUTE_COUNTS_SQL}) WHERE request_count >= 10"
+
+REQUESTS_PER_MINUTE_SQL = f"""
+SELECT {_MINUTE_SQL} AS minute_bucket, count(*)::BIGINT AS requests, count(DISTINCT ip)::BIGINT AS distinct_ips
+FROM access_log GROUP BY 1
+"""
+
+STATUS_COUNTS_SQL = """
+SELECT status, count(*)::BIGINT AS requests, sum(bytes)::BIGINT AS total_bytes,
+       count(*) / (SELECT count(*) FROM access_log)::DOUBLE AS share
+FROM access_log GROUP BY status
+"""
+
+BYTES_PER_IP_SQL = """
+SELECT ip, count(*)::BIGINT AS requests, sum(bytes)::BIGINT AS total_bytes, max(bytes)::BIGINT AS max_bytes
+FROM access_log GROUP BY ip
+"""
+
+TOP_URIS_SQL = """
+SELECT uri, count(*)::BIGINT AS requests, count(DISTINCT ip)::BIGINT AS distinct_ips
+FROM access_log GROUP BY uri ORDER BY requests DESC, uri ASC NULLS LAST LIMIT 50
+"""
+
+TOP_USER_AGENTS_SQL = """
+SELECT "userAgent", count(*)::BIGINT AS requests
+FROM access_log GROUP BY 1 ORDER BY requests DESC, "userAgent" ASC NULLS LAST LIMIT 50
+"""
+
+ERROR_IPS_SQL = """
+SELECT ip,
+       count(*) FILTER (WHERE status BETWEEN 400 AND 499)::BIGINT AS errors_4xx,
+       count(*) FILTER (WHERE status BETWEEN 500 AND 599)::BIGINT AS errors_5xx,
+       count(*)::BIGINT AS requests,
+       (count(*) FILTER (WHERE status BETWEEN 400 AND 599)) / count(*)::DOUBLE AS error_rate
+FROM access_log GROUP BY ip HAVING count(*) FILTER (WHERE status >= 400) > 0
+"""
+
+TOP_IPS_PER_DAY_SQL = f"""
+SELECT day, ip, requests, rank::INTEGER AS rank FROM (
+  SELECT day, ip, requests, row_number() OVER (PARTITION BY day ORDER BY requests DESC, ip ASC) AS rank
+  FROM (SELECT CAST(timezone('UTC', {_EVENT_TS_SQL}) AS DATE) AS day, ip, count(*)::BIGINT AS requests
+        FROM access_log GROUP BY 1, 2) t
+  WHERE day IS NOT NULL AND ip IS NOT NULL)
+WHERE rank <= 10
+"""
+
+BOT_DETECTION_TEXT_SQL = f"""
+SELECT ip, minute_bucket, count(*)::BIGINT AS request_count FROM (
+  SELECT split_part(value, ' ', 1) AS ip,
+         {_MINUTE_SQL.replace('"timestamp"', 't')} AS minute_bucket
+  FROM (SELECT value, regexp_extract(value, '^[^\\[]*\\[([^\\]]*)\\]', 1) AS t FROM log_lines))
+GROUP BY 1, 2 HAVING count(*) >= 10
+"""

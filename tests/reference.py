@@ -1,0 +1,41 @@
+"""Compare a Spark result with a DuckDB statement over the same tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import math
+from pathlib import Path
+
+import duckdb
+
+TABLES = ("access_log", "log_lines", "json_log_files", "text_files", "geo_blocks", "geo_countries", "ip_reviews")
+
+
+def duck(data_dir: str, sql: str) -> list[tuple]:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        p = Path(data_dir) / f"{t}.parquet"
+        if p.exists():
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{p}')")
+    return con.execute(sql).fetchall()
+
+
+def _norm(v):
+    if isinstance(v, float):
+        return round(v, 9) if not math.isnan(v) else "nan"
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    if isinstance(v, (bytes, bytearray, memoryview)):
+        return bytes(v)
+    return v
+
+
+def _key(row):
+    return tuple((x is None, "" if x is None else str(x)) for x in row)
+
+
+def same_rows(spark_rows, duck_rows) -> bool:
+    a = sorted((tuple(_norm(v) for v in r) for r in spark_rows), key=_key)
+    b = sorted((tuple(_norm(v) for v in r) for r in duck_rows), key=_key)
+    return a == b
