@@ -388,7 +388,12 @@ class CountryLookup:
                 for name, n in pd.Series(countries, dtype=object).value_counts(dropna=False).items():
                     k = None if (name is None or (isinstance(name, float) and np.isnan(name))) else name
                     totals[k] = totals.get(k, 0) + int(n)
-            yield pd.DataFrame({"country": list(totals.keys()), "n": list(totals.values())})
+            yield pd.DataFrame(
+                {
+                    "country": pd.Series(list(totals.keys()), dtype=object),
+                    "n": pd.Series(list(totals.values()), dtype="int64"),
+                }
+            )
 
         partial = staged.mapInPandas(per_partition, "country string, n long")
         return partial.groupBy("country").agg(F.sum("n").cast("long").alias(count_col))

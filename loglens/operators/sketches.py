@@ -59,10 +59,14 @@ def _misra_gries(capacity: int, key_col: str):
             if len(counts) > 4 * capacity:
                 counts = _shrink(counts, capacity)
         counts = _shrink(counts, capacity)
-        rows = pd.DataFrame({"key": list(counts.keys()), "n": list(counts.values())}, columns=["key", "n"])
-        rows["total"] = 0
-        rows = pd.concat([rows, pd.DataFrame({"key": [None], "n": [0], "total": [total]})], ignore_index=True)
-        yield rows.astype({"n": "int64", "total": "int64"})
+        keys = list(counts.keys()) + [None]
+        yield pd.DataFrame(
+            {
+                "key": pd.Series(keys, dtype=object),
+                "n": pd.Series(list(counts.values()) + [0], dtype="int64"),
+                "total": pd.Series([0] * len(counts) + [total], dtype="int64"),
+            }
+        )
 
     def _shrink(counts: dict, cap: int) -> dict:
         if len(counts) <= cap:
