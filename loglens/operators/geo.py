@@ -29,7 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,6 +39,7 @@ from loglens.functions.ip import (
     family_of_hex,
     hex_of_bits,
     key_of_hex,
+    next_bits,
     with_ip_hex,
 )
 
@@ -193,6 +194,71 @@ def ip_range_table(blocks: DataFrame, countries: DataFrame, check: bool = True)
     )
 
 
+def coalesce_ranges(ranges: DataFrame, bucket_bits: int = 16) -> DataFrame:
+    """Merge adjacent networks of the same non-null geo_id into maximal ranges:
+    (family, range_start, range_end, geo_id, networks).
+
+    Islands are first formed within address buckets (the first ``bucket_bits``
+    bits of the family's own space, so no window holds a whole family); only
+    islands touching a bucket edge can merge further, and those few are joined
+    in a second pass.
+    """
+    offset = F.when(F.col("family") == 4, F.lit(96)).otherwise(F.lit(0))
+    r = ranges.select(
+        F.col("family").cast("int").alias("family"),
+        "geo_id",
+        "start_bits",
+        F.concat(
+            F.substring("start_bits", F.lit(1), F.col("p128")), F.repeat(F.lit("1"), F.lit(128) - F.col("p128"))
+        ).alias("end_bits"),
+        F.substring("start_bits", F.lit(1), offset + bucket_bits).alias("bucket"),
+    )
+
+    def islands(df: DataFrame, part: list[str]) -> DataFrame:
+        w = Window.partitionBy(*part).orderBy("start_bits")
+        prev_next = F.lag(next_bits(F.col("end_bits"))).over(w)
+        prev_geo = F.lag("geo_id").over(w)
+        starts = ~(
+            (prev_next == F.col("start_bits")) & (prev_geo == F.col("geo_id")) & F.col("geo_id").isNotNull()
+        )
+        marked = df.withColumn("__new", F.coalesce(starts, F.lit(True)).cast("int"))
+        grouped = marked.withColumn(
+            "__island", F.sum("__new").over(w.rowsBetween(Window.unboundedPreceding, 0))
+        )
+        return grouped.groupBy(*part, "__island").agg(
+            F.first("family").alias("family_"),
+            F.first("geo_id").alias("geo_id_"),
+            F.min("start_bits").alias("start_bits_"),
+            F.max("end_bits").alias("end_bits_"),
+            F.sum("networks").cast("long").alias("networks_"),
+        )
+
+    stage1 = islands(r.withColumn("networks", F.lit(1)), ["family", "bucket"]).select(
+        F.col("family_").alias("family"), "bucket",
+        F.col("geo_id_").alias("geo_id"), F.col("start_bits_").alias("start_bits"),
+        F.col("end_bits_").alias("end_bits"), F.col("networks_").alias("networks"),
+    )
+    # Only the first and last island of each bucket can continue across its edges.
+    wb = Window.partitionBy("family", "bucket")
+    edge = stage1.withColumns(
+        {"__first": F.col("start_bits") == F.min("start_bits").over(wb), "__last": F.col("start_bits") == F.max("start_bits").over(wb)}
+    )
+    inner = edge.filter(~F.col("__first") & ~F.col("__last")).select("family", "geo_id", "start_bits", "end_bits", "networks")
+    edges = edge.filter(F.col("__first") | F.col("__last")).select("family", "geo_id", "start_bits", "end_bits", "networks")
+    stage2 = islands(edges, ["family"]).select(
+        F.col("family_").alias("family"), F.col("geo_id_").alias("geo_id"),
+        F.col("start_bits_").alias("start_bits"), F.col("end_bits_").alias("end_bits"), F.col("networks_").alias("networks"),
+    )
+    merged = inner.unionByName(stage2)
+    return merged.select(
+        "family",
+        F.unhex(hex_of_bits(F.col("start_bits"))).alias("range_start"),
+        F.unhex(hex_of_bits(F.col("end_bits"))).alias("range_end"),
+        "geo_id",
+        "networks",
+    )
+
+
 # ------------------------------------------------------------------ buckets
 
 def _level_expr(family: Column, p128: Column) -> Column:

@@ -90,12 +90,10 @@ def heavy_hitters(df: DataFrame, key_col: str, capacity: int = 1000) -> tuple[Da
     partial = df.select(F.col(key_col).cast("string").alias(key_col)).mapInPandas(
         _misra_gries(capacity, key_col), "key string, n long, total long"
     )
-    summary = (
-        partial.filter(F.col("key").isNotNull())
-        .groupBy("key")
-        .agg(F.sum("n").cast("long").alias("approx_count"))
-    )
-    total = partial.agg(F.sum("total").cast("long").alias("n_rows"))
+    # One aggregation feeds both outputs, so a plan using both reuses its shuffle.
+    merged = partial.groupBy("key").agg(F.sum("n").cast("long").alias("approx_count"), F.sum("total").alias("t"))
+    summary = merged.filter(F.col("key").isNotNull()).select("key", "approx_count")
+    total = merged.filter(F.col("key").isNull()).select(F.col("t").cast("long").alias("n_rows"))
     return summary, total
 
 

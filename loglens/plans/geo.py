@@ -2,21 +2,20 @@
 
 Two plan shapes are used:
 
-* per request - every log row is parsed and probed against the broadcast
-  bucketed ranges, then counted per country (the only shuffle carries at most
-  one row per country and task);
-* per address text - requests are first counted per ip text (partial
-  aggregation absorbs busy clients), each distinct text is parsed and looked
-  up once, and the result is regrouped. Used where distinct addresses are
-  needed anyway.
+* per address text (counts) - requests are first counted per ip text
+  (partial aggregation absorbs busy clients and the shuffle carries distinct
+  texts per task), each distinct text is parsed and looked up once, and the
+  counts are regrouped by country. Measured faster than probing every row;
+* per request (enrichment) - every log row is parsed and probed against the
+  broadcast bucketed ranges with no shuffle at all.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.functions.ip import hex_of_bits, next_bits, with_ip_fields
+from loglens.functions.ip import with_ip_fields
 from loglens.functions.time import parse_log_time, utc_hour
 from loglens.operators import geo, logs, sketches
 from loglens.operators.counting import count_by, top_k_per_group
@@ -49,6 +48,13 @@ def _per_text(df: DataFrame, lk: geo.CountryLookup, count_name: str = "n", ip_co
     return lk.country_of_keys(parsed, "family", "ip_key")
 
 
+def _country_requests(df: DataFrame, lk: geo.CountryLookup, out: str = "count", extra: tuple[str, ...] = ()) -> DataFrame:
+    """Rows per country (and ``extra`` keys), resolving each distinct ip text once."""
+    per = count_by(df.select("ip", *extra), ["ip", *extra], "__n")
+    located = lk.country_of_keys(with_ip_fields(per, addr=False), "family", "ip_key")
+    return located.groupBy("country", *extra).agg(F.sum("__n").cast("long").alias(out))
+
+
 # --------------------------------------------------------------- database
 
 def ip_range_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,69 +68,9 @@ def validate_ip_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return geo.validate_ip_ranges(read_table(spark, data_dir, "geo_blocks"), read_table(spark, data_dir, "geo_countries"))
 
 
-def coalesce_ip_ranges(spark: SparkSession, data_dir: str, bucket_bits: int = 16) -> DataFrame:
-    """Merge adjacent same-country networks into maximal ranges.
-
-    Islands are first formed within address buckets (the first ``bucket_bits``
-    bits of the family's own space, so no window holds a whole family); only
-    islands touching a bucket edge can merge further, and those few are joined
-    in a second pass.
-    """
-    ranges = lookup(spark, data_dir).ranges
-    offset = F.when(F.col("family") == 4, F.lit(96)).otherwise(F.lit(0))
-    r = ranges.select(
-        F.col("family").cast("int").alias("family"),
-        "geo_id",
-        "start_bits",
-        F.concat(
-            F.substring("start_bits", F.lit(1), F.col("p128")), F.repeat(F.lit("1"), F.lit(128) - F.col("p128"))
-        ).alias("end_bits"),
-        F.substring("start_bits", F.lit(1), offset + bucket_bits).alias("bucket"),
-    )
-
-    def islands(df: DataFrame, part: list[str]) -> DataFrame:
-        w = Window.partitionBy(*part).orderBy("start_bits")
-        prev_next = F.lag(next_bits(F.col("end_bits"))).over(w)
-        prev_geo = F.lag("geo_id").over(w)
-        starts = ~(
-            (prev_next == F.col("start_bits")) & (prev_geo == F.col("geo_id")) & F.col("geo_id").isNotNull()
-        )
-        marked = df.withColumn("__new", F.coalesce(starts, F.lit(True)).cast("int"))
-        grouped = marked.withColumn(
-            "__island", F.sum("__new").over(w.rowsBetween(Window.unboundedPreceding, 0))
-        )
-        return grouped.groupBy(*part, "__island").agg(
-            F.first("family").alias("family_"),
-            F.first("geo_id").alias("geo_id_"),
-            F.min("start_bits").alias("start_bits_"),
-            F.max("end_bits").alias("end_bits_"),
-            F.sum("networks").cast("long").alias("networks_"),
-        )
-
-    stage1 = islands(r.withColumn("networks", F.lit(1)), ["family", "bucket"]).select(
-        F.col("family_").alias("family"), "bucket",
-        F.col("geo_id_").alias("geo_id"), F.col("start_bits_").alias("start_bits"),
-        F.col("end_bits_").alias("end_bits"), F.col("networks_").alias("networks"),
-    )
-    # Only the first and last island of each bucket can continue across its edges.
-    wb = Window.partitionBy("family", "bucket")
-    edge = stage1.withColumns(
-        {"__first": F.col("start_bits") == F.min("start_bits").over(wb), "__last": F.col("start_bits") == F.max("start_bits").over(wb)}
-    )
-    inner = edge.filter(~F.col("__first") & ~F.col("__last")).select("family", "geo_id", "start_bits", "end_bits", "networks")
-    edges = edge.filter(F.col("__first") | F.col("__last")).select("family", "geo_id", "start_bits", "end_bits", "networks")
-    stage2 = islands(edges, ["family"]).select(
-        F.col("family_").alias("family"), F.col("geo_id_").alias("geo_id"),
-        F.col("start_bits_").alias("start_bits"), F.col("end_bits_").alias("end_bits"), F.col("networks_").alias("networks"),
-    )
-    merged = inner.unionByName(stage2)
-    return merged.select(
-        "family",
-        F.unhex(hex_of_bits(F.col("start_bits"))).alias("range_start"),
-        F.unhex(hex_of_bits(F.col("end_bits"))).alias("range_end"),
-        "geo_id",
-        "networks",
-    )
+def coalesce_ip_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adjacent same-country networks merged into maximal ranges."""
+    return geo.coalesce_ranges(lookup(spark, data_dir).ranges)
 
 
 # ------------------------------------------------------------- per request
@@ -135,8 +81,7 @@ def enrich_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def country_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    lk = lookup(spark, data_dir)
-    return count_by(lk.enrich(_log(spark, data_dir).select("ip")), ["country"])
+    return _country_requests(_log(spark, data_dir), lookup(spark, data_dir))
 
 
 def country_counts_udf(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,20 +98,20 @@ def country_counts_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
 def country_counts_text(spark: SparkSession, data_dir: str) -> DataFrame:
     lk = lookup(spark, data_dir)
     lines = read_table(spark, data_dir, "log_lines").select(logs.text_line_ip("value").alias("ip"))
-    return count_by(lk.enrich(lines), ["country"])
+    return _country_requests(lines, lk)
 
 
 def country_counts_json(spark: SparkSession, data_dir: str) -> DataFrame:
     lk = lookup(spark, data_dir)
     files = read_table(spark, data_dir, "json_log_files").filter(F.col("path").endswith(".json"))
     records = json_array_records(files).select("ip")
-    return count_by(lk.enrich(records), ["country"])
+    return _country_requests(records, lk)
 
 
 def hourly_country_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     lk = lookup(spark, data_dir)
     log = _log(spark, data_dir).select("ip", utc_hour(parse_log_time("timestamp")).alias("hour"))
-    return count_by(lk.enrich(log), ["country", "hour"], "requests")
+    return _country_requests(log, lk, "requests", ("hour",))
 
 
 # ----------------------------------------------------------- per address text

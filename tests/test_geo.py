@@ -131,3 +131,41 @@ def test_country_counts_sum_to_rows(spark, sf_small):
     from loglens.sources.tables import read_table
 
     assert counts.agg(F.sum("count")).collect()[0][0] == read_table(spark, sf_small, "access_log").count()
+
+
+def test_coalesce_merges_adjacent_same_country(spark, tables):
+    _, countries = tables
+    # Made-up networks: a chain of three adjacent blocks of one country crossing
+    # a /16 edge, a gap, a country change, a null country and IPv6 neighbours.
+    blocks = spark.createDataFrame(
+        [
+            ("10.0.255.0/24", 1), ("10.1.0.0/24", 1), ("10.1.1.0/24", 1),
+            ("10.1.3.0/24", 1),
+            ("10.1.4.0/24", 2),
+            ("10.1.5.0/24", None), ("10.1.6.0/24", None),
+            ("2001:db8::/33", 2), ("2001:db8:8000::/33", 2),
+        ],
+        "network string, geo_id bigint",
+    )
+    got = geo.coalesce_ranges(geo.ip_range_table(blocks, countries)).collect()
+    as_text = sorted(
+        (
+            r.family,
+            str(ipaddress.IPv6Address(bytes(r.range_start))),
+            str(ipaddress.IPv6Address(bytes(r.range_end))),
+            r.geo_id,
+            r.networks,
+        )
+        for r in got
+    )
+    assert sorted(as_text, key=str) == sorted(
+        [
+            (4, "::ffff:10.0.255.0", "::ffff:10.1.1.255", 1, 3),
+            (4, "::ffff:10.1.3.0", "::ffff:10.1.3.255", 1, 1),
+            (4, "::ffff:10.1.4.0", "::ffff:10.1.4.255", 2, 1),
+            (4, "::ffff:10.1.5.0", "::ffff:10.1.5.255", None, 1),
+            (4, "::ffff:10.1.6.0", "::ffff:10.1.6.255", None, 1),
+            (6, "2001:db8::", "2001:db8:ffff:ffff:ffff:ffff:ffff:ffff", 2, 2),
+        ],
+        key=str,
+    )
