@@ -10,7 +10,7 @@ model itself is a handful of coefficients.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -85,13 +85,8 @@ def latest_verdicts(reviews: DataFrame, addr_col: str = "addr") -> DataFrame:
     )
 
 
-def score_addresses(features: DataFrame, labels: DataFrame, addr_col: str = "addr", reg: float = 0.05) -> DataFrame:
-    """(addr, bot_score in [0, 1]) for every featured address.
-
-    Features are stored once (one row per address) so that the optimizer's
-    iterations and the scoring pass read them instead of re-aggregating the log.
-    """
-    features = materialize(features)
+def fit_scorer(features: DataFrame, labels: DataFrame, addr_col: str = "addr", reg: float = 0.05) -> PipelineModel:
+    """Fit standardisation and a logistic regression on the labelled addresses."""
     train = features.join(labels, addr_col)
     pipeline = Pipeline(
         stages=[
@@ -100,6 +95,19 @@ def score_addresses(features: DataFrame, labels: DataFrame, addr_col: str = "add
             LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, elasticNetParam=0.0),
         ]
     )
-    model = pipeline.fit(train)
-    scored = model.transform(features)
-    return scored.select(addr_col, vector_to_array("probability")[1].alias("bot_score"))
+    return pipeline.fit(train)
+
+
+def apply_scorer(model: PipelineModel, features: DataFrame, addr_col: str = "addr") -> DataFrame:
+    """(addr, bot_score in [0, 1]) for every featured address."""
+    return model.transform(features).select(addr_col, vector_to_array("probability")[1].alias("bot_score"))
+
+
+def score_addresses(features: DataFrame, labels: DataFrame, addr_col: str = "addr", reg: float = 0.05) -> DataFrame:
+    """(addr, bot_score) for every featured address, learned from ``labels``.
+
+    Features are stored once (one row per address) so that the optimizer's
+    iterations and the scoring pass read them instead of re-aggregating the log.
+    """
+    features = materialize(features)
+    return apply_scorer(fit_scorer(features, labels, addr_col, reg), features, addr_col)

@@ -12,10 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Shards per group in two-phase per-group top-k (see top_k_per_group).
-DEFAULT_RANK_SHARDS = 64
-
-
 def count_by(df: DataFrame, keys: Sequence[str], name: str = "count") -> DataFrame:
     """Rows per key combination (nulls are keys). Partial counts are combined
     map-side before the shuffle, so a hot key costs one row per task."""
@@ -43,26 +39,15 @@ def top_k_per_group(
     keys: Sequence[str],
     k: int,
     rank_col: str = "rank",
-    shards: int = DEFAULT_RANK_SHARDS,
 ) -> DataFrame:
     """The k best rows of each group, with their 1-based rank.
 
-    Two phases keep a large group off a single task: rows are first ranked
-    within (group, hash(keys) mod shards) and cut to k, which cannot drop a row
-    of the overall top k; the final ranking then sees at most k * shards rows
-    per group.
+    ``row_number() <= k`` is planned with a partial WindowGroupLimit: every
+    task keeps only its k best rows per group before the shuffle, so a large
+    group reaches its final ranking as at most k rows per task.
     """
-    order = ranking_order(order_col, keys)
-    shard = F.pmod(F.xxhash64(*[F.col(c) for c in keys]), F.lit(shards))
-    staged = df.withColumn("__shard", shard)
-    w1 = Window.partitionBy(*groups, "__shard").orderBy(*order)
-    first = staged.withColumn("__r", F.row_number().over(w1)).filter(F.col("__r") <= k)
-    w2 = Window.partitionBy(*groups).orderBy(*order)
-    return (
-        first.drop("__shard", "__r")
-        .withColumn(rank_col, F.row_number().over(w2))
-        .filter(F.col(rank_col) <= k)
-    )
+    w = Window.partitionBy(*groups).orderBy(*ranking_order(order_col, keys))
+    return df.withColumn(rank_col, F.row_number().over(w)).filter(F.col(rank_col) <= k)
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:

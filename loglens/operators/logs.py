@@ -73,18 +73,22 @@ def sliding_bots(
     """
     if window_seconds > bucket_seconds:
         raise ValueError("bucket_seconds must be at least window_seconds")
-    us = F.unix_micros(F.col(ts_col))
-    base = events.filter(F.col(ip_col).isNotNull() & F.col(ts_col).isNotNull()).select(
-        F.col(ip_col).alias("ip"), us.alias("t")
-    )
     bucket_us = bucket_seconds * 1_000_000
     window_us = window_seconds * 1_000_000
-    own = base.select("ip", "t", F.floor(F.col("t") / bucket_us).alias("bucket"), F.lit(True).alias("own"))
-    ahead = base.filter(F.pmod(F.col("t"), F.lit(bucket_us)) < window_us).select(
-        "ip", "t", (F.floor(F.col("t") / bucket_us) - 1).alias("bucket"), F.lit(False).alias("own")
+    t = F.unix_micros(F.col(ts_col))
+    base = events.filter(F.col(ip_col).isNotNull() & F.col(ts_col).isNotNull()).select(
+        F.col(ip_col).alias("ip"), t.alias("t")
     )
+    bucket = F.floor(F.col("t") / bucket_us)
+    # Each row belongs to its own bucket; rows in a bucket's first window also
+    # serve the previous bucket as look-ahead. One scan, one shuffle.
+    copies = F.when(
+        F.pmod(F.col("t"), F.lit(bucket_us)) < window_us,
+        F.array(F.struct(bucket.alias("bucket"), F.lit(True).alias("own")), F.struct((bucket - 1).alias("bucket"), F.lit(False).alias("own"))),
+    ).otherwise(F.array(F.struct(bucket.alias("bucket"), F.lit(True).alias("own"))))
+    placed = base.select("ip", "t", F.explode(copies).alias("c")).select("ip", "t", "c.bucket", "c.own")
     w = Window.partitionBy("ip", "bucket").orderBy("t").rangeBetween(0, window_us - 1)
-    counted = own.unionByName(ahead).withColumn("n", F.count(F.lit(1)).over(w)).filter("own")
+    counted = placed.withColumn("n", F.count(F.lit(1)).over(w)).filter(F.col("own"))
     per_ip = counted.groupBy("ip").agg(
         F.max("n").alias("max_in_window"),
         F.min(F.when(F.col("n") >= threshold, F.col("t"))).alias("first_t"),

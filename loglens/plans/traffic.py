@@ -212,15 +212,23 @@ def bot_ip_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def bot_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bot likelihood per valid canonical address, learned from reviews."""
+def address_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Behaviour features of every valid canonical address of the access log."""
     log = _log(spark, data_dir).select("ip", "timestamp", "status", "uri", "userAgent", "referrer", "method")
     parsed = with_ip_fields(log).filter(F.col("addr").isNotNull())
     parsed = parsed.withColumn("event_ts", parse_time("timestamp")).withColumn("minute_bucket", minute_label("event_ts"))
-    features = classifier.address_features(parsed)
+    return classifier.address_features(parsed)
+
+
+def review_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(addr, label) from the latest decided review of each address."""
     reviews = with_ip_fields(read_table(spark, data_dir, "ip_reviews")).filter(F.col("addr").isNotNull())
-    labels = classifier.latest_verdicts(reviews)
-    return classifier.score_addresses(features, labels)
+    return classifier.latest_verdicts(reviews)
+
+
+def bot_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bot likelihood per valid canonical address, learned from reviews."""
+    return classifier.score_addresses(address_features(spark, data_dir), review_labels(spark, data_dir))
 
 
 # DuckDB statements of what the traffic jobs return, over the table access_log
