@@ -76,12 +76,16 @@ def top_words_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact word total and HyperLogLog++ estimate of the vocabulary size
-    (relative standard error 0.4%)."""
+    """Exact word total and HyperLogLog++ estimate of the vocabulary size.
+
+    At 1% relative standard error the sketch has 2^14 registers (about 12 KB
+    per partial aggregate); vocabularies of a few thousand words fall in its
+    linear-counting range, where the estimate is within a fraction of a
+    percent. Finer settings cost far more per row for little gain."""
     toks = words.corpus_tokens(_files(spark, data_dir))
     return toks.agg(
         F.count(F.lit(1)).alias("total_words"),
-        F.approx_count_distinct("word", 0.004).cast("long").alias("approx_distinct_words"),
+        F.approx_count_distinct("word", 0.01).cast("long").alias("approx_distinct_words"),
     )
 
 
