@@ -92,7 +92,7 @@ def fit_scorer(features: DataFrame, labels: DataFrame, addr_col: str = "addr", r
         stages=[
             VectorAssembler(inputCols=list(FEATURES), outputCol="raw", handleInvalid="keep"),
             StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
-            LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, elasticNetParam=0.0),
+            LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, elasticNetParam=0.0, maxIter=50),
         ]
     )
     return pipeline.fit(train)

@@ -49,3 +49,18 @@ def test_totals_store_is_idempotent(spark, tmp_path):
     assert not store.merge("d2", day2)
     got = {r.ip: (r.requests, int(r.last_arrival.timestamp())) for r in store.totals().collect()}
     assert got == {"a": (3, 10), "b": (1, 11), None: (1, 3)}
+
+
+def test_incremental_totals_equal_one_shot_count(spark, sf_small, tmp_path):
+    from loglens.plans import ingest
+    from loglens.sources.tables import read_table
+
+    store_dir = str(tmp_path / "totals")
+    got = ingest.incremental_ip_counts(spark, sf_small, store_dir)
+    again = ingest.incremental_ip_counts(spark, sf_small, store_dir)
+    log = read_table(spark, sf_small, "access_log").dropDuplicates(["record_id"])
+    want = log.groupBy("ip").agg(F.count(F.lit(1)).alias("requests"), F.max("arrival_ts").alias("last_arrival"))
+    def as_set(df):
+        return {tuple(r) for r in df.select("ip", "requests", "last_arrival").collect()}
+
+    assert as_set(got) == as_set(want) == as_set(again)
