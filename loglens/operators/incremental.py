@@ -2,24 +2,33 @@
 
 Layout under a store folder:
 
-* ``totals/version=N`` - the totals after the N-th committed batch (Parquet);
-* ``ledger`` - an append-only table of committed batches (batch key, version).
+* ``totals/version=N/attempt=...`` - the totals after the N-th committed
+  batch (Parquet), one folder per attempt;
+* ``ledger`` - an append-only table of committed batches (batch key,
+  version, attempt folder).
 
 Merging a batch reads the latest committed totals, full-outer-joins them with
-the batch's counts, writes the next version and only then appends the batch
-to the ledger. A batch already in the ledger is skipped, so re-running a batch
-changes nothing; a stop before the ledger append leaves an uncommitted version
-that the next attempt overwrites, so there is no loss and no double counting.
+the batch's counts, writes the next version to a new attempt folder and only
+then appends the batch to the ledger. A batch already in the ledger is
+skipped, so re-running a batch changes nothing; a stop before the ledger
+append leaves an attempt folder that nothing references, so there is no loss
+and no double counting, and no file is ever rewritten or removed.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 LEDGER_SCHEMA = T.StructType(
-    [T.StructField("batch", T.StringType(), False), T.StructField("version", T.LongType(), False)]
+    [
+        T.StructField("batch", T.StringType(), False),
+        T.StructField("version", T.LongType(), False),
+        T.StructField("folder", T.StringType(), False),
+    ]
 )
 
 
@@ -43,20 +52,25 @@ class TotalsStore:
                 return self.spark.createDataFrame([], LEDGER_SCHEMA)
             raise
 
-    def committed(self) -> tuple[set[str], int]:
-        rows = self._ledger().agg(F.collect_set("batch").alias("b"), F.max("version").alias("v")).collect()[0]
-        return set(rows["b"] or []), int(rows["v"] or 0)
+    def committed(self) -> tuple[set[str], int, str | None]:
+        """Merged batch keys, the latest version and its folder. The ledger
+        holds one small row per merged batch."""
+        rows = self._ledger().select("batch", "version", "folder").collect()
+        if not rows:
+            return set(), 0, None
+        latest = max(rows, key=lambda r: r["version"])
+        return {r["batch"] for r in rows}, int(latest["version"]), latest["folder"]
 
     def totals(self) -> DataFrame:
-        _, version = self.committed()
+        _, version, folder = self.committed()
         schema = f"`{self.key}` string, requests long, last_arrival timestamp"
         if version == 0:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/totals/version={version}")
+        return self.spark.read.schema(schema).parquet(folder)
 
     def merge(self, batch_key: str, batch: DataFrame, arrival_col: str = "arrival_ts") -> bool:
         """Merge one batch of distinct records; returns False when it was already merged."""
-        done, version = self.committed()
+        done, version, _ = self.committed()
         if batch_key in done:
             return False
         k = self.key
@@ -70,6 +84,9 @@ class TotalsStore:
             F.greatest(old["last_arrival"], counts["b_last"]).alias("last_arrival"),
         )
         nxt = version + 1
-        merged.write.mode("overwrite").parquet(f"{self.folder}/totals/version={nxt}")
-        self.spark.createDataFrame([(batch_key, nxt)], LEDGER_SCHEMA).write.mode("append").parquet(self._ledger_path)
+        folder = f"{self.folder}/totals/version={nxt}/attempt={uuid.uuid4().hex}"
+        merged.write.parquet(folder)
+        self.spark.createDataFrame([(batch_key, nxt, folder)], LEDGER_SCHEMA).write.mode("append").parquet(
+            self._ledger_path
+        )
         return True

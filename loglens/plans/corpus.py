@@ -26,7 +26,7 @@ def scan_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def copy_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every line of every corpus file to a text folder; return what was written."""
     out = new_output_dir(spark, "copy_text_lines")
-    lines_of_files(_files(spark, data_dir)).select("value").write.mode("overwrite").text(out)
+    lines_of_files(_files(spark, data_dir)).select("value").write.text(out)
     # Values hold no line ends, so each written line reads back as one row.
     return spark.read.option("lineSep", "\n").text(out)
 

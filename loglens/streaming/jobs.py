@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +29,10 @@ def start_running_counts(
     out = out_dir.rstrip("/")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        # A replayed batch writes the same rows again under a new attempt
+        # folder; readers take each key's largest count, so copies are harmless
+        # and nothing written earlier is ever removed.
+        batch.write.parquet(f"{out}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
 
     writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write_batch)
     if query_name:
