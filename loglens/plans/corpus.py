@@ -127,3 +127,12 @@ SELECT (SELECT count(*) FROM text_files)::BIGINT AS files,
        count(*)::BIGINT AS distinct_words
 FROM ({WORD_COUNT_SQL})
 """
+
+LINE_COUNTS_SQL = r"""
+SELECT path,
+       CASE WHEN body = '' THEN 0
+            ELSE len(regexp_split_to_array(regexp_replace(body, '(\r\n|\r|\n)$', ''), '\r\n|\r|\n')) END::BIGINT AS lines,
+       len(list_filter(regexp_split_to_array(body, '[^A-Za-z0-9_]+'), lambda w: w <> ''))::BIGINT AS words,
+       length(body)::BIGINT AS chars
+FROM text_files
+"""

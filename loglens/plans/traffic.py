@@ -233,12 +233,12 @@ def bot_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # DuckDB statements of what the traffic jobs return, over the table access_log
 # (and log_lines). A time parses only in the exact access-log shape.
-_EVENT_TS_SQL = (
+EVENT_TS_SQL = (
     "CASE WHEN regexp_full_match(\"timestamp\", "
     "'[0-9]{2}/(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)/[0-9]{4}:([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9] [+-][0-9]{4}') "
     "THEN try_strptime(\"timestamp\", '%d/%b/%Y:%H:%M:%S %z') END"
 )
-_MINUTE_SQL = f"strftime(timezone('UTC', {_EVENT_TS_SQL}), '%Y-%m-%d %H:%M')"
+_MINUTE_SQL = f"strftime(timezone('UTC', {EVENT_TS_SQL}), '%Y-%m-%d %H:%M')"
 
 IP_REQUEST_COUNTS_SQL = "SELECT ip, count(*)::BIGINT AS count FROM access_log GROUP BY ip"
 
@@ -292,7 +292,7 @@ FROM access_log GROUP BY ip HAVING count(*) FILTER (WHERE status >= 400) > 0
 TOP_IPS_PER_DAY_SQL = f"""
 SELECT day, ip, requests, rank::INTEGER AS rank FROM (
   SELECT day, ip, requests, row_number() OVER (PARTITION BY day ORDER BY requests DESC, ip ASC) AS rank
-  FROM (SELECT CAST(timezone('UTC', {_EVENT_TS_SQL}) AS DATE) AS day, ip, count(*)::BIGINT AS requests
+  FROM (SELECT CAST(timezone('UTC', {EVENT_TS_SQL}) AS DATE) AS day, ip, count(*)::BIGINT AS requests
         FROM access_log GROUP BY 1, 2) t
   WHERE day IS NOT NULL AND ip IS NOT NULL)
 WHERE rank <= 10
