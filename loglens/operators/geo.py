@@ -17,8 +17,8 @@ With a size-checked broadcast of the bucketed ranges each probe is a
 map-side hash lookup: enriching the log needs no shuffle at all. Above the
 bound, addresses are first reduced to distinct texts and joined with shuffles.
 
-The reference-style strategies (a scalar lookup function and a lookup
-prepared once per partition) are kept as ``strategy="udf"`` and
+Two further strategies (a scalar lookup function and a lookup prepared
+once per partition) are kept as ``strategy="udf"`` and
 ``strategy="partition"``; they binary-search a broadcast copy of the sorted
 ranges with NumPy on Arrow batches and give the same answers.
 """
@@ -188,6 +188,8 @@ def ip_range_table(blocks: DataFrame, countries: DataFrame, check: bool = True)
         if sample:
             detail = ", ".join(f"{r.network} ({r.problem}{' with ' + r.other if r.other else ''})" for r in sample)
             raise InvalidRangeTable(f"IP range table rejected: {detail}")
+    # Countries are keyed by unique two-letter ISO codes, so there are at most
+    # 26 * 26 rows to broadcast.
     names = countries.select("geo_id", F.col("country_name").alias("country"))
     return parsed.join(F.broadcast(names), "geo_id", "left").select(
         "network", "family", "range_start", "range_end", "country", "geo_id", "p128", "start_bits"
