@@ -77,13 +77,51 @@ def ip_count_stream(log: DataFrame) -> DataFrame:
 def bot_flag_stream(log: DataFrame, threshold: int = logs.DEFAULT_BOT_THRESHOLD) -> DataFrame:
     """Running (ip, minute_bucket) counts with at least ``threshold`` requests.
 
-    Rows of any lateness count, so state covers every (ip, minute) seen."""
+    Rows of any lateness count, so state covers every (ip, minute) seen; see
+    ``bot_flag_streams`` for a bounded-state form."""
     counts = log.select("ip", minute_label(parse_log_time("timestamp")).alias("minute_bucket")).groupBy(
         "ip", "minute_bucket"
     ).agg(F.count(F.lit(1)).alias("request_count"))
     return counts.filter(F.col("request_count") >= threshold)
 
 
+def bot_flag_streams(
+    log: DataFrame, threshold: int = logs.DEFAULT_BOT_THRESHOLD, max_lateness: str | None = None
+) -> dict[str, DataFrame]:
+    """The bot-flag aggregation as one or two streams, by name.
+
+    Without ``max_lateness`` this is ``bot_flag_stream``. With it, rows whose
+    time parses are counted per event-time minute under a watermark of that
+    lateness, so a minute's state is dropped once no row can reach it any
+    more; rows whose time doesn't parse (the null minute) are counted per
+    address. Rows later than ``max_lateness`` behind the newest event time
+    are not counted, so choose it above the longest delivery delay.
+    """
+    if max_lateness is None:
+        return {"all": bot_flag_stream(log, threshold)}
+    timed = log.select("ip", parse_log_time("timestamp").alias("event_ts"))
+    on_time = (
+        timed.filter(F.col("event_ts").isNotNull())
+        .withWatermark("event_ts", max_lateness)
+        .groupBy("ip", F.window("event_ts", "1 minute"))
+        .agg(F.count(F.lit(1)).alias("request_count"))
+        .filter(F.col("request_count") >= threshold)
+        .select(
+            "ip",
+            F.substring(utc_wall_clock(F.col("window.start")).cast("string"), 1, 16).alias("minute_bucket"),
+            "request_count",
+        )
+    )
+    untimed = (
+        timed.filter(F.col("event_ts").isNull())
+        .groupBy("ip")
+        .agg(F.count(F.lit(1)).alias("request_count"))
+        .filter(F.col("request_count") >= threshold)
+        .select("ip", F.lit(None).cast("string").alias("minute_bucket"), "request_count")
+    )
+    return {"timed": on_time, "untimed": untimed}
+
+
 def country_count_stream(log: DataFrame, lookup: CountryLookup) -> DataFrame:
     """Running requests per country (stream-static join with the ranges)."""
     return lookup.enrich(log.select("ip")).groupBy("country").agg(F.count(F.lit(1)).alias("count"))
