@@ -179,3 +179,115 @@ def test_daily_unique_ips_match_model(spark, sf_small):
     want = {k: (v[0], len(v[1]), v[2]) for k, v in per_day.items()}
     got = {r.day: (r.requests, r.unique_ips, r.invalid_ip_rows) for r in traffic.daily_unique_ips(spark, sf_small).collect()}
     assert got == want
+
+
+def event_seconds(text):
+    import datetime as dt
+
+    if text is None or not TIME.fullmatch(text):
+        return None
+    try:
+        return int(dt.datetime.strptime(text, "%d/%b/%Y:%H:%M:%S %z").timestamp())
+    except ValueError:
+        return None
+
+
+def test_sliding_bots_match_model(spark, sf_small):
+    times = {}
+    for r in table(sf_small, "access_log"):
+        t = event_seconds(r["timestamp"])
+        if r["ip"] is not None and t is not None:
+            times.setdefault(r["ip"], []).append(t)
+    want = {}
+    for ip, ts in times.items():
+        ts.sort()
+        best, first = 0, None
+        for i, t in enumerate(ts):
+            n = bisect.bisect_left(ts, t + 60) - bisect.bisect_left(ts, t)
+            best = max(best, n)
+            if n >= 10 and first is None:
+                first = t
+        if best >= 10:
+            want[ip] = (first, best)
+    got = {r.ip: (int(r.first_burst_start.timestamp()), r.max_in_window) for r in traffic.bot_detection_sliding(spark, sf_small).collect()}
+    assert got == want
+
+
+def test_anomaly_minutes_match_model(spark, sf_small):
+    import statistics
+
+    counts = Counter(t // 60 for t in (event_seconds(r["timestamp"]) for r in table(sf_small, "access_log")) if t is not None)
+    lo, hi = min(counts), max(counts)
+    series = [counts.get(m, 0) for m in range(lo, hi + 1)]
+    want = {}
+    for i in range(60, len(series)):
+        prev = series[i - 60 : i]
+        mean, std = statistics.fmean(prev), statistics.pstdev(prev)
+        if std > 0 and (series[i] - mean) / std >= 4:
+            want[lo + i] = series[i]
+    got = {}
+    for r in traffic.traffic_anomaly_minutes(spark, sf_small).collect():
+        import datetime as dt
+
+        m = int(dt.datetime.strptime(r.minute_bucket, "%Y-%m-%d %H:%M").replace(tzinfo=dt.timezone.utc).timestamp()) // 60
+        got[m] = r.requests
+    assert got == want
+
+
+def test_top_ips_per_country_match_model(spark, sf_small, country_model):
+    per = Counter()
+    for r in table(sf_small, "access_log"):
+        a = parse_addr(r["ip"])
+        if a is not None:
+            per[(country_model(r["ip"]), str(a))] += 1
+    by_country = {}
+    for (c, a), n in per.items():
+        by_country.setdefault(c, []).append((-n, a))
+    want = set()
+    for c, rows in by_country.items():
+        for rank, (n, a) in enumerate(sorted(rows)[:5], start=1):
+            want.add((c, a, -n, rank))
+    got = {tuple(r) for r in geo.top_ips_per_country(spark, sf_small).collect()}
+    assert got == want
+
+
+def test_coalesced_ranges_keep_coverage(spark, sf_small):
+    rows = geo.coalesce_ip_ranges(spark, sf_small).collect()
+    assert sum(r.networks for r in rows) == len(table(sf_small, "geo_blocks"))
+    spans = sorted((bytes(r.range_start), bytes(r.range_end), r.geo_id) for r in rows)
+    for (s1, e1, g1), (s2, e2, g2) in zip(spans, spans[1:]):
+        assert e1 < s2
+        adjacent = int.from_bytes(e1, "big") + 1 == int.from_bytes(s2, "big")
+        assert not (adjacent and g1 is not None and g1 == g2)
+    covered = sum(int.from_bytes(e, "big") - int.from_bytes(s, "big") + 1 for s, e, _ in spans)
+    nets = sum(ipaddress.ip_network(r["network"]).num_addresses for r in table(sf_small, "geo_blocks"))
+    assert covered == nets
+
+
+def test_approximations_within_bounds(spark, sf_small):
+    exact = {r.country: r.distinct_ips for r in geo.distinct_ips_per_country(spark, sf_small).collect()}
+    for r in geo.approx_distinct_ips_per_country(spark, sf_small).collect():
+        e = exact[r.country]
+        assert r.approx_ips == e if e < 100 else abs(r.approx_ips - e) <= 0.05 * e
+    counts = {r.ip: r["count"] for r in traffic.ip_request_counts(spark, sf_small).collect()}
+    n = sum(counts.values())
+    hh = {r.ip: r.approx_count for r in traffic.approx_heavy_hitter_ips(spark, sf_small).collect()}
+    for ip, c in counts.items():
+        if ip is not None and c >= 0.01 * n:
+            assert ip in hh
+    for ip, a in hh.items():
+        assert counts[ip] >= 0.005 * n and counts[ip] - 0.001 * n <= a <= counts[ip] + 0.001 * n
+    words = {r.word: r["count"] for r in corpus.word_count(spark, sf_small).collect()}
+    total = sum(words.values())
+    top = {r.word: r.approx_count for r in corpus.approx_top_words(spark, sf_small).collect()}
+    assert len(top) == min(50, len(words))
+    c50 = sorted(words.values(), reverse=True)[min(50, len(words)) - 1]
+    for w, c in words.items():
+        if c > c50 + 0.002 * total:
+            assert w in top
+    for w, a in top.items():
+        assert abs(a - words[w]) <= 0.001 * total
+    vocab = corpus.vocabulary_size(spark, sf_small).collect()[0]
+    approx = corpus.approx_distinct_words(spark, sf_small).collect()[0]
+    assert approx.total_words == vocab.total_words
+    assert abs(approx.approx_distinct_words - vocab.distinct_words) <= 0.02 * vocab.distinct_words
