@@ -291,3 +291,18 @@ def test_approximations_within_bounds(spark, sf_small):
     approx = corpus.approx_distinct_words(spark, sf_small).collect()[0]
     assert approx.total_words == vocab.total_words
     assert abs(approx.approx_distinct_words - vocab.distinct_words) <= 0.02 * vocab.distinct_words
+
+
+def test_rate_percentiles_and_daily_estimates_within_bounds(spark, sf_small):
+    counts = sorted(r.request_count for r in traffic.ip_minute_counts(spark, sf_small).collect())
+    p = len(counts)
+    row = traffic.approx_request_rate_percentiles(spark, sf_small).collect()[0]
+    assert row.pairs == p and row.max_count == counts[-1]
+    for q, v in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
+        lo, hi = bisect.bisect_left(counts, v), bisect.bisect_right(counts, v)
+        assert lo <= q * p + 0.01 * p and hi >= q * p - 0.01 * p
+    exact = {r.day: (r.requests, r.unique_ips) for r in traffic.daily_unique_ips(spark, sf_small).collect()}
+    for r in traffic.approx_daily_unique_ips(spark, sf_small).collect():
+        n, u = exact[r.day]
+        assert r.requests == n
+        assert r.approx_unique_ips == u if u < 100 else abs(r.approx_unique_ips - u) <= 0.05 * u
