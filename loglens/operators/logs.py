@@ -186,3 +186,38 @@ def late_row_counts(log: DataFrame, late_after_seconds: int = 600) -> DataFrame:
             F.max(F.floor(F.col("__delay_us") / 1_000_000)).cast("long").alias("max_delay_seconds"),
         )
     )
+
+
+def client_sessions(events: DataFrame, gap_seconds: int = 1800, ip_col: str = "ip", ts_col: str = "event_ts") -> DataFrame:
+    """Sessions per client: runs of requests with no silence longer than
+    ``gap_seconds``. Returns (ip, session_start, session_end, requests,
+    duration_seconds).
+
+    Requests are first reduced to (ip, minute) rows holding the first and last
+    request time of the minute, which is exact for any gap of a minute or
+    more: a busy client becomes at most one row per active minute before its
+    timeline is ordered, instead of one row per request.
+    """
+    if gap_seconds < 60:
+        raise ValueError("gap_seconds must be at least 60")
+    t = F.unix_micros(F.col(ts_col))
+    minutes = (
+        events.filter(F.col(ip_col).isNotNull() & F.col(ts_col).isNotNull())
+        .select(F.col(ip_col).alias("ip"), t.alias("t"))
+        .groupBy("ip", F.floor(F.col("t") / 60_000_000).alias("minute"))
+        .agg(F.min("t").alias("first_t"), F.max("t").alias("last_t"), F.count(F.lit(1)).alias("n"))
+    )
+    w = Window.partitionBy("ip").orderBy("minute")
+    gap = F.col("first_t") - F.lag("last_t").over(w)
+    marked = minutes.withColumn("__new", F.when(gap.isNull() | (gap > gap_seconds * 1_000_000), 1).otherwise(0))
+    numbered = marked.withColumn("__session", F.sum("__new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    sessions = numbered.groupBy("ip", "__session").agg(
+        F.min("first_t").alias("s"), F.max("last_t").alias("e"), F.sum("n").cast("long").alias("requests")
+    )
+    return sessions.select(
+        "ip",
+        F.timestamp_micros("s").alias("session_start"),
+        F.timestamp_micros("e").alias("session_end"),
+        "requests",
+        F.floor((F.col("e") - F.col("s")) / 1_000_000).cast("long").alias("duration_seconds"),
+    )

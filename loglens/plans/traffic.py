@@ -177,6 +177,12 @@ def approx_heavy_hitter_ips(spark: SparkSession, data_dir: str, capacity: int =
 
 # --------------------------------------------------------------------- bots
 
+def client_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions of each client address text: requests with no silence over 30 minutes."""
+    events = _log(spark, data_dir).select("ip", parse_time("timestamp").alias("event_ts"))
+    return logs.client_sessions(events)
+
+
 def bot_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.detect_bots(_log(spark, data_dir).select("ip", "timestamp"))
 

@@ -306,3 +306,28 @@ def test_rate_percentiles_and_daily_estimates_within_bounds(spark, sf_small):
         n, u = exact[r.day]
         assert r.requests == n
         assert r.approx_unique_ips == u if u < 100 else abs(r.approx_unique_ips - u) <= 0.05 * u
+
+
+def test_client_sessions_match_model(spark, sf_small):
+    times = {}
+    for r in table(sf_small, "access_log"):
+        t = event_seconds(r["timestamp"])
+        if r["ip"] is not None and t is not None:
+            times.setdefault(r["ip"], []).append(t)
+    want = set()
+    for ip, ts in times.items():
+        ts.sort()
+        start = prev = ts[0]
+        n = 0
+        for t in ts:
+            if t - prev > 1800:
+                want.add((ip, start, prev, n))
+                start, n = t, 0
+            n += 1
+            prev = t
+        want.add((ip, start, prev, n))
+    got = {
+        (r.ip, int(r.session_start.timestamp()), int(r.session_end.timestamp()), r.requests)
+        for r in traffic.client_sessions(spark, sf_small).collect()
+    }
+    assert got == want
