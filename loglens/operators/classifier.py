@@ -110,4 +110,9 @@ def score_addresses(features: DataFrame, labels: DataFrame, addr_col: str = "add
     iterations and the scoring pass read them instead of re-aggregating the log.
     """
     features = materialize(features)
+    classes = features.join(labels, addr_col).select("label").distinct().count()
+    if classes < 2:
+        # Without both verdicts there is nothing to learn; every address gets
+        # the uninformative score.
+        return features.select(addr_col, F.lit(0.5).alias("bot_score"))
     return apply_scorer(fit_scorer(features, labels, addr_col, reg), features, addr_col)

@@ -40,3 +40,30 @@ def test_per_group_top_k_limits_before_the_shuffle(spark, sf_small):
 def test_enrichment_adds_no_shuffle(spark, sf_small):
     plan = plan_of(geo.enrich_country(spark, sf_small))
     assert "Exchange hashpartitioning" not in plan
+
+
+def test_jobs_accept_empty_tables(spark, sf_small, tmp_path):
+    """Every job of the traffic, country and corpus modules runs on empty tables."""
+    import pyarrow.parquet as pq
+
+    from loglens.plans import ingest
+
+    for f in ("access_log", "log_lines", "json_log_files", "text_files", "geo_blocks", "geo_countries", "ip_reviews"):
+        t = pq.read_table(f"{sf_small}/{f}.parquet")
+        pq.write_table(t.slice(0, 0), str(tmp_path / f"{f}.parquet"))
+    empty = str(tmp_path)
+    jobs = [
+        traffic.bot_detection, traffic.bot_detection_sliding, traffic.traffic_anomaly_minutes,
+        traffic.approx_heavy_hitter_ips, traffic.approx_request_rate_percentiles, traffic.client_sessions,
+        geo.country_counts, geo.country_counts_partitioned, geo.enrich_country, geo.coalesce_ip_ranges,
+        corpus.word_count, corpus.vocabulary_size, corpus.approx_top_words,
+        ingest.json_logs_to_table, ingest.json_field_profile, ingest.incremental_ip_counts,
+    ]
+    for job in jobs:
+        rows = job(spark, empty).collect()
+        if job is traffic.approx_request_rate_percentiles:
+            assert rows[0].pairs == 0
+        elif job is corpus.vocabulary_size:
+            assert tuple(rows[0]) == (0, 0, 0)
+        elif job is not ingest.json_field_profile:
+            assert rows == [], job.__name__
