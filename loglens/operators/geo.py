@@ -261,6 +261,58 @@ def coalesce_ranges(ranges: DataFrame, bucket_bits: int = 16) -> DataFrame:
     )
 
 
+def networks_from_ranges(
+    ranges: DataFrame,
+    start_col: str = "range_start",
+    end_col: str = "range_end",
+    country_col: str = "country",
+) -> tuple[DataFrame, DataFrame]:
+    """Turn a database of inclusive address ranges into (blocks, countries)
+    tables for ``CountryLookup``.
+
+    Bounds are IPv4 numbers (bigint) or 16-byte IPv6 binaries. Each range is
+    cut into the fewest CIDR blocks covering it exactly (at most 2 * 128), by
+    Python's ipaddress on the rows of this small table. A range whose start
+    lies after its end raises ``InvalidRangeTable``; overlapping ranges give
+    overlapping blocks, which the lookup rejects.
+    """
+    inverted = ranges.filter(F.col(start_col) > F.col(end_col)).limit(5).collect()
+    if inverted:
+        raise InvalidRangeTable(f"IP range table rejected: {len(inverted)} or more ranges start after their end")
+
+    def to_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        import ipaddress
+
+        def addr(v):
+            if isinstance(v, (bytes, bytearray)):
+                return ipaddress.IPv6Address(bytes(v))
+            return ipaddress.IPv4Address(int(v))
+
+        for pdf in batches:
+            nets, names = [], []
+            for lo, hi, name in zip(pdf["lo"], pdf["hi"], pdf["name"]):
+                for net in ipaddress.summarize_address_range(addr(lo), addr(hi)):
+                    nets.append(str(net))
+                    names.append(None if name is None or (isinstance(name, float) and name != name) else name)
+            yield pd.DataFrame({"network": pd.Series(nets, dtype=object), "name": pd.Series(names, dtype=object)})
+
+    start_type = ranges.schema[start_col].dataType.simpleString()
+    if start_type not in ("bigint", "int", "binary"):
+        raise InvalidRangeTable(f"range bounds must be bigint or binary, not {start_type}")
+    cols = ranges.select(
+        F.col(start_col).alias("lo"), F.col(end_col).alias("hi"), F.col(country_col).cast("string").alias("name")
+    )
+    named = cols.mapInPandas(to_blocks, "network string, name string")
+    # Country names get small surrogate ids; a null name stays a null id.
+    countries = (
+        named.select("name").filter(F.col("name").isNotNull()).distinct()
+        .withColumn("geo_id", F.xxhash64("name"))
+        .select("geo_id", F.lit(None).cast("string").alias("iso_code"), F.col("name").alias("country_name"), F.lit(None).cast("string").alias("continent"))
+    )
+    blocks = named.select("network", F.when(F.col("name").isNotNull(), F.xxhash64("name")).alias("geo_id"))
+    return blocks, countries
+
+
 # ------------------------------------------------------------------ buckets
 
 def _level_expr(family: Column, p128: Column) -> Column:

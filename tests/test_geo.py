@@ -169,3 +169,37 @@ def test_coalesce_merges_adjacent_same_country(spark, tables):
         ],
         key=str,
     )
+
+
+def test_range_form_database(spark):
+    # Made-up inclusive ranges that are not prefix-aligned, IPv4 as numbers.
+    def v4(a):
+        return int(ipaddress.IPv4Address(a))
+
+    rows = [(v4("1.0.0.5"), v4("1.0.3.17"), "Alpha"), (v4("1.0.3.18"), v4("1.0.3.18"), None), (v4("9.0.0.0"), v4("9.0.0.255"), "Beta")]
+    ranges = spark.createDataFrame(rows, "range_start bigint, range_end bigint, country string")
+    lk = geo.CountryLookup(*geo.networks_from_ranges(ranges))
+    probes = ["1.0.0.4", "1.0.0.5", "1.0.2.200", "1.0.3.17", "1.0.3.18", "1.0.3.19", "9.0.0.128", "8.255.255.255"]
+    df = spark.createDataFrame([(p,) for p in probes], "ip string")
+    got = {r.ip: r.country for r in lk.enrich(df).collect()}
+    assert got == {
+        "1.0.0.4": "Unknown", "1.0.0.5": "Alpha", "1.0.2.200": "Alpha", "1.0.3.17": "Alpha",
+        "1.0.3.18": None, "1.0.3.19": "Unknown", "9.0.0.128": "Beta", "8.255.255.255": "Unknown",
+    }
+    v6 = spark.createDataFrame(
+        [(ipaddress.IPv6Address("2001:db8::10").packed, ipaddress.IPv6Address("2001:db8::1:0").packed, "Gamma")],
+        "range_start binary, range_end binary, country string",
+    )
+    lk6 = geo.CountryLookup(*geo.networks_from_ranges(v6))
+    df6 = spark.createDataFrame([("2001:db8::f",), ("2001:db8::10",), ("2001:db8::ffff",), ("2001:db8::1:0",), ("2001:db8::1:1",)], "ip string")
+    got6 = {r.ip: r.country for r in lk6.enrich(df6).collect()}
+    assert got6 == {"2001:db8::f": "Unknown", "2001:db8::10": "Gamma", "2001:db8::ffff": "Gamma", "2001:db8::1:0": "Gamma", "2001:db8::1:1": "Unknown"}
+
+
+def test_range_form_rejects_inverted_and_overlapping(spark):
+    bad = spark.createDataFrame([(10, 5, "X")], "range_start bigint, range_end bigint, country string")
+    with pytest.raises(geo.InvalidRangeTable):
+        geo.networks_from_ranges(bad)
+    overlap = spark.createDataFrame([(0, 100, "X"), (50, 200, "Y")], "range_start bigint, range_end bigint, country string")
+    with pytest.raises(geo.InvalidRangeTable):
+        geo.CountryLookup(*geo.networks_from_ranges(overlap))
