@@ -62,9 +62,3 @@ def utc_hour(ts: Column | str) -> Column:
     zone offset used by logs, and truncation of epoch seconds is zone-free)."""
     t = _col(ts)
     return F.timestamp_seconds(F.floor(F.unix_seconds(t) / 3600) * 3600)
-
-
-def utc_minute_start(ts: Column | str) -> Column:
-    """Instant truncated to the start of its minute."""
-    t = _col(ts)
-    return F.timestamp_seconds(F.floor(F.unix_seconds(t) / 60) * 60)

@@ -1,4 +1,4 @@
-"""Counting, ranking and size-checked broadcasting.
+"""Counting and deterministic ranking.
 
 Rankings are deterministic: ties are broken by the key columns ascending in
 code-point order (Spark compares strings as UTF-8 bytes), nulls last, so the
@@ -48,12 +48,3 @@ def top_k_per_group(
     """
     w = Window.partitionBy(*groups).orderBy(*ranking_order(order_col, keys))
     return df.withColumn(rank_col, F.row_number().over(w)).filter(F.col(rank_col) <= k)
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast only when its row count is at most ``max_rows``.
-
-    The count is an action; use this on dimension tables only. Above the bound
-    the join stays a shuffle join.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
