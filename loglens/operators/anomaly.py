@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.functions.time import utc_wall_clock
+from loglens.storage import materialize
 
 
 def minute_series(events: DataFrame, ts_col: str = "event_ts") -> DataFrame:
@@ -27,10 +28,15 @@ def minute_series(events: DataFrame, ts_col: str = "event_ts") -> DataFrame:
         .groupBy("minute")
         .agg(F.count(F.lit(1)).alias("requests"))
     )
-    span = counts.agg(F.min("minute").alias("lo"), F.max("minute").alias("hi"))
-    # One row per minute of the covered span: the span is time, not data, so
-    # it stays small (about half a million rows per year).
-    all_minutes = span.select(F.explode(F.sequence("lo", "hi")).alias("minute"))
+    # The per-minute counts are small (one row per minute with traffic); store
+    # them once so the span and the series below don't scan the log twice.
+    counts = materialize(counts)
+    lo, hi = counts.agg(F.min("minute"), F.max("minute")).collect()[0]
+    if lo is None:
+        return counts.select("minute", F.col("requests").cast("long").alias("requests"))
+    # One row per minute of the covered span, generated by a distributed range:
+    # the span is time, not data (about half a million minutes per year).
+    all_minutes = events.sparkSession.range(lo, hi + 1).withColumnRenamed("id", "minute")
     return all_minutes.join(counts, "minute", "left").select(
         "minute", F.coalesce("requests", F.lit(0)).cast("long").alias("requests")
     )
