@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+
 def count_by(df: DataFrame, keys: Sequence[str], name: str = "count") -> DataFrame:
     """Rows per key combination (nulls are keys). Partial counts are combined
     map-side before the shuffle, so a hot key costs one row per task."""

@@ -17,9 +17,9 @@ With a size-checked broadcast of the bucketed ranges each probe is a
 map-side hash lookup: enriching the log needs no shuffle at all. Above the
 bound, addresses are first reduced to distinct texts and joined with shuffles.
 
-Two further strategies (a scalar lookup function and a lookup prepared
-once per partition) are kept as ``strategy="udf"`` and
-``strategy="partition"``; they binary-search a broadcast copy of the sorted
+Two further strategies, a scalar lookup function (``enrich(...,
+strategy="udf")``) and a lookup prepared once per partition
+(``counts_per_partition``), binary-search a broadcast copy of the sorted
 ranges with NumPy on Arrow batches and give the same answers.
 """
 
@@ -33,7 +33,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loglens.storage import materialize
 from loglens.functions.ip import (
     bits_of_hex,
     family_of_hex,
@@ -42,6 +41,7 @@ from loglens.functions.ip import (
     next_bits,
     with_ip_hex,
 )
+from loglens.storage import materialize
 
 UNKNOWN = "Unknown"
 
