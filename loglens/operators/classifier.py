@@ -85,7 +85,12 @@ def latest_verdicts(reviews: DataFrame, addr_col: str = "addr") -> DataFrame:
     )
 
 
-def fit_scorer(features: DataFrame, labels: DataFrame, addr_col: str = "addr", reg: float = 0.05) -> PipelineModel:
+# Strong L2 shrinkage: reviews are few and about one in twenty is wrong, and
+# scorers trained on one data set ranked another one's reviews best with it.
+DEFAULT_REG = 1.0
+
+
+def fit_scorer(features: DataFrame, labels: DataFrame, addr_col: str = "addr", reg: float = DEFAULT_REG) -> PipelineModel:
     """Fit standardisation and a logistic regression on the labelled addresses."""
     train = features.join(labels, addr_col)
     pipeline = Pipeline(
@@ -103,7 +108,7 @@ def apply_scorer(model: PipelineModel, features: DataFrame, addr_col: str = "add
     return model.transform(features).select(addr_col, vector_to_array("probability")[1].alias("bot_score"))
 
 
-def score_addresses(features: DataFrame, labels: DataFrame, addr_col: str = "addr", reg: float = 0.05) -> DataFrame:
+def score_addresses(features: DataFrame, labels: DataFrame, addr_col: str = "addr", reg: float = DEFAULT_REG) -> DataFrame:
     """(addr, bot_score) for every featured address, learned from ``labels``.
 
     Features are stored once (one row per address) so that the optimizer's
