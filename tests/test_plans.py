@@ -67,3 +67,25 @@ def test_jobs_accept_empty_tables(spark, sf_small, tmp_path):
             assert tuple(rows[0]) == (0, 0, 0)
         elif job is not ingest.json_field_profile:
             assert rows == [], job.__name__
+
+
+def test_results_ignore_partitioning_and_session_zone(spark, sf_small):
+    jobs = [
+        traffic.bot_detection, traffic.top_ips_per_day, geo.hourly_country_counts, geo.country_counts,
+        corpus.top_words, traffic.traffic_anomaly_minutes, traffic.daily_unique_ips,
+    ]
+    base = {job.__name__: sorted(map(str, job(spark, sf_small).collect())) for job in jobs}
+    old_zone = spark.conf.get("spark.sql.session.timeZone")
+    old_parts = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        for job in jobs:
+            rows = job(spark, sf_small).collect()
+            # Timestamps print in the session zone; compare instants instead of text.
+            spark.conf.set("spark.sql.session.timeZone", old_zone)
+            assert sorted(map(str, rows)) == base[job.__name__], job.__name__
+            spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old_zone)
+        spark.conf.set("spark.sql.shuffle.partitions", old_parts)
