@@ -121,7 +121,7 @@ def parse_log_lines(lines: DataFrame, value_col: str = "value", id_col: str = "l
     line_id and value.
     """
     v = F.col(value_col)
-    matched = lines.withColumn("__ok", v.rlike(COMBINED_LOG_RE))
+    matched = lines if "__ok" in lines.columns else lines.withColumn("__ok", v.rlike(COMBINED_LOG_RE))
     fields = {name: F.regexp_extract(v, COMBINED_LOG_RE, i + 1) for i, name in enumerate(COMBINED_LOG_FIELDS)}
     parsed = matched.filter("__ok").select(
         F.col(id_col).alias("line_id"),
