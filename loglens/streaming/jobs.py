@@ -25,14 +25,15 @@ def start_running_counts(
     available_now: bool = True,
     query_name: str | None = None,
 ) -> StreamingQuery:
-    """Run an aggregating stream in update mode, logging changed rows per batch."""
+    """Run an aggregating stream in update mode, logging changed rows per batch
+    under ``{out_dir}/log``."""
     out = out_dir.rstrip("/")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         # A replayed batch writes the same rows again under a new attempt
         # folder; readers take each key's largest count, so copies are harmless
         # and nothing written earlier is ever removed.
-        batch.write.parquet(f"{out}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
+        batch.write.parquet(f"{out}/log/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
 
     writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write_batch)
     if query_name:
@@ -41,15 +42,54 @@ def start_running_counts(
     return writer.start()
 
 
-def read_running_counts(spark: SparkSession, out_dir: str, keys: Sequence[str], count_col: str, schema: str) -> DataFrame:
-    """Current value of every key: its largest count in the change log."""
+def _read_or_none(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
     try:
-        log = spark.read.schema(schema).parquet(out_dir)
+        return spark.read.schema(schema).parquet(path)
     except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], schema)
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return None
         raise
-    return log.groupBy(*keys).agg(F.max(count_col).cast("long").alias(count_col))
+
+
+def read_running_counts(spark: SparkSession, out_dir: str, keys: Sequence[str], count_col: str, schema: str) -> DataFrame:
+    """Current value of every key: its largest count in the latest snapshot
+    (see ``compact_running_counts``) and the change-log batches after it.
+    Older batches are skipped by partition pruning."""
+    out = out_dir.rstrip("/")
+    parts = []
+    since = -1
+    snaps = _read_or_none(spark, f"{out}/snapshot", f"{schema}, upto long")
+    if snaps is not None:
+        latest = snaps.agg(F.max("upto")).collect()[0][0]
+        if latest is not None:
+            since = latest
+            parts.append(snaps.filter(F.col("upto") == latest).select(*keys, count_col))
+    changes = _read_or_none(spark, f"{out}/log", f"{schema}, batch_id long")
+    if changes is not None:
+        parts.append(changes.filter(F.col("batch_id") > since).select(*keys, count_col))
+    if not parts:
+        return spark.createDataFrame([], schema)
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
+    return rows.groupBy(*keys).agg(F.max(count_col).cast("long").alias(count_col))
+
+
+def compact_running_counts(spark: SparkSession, out_dir: str, keys: Sequence[str], count_col: str, schema: str) -> None:
+    """Store the current value of every key as a snapshot covering the change
+    log up to its newest batch, so later reads skip the batches before it.
+    Runs alongside the stream; nothing is rewritten or removed."""
+    out = out_dir.rstrip("/")
+    changes = _read_or_none(spark, f"{out}/log", f"{schema}, batch_id long")
+    if changes is None:
+        return
+    upto = changes.agg(F.max("batch_id")).collect()[0][0]
+    if upto is None:
+        return
+    current = read_running_counts(spark, out, keys, count_col, schema)
+    # Rows of batches newer than ``upto`` may already be in ``current``; they
+    # are also in the log after the snapshot, and readers take maxima.
+    current.write.parquet(f"{out}/snapshot/upto={upto}/attempt={uuid.uuid4().hex}")
 
 
 def start_append(
