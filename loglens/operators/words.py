@@ -20,14 +20,15 @@ def tokens(lines: DataFrame, value_col: str = "value", keep: tuple[str, ...] = (
     return lines.select(*keep, F.explode(words(F.col(value_col), pattern)).alias("word"))
 
 
-def corpus_tokens(files: DataFrame, pattern: str = WORD_SEPARATOR) -> DataFrame:
-    """(path, word) occurrences of every file, read line by line."""
-    return tokens(lines_of_files(files), pattern=pattern)
+def corpus_tokens(files: DataFrame, pattern: str = WORD_SEPARATOR, spread: int | None = None) -> DataFrame:
+    """(path, word) occurrences of every file, read line by line (see
+    ``lines_of_files`` for ``spread``)."""
+    return tokens(lines_of_files(files, spread=spread), pattern=pattern)
 
 
-def word_count(files: DataFrame, pattern: str = WORD_SEPARATOR) -> DataFrame:
+def word_count(files: DataFrame, pattern: str = WORD_SEPARATOR, spread: int | None = None) -> DataFrame:
     """(word, count) over all files."""
-    return corpus_tokens(files, pattern).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+    return corpus_tokens(files, pattern, spread).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
 def word_count_per_file(files: DataFrame, pattern: str = WORD_SEPARATOR) -> DataFrame:

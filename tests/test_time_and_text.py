@@ -59,3 +59,13 @@ def test_words_match_a_python_model(spark):
     got = Counter(df.select(F.explode(words("t"))).toPandas().iloc[:, 0])
     want = Counter(w.lower() for w in re.split(r"[^A-Za-z0-9_]+", text, flags=re.ASCII) if w)
     assert got == want
+
+
+def test_spreading_lines_keeps_word_counts(spark, sf_small):
+    from loglens.operators import words as ops
+    from loglens.sources.tables import read_table
+
+    files = read_table(spark, sf_small, "text_files")
+    plain = {tuple(r) for r in ops.word_count(files).collect()}
+    spread = {tuple(r) for r in ops.word_count(files, spread=7).collect()}
+    assert plain == spread
