@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglens.storage import materialize, new_output_dir
+from loglens.storage import new_output_dir
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -25,22 +25,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
     factor a round. No edges: an empty table.
     """
     steps = []
-    edges = materialize(edges.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    edges = stored(edges.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "edges")
     while not edges.isEmpty():
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        up = materialize(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("low")).select("node", F.least("node", "low").alias("parent")))
+        up = stored(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("low")).select("node", F.least("node", "low").alias("parent")), "parents")
         steps.append(up)
-        edges = materialize(
+        edges = stored(
             edges.join(up.withColumnsRenamed({"node": "a", "parent": "pa"}), "a")
             .join(up.withColumnsRenamed({"node": "b", "parent": "pb"}), "b")
             .where("pa != pb")
             .select(F.least("pa", "pb").alias("a"), F.greatest("pa", "pb").alias("b"))
-            .distinct()
+            .distinct(),
+            "edges",
         )
     if not steps:
         return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
     found = steps.pop().withColumnRenamed("parent", "component")
     while steps:
         top = found.withColumnsRenamed({"node": "parent"})
-        found = materialize(steps.pop().join(top, "parent", "left").select("node", F.coalesce("component", "parent").alias("component")))
+        found = stored(steps.pop().join(top, "parent", "left").select("node", F.coalesce("component", "parent").alias("component")), "components")
     return found

@@ -55,10 +55,11 @@ def _blocks(parts: list[np.ndarray], bits: int) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(out[0], pa.int64()), pa.array(out[1], pa.binary()), pa.array(out[2], pa.binary())], ["block", "once", "twice"])
 
 
-def repeated_hashes(df: DataFrame, hashes: Callable[[pa.RecordBatch], Iterator[np.ndarray]], expected: int) -> tuple[Broadcast, int]:
+def repeated_hashes(df: DataFrame, hashes: Callable[[pa.RecordBatch], Iterator[np.ndarray]], expected: int, least: int = 2) -> tuple[Broadcast, int]:
     """Sketch the hashes that ``hashes`` draws from each batch of ``df``.
 
     Returns the broadcast filter and its row size, for :func:`maybe_repeated`.
+    With ``least=1`` the filter passes hashes that were seen at all.
     """
     bits = row_bits(expected)
 
@@ -83,7 +84,7 @@ def repeated_hashes(df: DataFrame, hashes: Callable[[pa.RecordBatch], Iterator[n
                 counts[at] = np.minimum(counts[at] + 1, 2)
                 counts[np.frombuffer(twice, np.uint16)] = 2
         for block, counts in seen.items():
-            yield pa.RecordBatch.from_arrays([pa.array([block], pa.int64()), pa.array([np.packbits(counts == 2, bitorder="little").tobytes()], pa.binary())], ["block", "bits"])
+            yield pa.RecordBatch.from_arrays([pa.array([block], pa.int64()), pa.array([np.packbits(counts >= least, bitorder="little").tobytes()], pa.binary())], ["block", "bits"])
 
     merged = df.mapInArrow(build, "block long, once binary, twice binary").repartition("block").mapInArrow(merge, "block long, bits binary")
     table = np.zeros((ROWS, max(1, (1 << bits) // _BLOCK), _BLOCK // 8), np.uint8)

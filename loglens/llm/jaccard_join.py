@@ -10,7 +10,7 @@ one below. Small sets cut the domain at their own elements instead and sign
 runs of neighbouring elements, of which k differences must leave one intact.
 
 Candidates of a signature are first compared with one leader; only those that
-leaves in different groups are compared with each other, behind a bound from
+this leaves in different groups are compared with each other, behind a bound from
 512-bit parity maps. Every comparison that decides a link uses the full sets.
 """
 
@@ -154,51 +154,84 @@ def _candidates(sets: DataFrame, percent: int) -> DataFrame:
     return sets.select("key", "shingles").mapInArrow(emit, "sig long, key long")
 
 
-def _verified(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) of set keys whose sets are similar enough."""
+def _may_overlap(left: pa.RecordBatch, percent: int) -> np.ndarray:
+    """Whether the parity maps and sizes of each row's two sets allow a similarity of ``percent``."""
+    maps = [np.frombuffer(b"".join(left.column(c).to_pylist()), np.uint64).reshape(-1, 8) for c in ("pa", "pb")]
+    sizes = left.column("na").to_numpy() + left.column("nb").to_numpy()
+    return np.bitwise_count(maps[0] ^ maps[1]).sum(axis=1, dtype=np.int64) * (100 + percent) <= sizes * (100 - percent)
+
+
+def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of set keys whose sets are similar enough.
+
+    Sizes and parity maps rule out most pairs; only sets of the others travel whole.
+    """
+
+    def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.select(["a", "b"]).filter(pa.array(_may_overlap(batch, percent)))
+
+    def keys(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        for column in ("a", "b"):
+            yield mix(batch.column(column).to_numpy().view(np.uint64))
 
     def test(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep, last, left = [], None, None
-            for a, x, y in zip(batch.column("a").to_pylist(), batch.column("left"), batch.column("right"), strict=True):
-                if a != last:
-                    last, left = a, _unpack(x.as_py())
-                right = _unpack(y.as_py())
-                both = np.sort(np.concatenate([left, right]))
+            keep = []
+            for x, y in zip(batch.column("left"), batch.column("right"), strict=True):
+                both = np.sort(np.concatenate([_unpack(x.as_py()), _unpack(y.as_py())]))
                 common = int(np.count_nonzero(both[1:] == both[:-1]))
                 keep.append(100 * common >= percent * (len(both) - common))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    left = classes.select(F.col("key").alias("a"), F.col("n").alias("na"), F.col("shingles").alias("left"))
-    right = classes.select(F.col("key").alias("b"), F.col("n").alias("nb"), F.col("shingles").alias("right"))
+    marks = _marks(sets)
+    sized = pairs.join(marks.toDF("b", "nb", "pb"), "b").join(marks.toDF("a", "na", "pa"), "a")
     fits = F.least("na", "nb") * 100 >= F.greatest("na", "nb") * percent
-    return pairs.join(right, "b").join(left, "a").where(fits).select("a", "b", "left", "right").mapInArrow(test, "a long, b long")
+    pairs = stored(sized.where(fits).mapInArrow(bound, "a long, b long"), "likely-pairs")
+    table, bits = repeated_hashes(pairs, keys, 2 * pairs.count(), least=1)
+
+    def wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(maybe_repeated(mix(batch.column("key").to_numpy().view(np.uint64)), table.value, bits)))
+
+    whole = sets.select("key", "shingles").mapInArrow(wanted, "key long, shingles binary").groupBy("key").agg(F.first("shingles").alias("shingles"))
+    return pairs.join(whole.toDF("b", "right"), "b").join(whole.toDF("a", "left"), "a").mapInArrow(test, "a long, b long")
+
+
+def _marks(sets: DataFrame) -> DataFrame:
+    """Size and parity map of every distinct set."""
+    return sets.groupBy("key").agg(F.first("n").alias("n"), F.first("parity").alias("parity"))
 
 
 def _across(members: DataFrame, percent: int) -> DataFrame:
     """Pairs of sets that share a signature, lie in different groups and pass the parity bound.
 
-    A signature's members are dealt into blocks, and each pair of blocks is one
-    group, so no task holds more than two blocks whatever the number of members.
+    A signature's members are dealt into blocks, and blocks are compared two at a
+    time, so no task holds many members together however many there are.
     """
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        key, group, n = (rows[c].to_numpy() for c in ("key", "component", "n"))
+        rows = rows.sort_values(["sig", "low", "high"], kind="stable")
+        key, group, n, own, low, high = (rows[c].to_numpy() for c in ("key", "component", "n", "own", "low", "high"))
         maps = np.frombuffer(b"".join(rows.parity), np.uint64).reshape(-1, 8)
-        first, second = np.flatnonzero(rows.own == rows.low), np.flatnonzero(rows.own == rows.high)
-        a, b = [], []
-        for i in first:
-            apart = np.bitwise_count(maps[second] ^ maps[i]).sum(axis=1, dtype=np.int64)
-            near = second[(group[second] != group[i]) & (apart * (100 + percent) <= (n[second] + n[i]) * (100 - percent))]
-            a.append(np.minimum(key[near], key[i]))
-            b.append(np.maximum(key[near], key[i]))
-        return pd.DataFrame({"a": np.concatenate(a), "b": np.concatenate(b)}).drop_duplicates() if a else pd.DataFrame({"a": [], "b": []}, dtype="int64")
-
+        new = np.flatnonzero(np.any(np.diff(rows[["sig", "low", "high"]].to_numpy(), axis=0), axis=1)) + 1
+        found = [np.zeros((0, 2), np.int64)]
+        for start, end in zip([0, *new], [*new, len(rows)], strict=True):
+            second = start + np.flatnonzero(own[start:end] == high[start:end])
+            for i in start + np.flatnonzero(own[start:end] == low[start:end]):
+                other = second[group[second] != group[i]]
+                apart = np.bitwise_count(maps[other] ^ maps[i]).sum(axis=1, dtype=np.int64)
+                near = key[other[apart * (100 + percent) <= (n[other] + n[i]) * (100 - percent)]]
+                found.append(np.column_stack([np.minimum(near, key[i]), np.maximum(near, key[i])]))
+        return pd.DataFrame(np.unique(np.concatenate(found), axis=0), columns=["a", "b"])
+
+    members = stored(members, "members")
+    tasks = max(1, members.count() // 20_000)
     blocks = members.groupBy("sig").agg(F.ceil(F.count("*") / _BLOCK).cast("int").alias("blocks"))
     dealt = members.join(blocks, "sig").withColumn("own", F.pmod(F.xxhash64("key"), "blocks").cast("int"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    paired = dealt.select("*", other).withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
-    return paired.drop("other", "blocks").groupBy("sig", "low", "high").applyInPandas(compare, "a long, b long").distinct()
+    paired = dealt.select("*", other).withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")}).drop("other", "blocks")
+    return paired.groupBy(F.pmod(F.xxhash64("sig", "low", "high"), F.lit(tasks))).applyInPandas(compare, "a long, b long").distinct()
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
@@ -215,16 +248,14 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     candidates = stored(_candidates(filled, percent), "signatures")
     leaders = candidates.groupBy("sig").agg(F.min("key").alias("a"), F.max("key").alias("last")).where("a != last").drop("last")
     shared = stored(candidates.join(leaders, "sig").where("key != a").distinct(), "shared-signatures")
-    wanted = shared.select("key").union(shared.select("a")).distinct()
-    classes = stored(filled.join(wanted, "key", "left_semi").groupBy("key").agg(*(F.first(c).alias(c) for c in ("n", "parity", "shingles"))), "candidate-sets")
-    links = stored(_verified(shared.select("a", F.col("key").alias("b")).distinct(), classes, percent), "links")
+    links = stored(_verified(shared.select("a", F.col("key").alias("b")).distinct(), filled, percent), "links")
 
     groups = connected_components(links)
     grouped = shared.join(groups.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
     split = grouped.groupBy("sig").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y").select("sig")
-    members = grouped.join(split, "sig", "left_semi").drop("a").join(classes.select("key", "n", "parity"), "key")
-    more = _verified(_across(members, percent), classes, percent)
-    groups = connected_components(links.union(more))
+    members = grouped.join(split, "sig", "left_semi").drop("a").join(_marks(filled), "key")
+    more = _verified(_across(members, percent), filled, percent)
+    groups = connected_components(groups.select(F.col("component").alias("a"), F.col("node").alias("b")).union(more))
 
     ids = filled.groupBy("key").agg(F.min("id").alias("first")).join(groups.withColumnRenamed("node", "key"), "key", "left")
     linked = ids.where("component is not null").groupBy("component").agg(F.min("first").alias("lowest"))
