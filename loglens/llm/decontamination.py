@@ -9,6 +9,7 @@ one by one. All steps are Spark SQL expressions and joins.
 from __future__ import annotations
 
 from functools import reduce
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,14 +30,10 @@ def _words(text: Column) -> Column:
     return F.split(F.btrim(F.lower(text), F.lit(" \t\n\x0b\f\r")), "[\\x20\\x09-\\x0D]+")
 
 
-def _seeded(texts: DataFrame, masks: list[tuple[int, ...]]) -> DataFrame:
-    """One row per seed of each text: its hash (``seed``) and the window's first word (``at``)."""
+def _seeded(texts: DataFrame, mask: tuple[int, ...]) -> DataFrame:
+    """One row per window of each text: its seed (a hash) and its first word (``at``)."""
     at = texts.select("*", F.explode(F.sequence(F.lit(0), F.size("words") - 1)).alias("at"))
-    hashes = [
-        F.when(F.col("at") + mask[-1] < F.size("words"), F.xxhash64(F.lit(number), *(F.get("words", F.col("at") + k) for k in mask)))
-        for number, mask in enumerate(masks)
-    ]
-    return at.select("*", F.explode(F.array(*hashes)).alias("seed")).where("seed is not null")
+    return at.where(F.col("at") + mask[-1] < F.size("words")).withColumn("seed", F.xxhash64(*(F.get("words", F.col("at") + k) for k in mask)))
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -52,21 +49,22 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     items = benchmark.where("text is not null").select("item_id", _words(F.col("text")).alias("words")).where(F.size("words") >= MIN_WORDS)
     span = max(mask[-1] for mask in MASKS) + 1
     short = [r.n for r in items.where(F.size("words") < span).select(F.size("words").alias("n")).distinct().orderBy("n").collect()]
-    seeds = _seeded(items, [*MASKS, *(tuple(range(n)) for n in short)])
-    parts = -(-seeds.count() // MAX_SEEDS) or 1
-    index = seeds.select("item_id", "seed", F.col("words").alias("item"), F.col("at").alias("item_at"))
+    masks = [*MASKS, *(tuple(range(n)) for n in short)]
+    parts = -(-(items.agg(F.sum(F.size("words"))).first()[0] or 0) // MAX_SEEDS) or 1
     texts = docs.where(F.col(text_col).isNotNull()).select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_hash"), _words(F.col(text_col)).alias("words"))
-
-    looked_up = _seeded(texts, [*MASKS, *(tuple(range(n)) for n in short)])
-    found = [looked_up.join(F.broadcast(index.where(F.pmod(F.xxhash64("item_id"), F.lit(parts)) == part)), "seed") for part in range(parts)]
-    hits = reduce(DataFrame.unionAll, found)
-    length = F.least(F.lit(STRETCH), F.size("item"))
-    first = F.least(F.col("item_at"), F.size("item") - length)
-    begin = F.col("at") - F.col("item_at") + F.col("first")
-    same = [F.when((F.lit(k) < F.col("length")) & (F.col("begin") + k >= 0) & (F.get("words", F.col("begin") + k) == F.get("item", F.col("first") + k)), 1).otherwise(0) for k in range(STRETCH)]
-    compared = hits.withColumns({"length": length, "first": first}).withColumn("begin", begin).withColumn("agreeing", reduce(Column.__add__, same))
+    length = F.least(F.lit(STRETCH), F.size("words"))
+    first = F.least(F.col("at"), F.size("words") - length)
+    found = []
+    for mask, part in product(masks, range(parts)):
+        seeds = _seeded(items.where(F.pmod(F.xxhash64("item_id"), F.lit(parts)) == part), mask)
+        # All that a comparison needs is worked out here, once per seed of the benchmark: the loop over all windows stays small.
+        index = seeds.select("item_id", "seed", (first - F.col("at")).alias("shift"), length.alias("length"), F.slice("words", first + 1, length).alias("stretch"))
+        found.append(_seeded(texts, mask).join(F.broadcast(index), "seed"))
+    hits = reduce(DataFrame.unionAll, found).withColumn("begin", F.col("at") + F.col("shift"))
+    same = [F.coalesce((F.get("words", F.col("begin") + k) == F.get("stretch", F.lit(k))).cast("int"), F.lit(0)) for k in range(STRETCH)]
     return (
-        compared.where(F.col("agreeing") >= F.col("length") * AGREE)
+        hits.withColumn("agreeing", reduce(Column.__add__, same))
+        .where(F.col("agreeing") >= F.col("length") * AGREE)
         .groupBy("doc_id", "text_hash", "item_id")
         .agg(F.min(F.greatest("begin", F.lit(0))).alias("at"), F.max("agreeing").alias("agreeing"))
     )
