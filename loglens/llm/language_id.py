@@ -140,6 +140,16 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 4 == 2, F.lit(False))
 
 
+def keep_identified(docs: DataFrame) -> DataFrame:
+    """The documents whose language can be told: those with a text that has letters.
+
+    The model learns from the labelled documents among ``docs`` themselves.
+    """
+    whole = docs.select(F.struct(*docs.columns).alias("doc"), "text")
+    found = predict_language(whole, language_prototypes(docs))
+    return found.where(F.col("lang_pred") != UNDETERMINED).select("doc.*")
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted language of every document: doc_id, held_out, lang_pred, score."""
     docs = read_table(spark, data_dir, "documents")

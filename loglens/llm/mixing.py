@@ -108,14 +108,14 @@ def tilted_rates(sizes: DataFrame, targets: DataFrame, most: float = MAX_COPIES)
 def _whole_copies(most: int):
     def round_group(rows: pd.DataFrame) -> pd.DataFrame:
         """Largest documents first; each takes the copies that bring the group nearest to its words so far."""
-        rows = rows.sort_values(["size", "spread"], ascending=False, kind="stable")
+        rows = rows.sort_values(["size", "row_hash"], ascending=False, kind="stable")
         ahead, copies = 0.0, []
         for size, rate in zip(rows["size"].to_numpy(), rows["rate"].to_numpy(), strict=True):
             ahead += size * rate
             take = min(most, max(0, round(ahead / size)))
             ahead -= take * size
             copies.append(take)
-        return rows.assign(copies=copies)[["doc_id", "source", "size", "source_size", "target", "copies"]]
+        return rows.assign(copies=copies)[["doc_id", "row_hash", "source", "size", "source_size", "target", "copies"]]
 
     return round_group
 
@@ -123,14 +123,14 @@ def _whole_copies(most: int):
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: int = MAX_COPIES) -> DataFrame:
     """How often to take each document so that sources meet their target shares.
 
-    Returns one row per row of ``docs`` (doc_id, text, source): doc_id, source,
-    size, source_size, target and copies (0 to ``most``). A null source is a
+    Returns one row per row of ``docs`` (doc_id, text, source): doc_id, row_hash
+    (of doc_id and text), source, size, source_size, target and copies (0 to
+    ``most``). A null source is a
     source of its own and comes last; documents without words are taken once,
     which adds nothing. Reruns on the same rows agree, rows that repeat a
     document may differ in copies.
     """
-    spread = F.xxhash64("doc_id", "text")
-    table = stored(docs.select("doc_id", F.col("source").cast("string").alias("source"), word_count(F.col("text")).alias("size"), spread.alias("spread")), "document-sizes")
+    table = stored(docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_hash"), F.col("source").cast("string").alias("source"), word_count(F.col("text")).alias("size")), "document-sizes")
     sources = table.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
     targets = stored(capped_targets(ranked_weights(sources, weights), most), "targets")
     tilts = tilted_rates(table.where("size > 0").select("source", "size"), targets, most)
@@ -140,13 +140,20 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: int
     t = tilts.select(F.col("source").alias("s"), F.col("band").alias("b"), "tilt")
     rated = by_source.where("size > 0").join(t, F.col("source").eqNullSafe(F.col("s")) & (band == F.col("b")))
     rate = F.least(F.exp(F.col("tilt") * F.col("size") / F.pow(F.lit(2.0), "b")), F.lit(float(most)))
-    part = F.pmod(F.col("spread"), F.ceil(F.col("documents") / GROUP_DOCUMENTS)).alias("part")
-    schema = T.StructType([table.schema["doc_id"]]).simpleString()[7:-1].replace(":", " ") + ", source string, size long, source_size long, target double, copies int"
+    part = F.pmod(F.col("row_hash"), F.ceil(F.col("documents") / GROUP_DOCUMENTS)).alias("part")
+    schema = T.StructType([table.schema["doc_id"]]).simpleString()[7:-1].replace(":", " ") + ", row_hash long, source string, size long, source_size long, target double, copies int"
     taken = rated.withColumn("rate", rate).groupBy("source", part).applyInPandas(_whole_copies(most), schema)
-    empty = by_source.where("size = 0").select("doc_id", "source", "size", "source_size", "target", F.lit(1).alias("copies"))
+    empty = by_source.where("size = 0").select("doc_id", "row_hash", "source", "size", "source_size", "target", F.lit(1).alias("copies"))
     return taken.union(empty)
 
 
+def apply_mix(docs: DataFrame) -> DataFrame:
+    """``docs`` with every document repeated as often as the mix takes it, columns unchanged."""
+    copies = mix_sources(docs).groupBy("row_hash").agg(F.max("copies").alias("copies")).withColumnRenamed("row_hash", "taken_hash")
+    joined = docs.join(copies, F.xxhash64(docs.doc_id, docs.text) == F.col("taken_hash"))
+    return joined.select(*(docs[c] for c in docs.columns), F.explode(F.array_repeat(F.lit(1), F.col("copies"))).alias("copy")).select(docs.columns)
+
+
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that the mix takes of every document: doc_id, size, source_size, target, taken."""
     mix = mix_sources(read_table(spark, data_dir, "documents"))
