@@ -35,6 +35,26 @@ def _slots(hashes: np.ndarray, row: int, bits: int) -> np.ndarray:
     return (spread >> np.uint64(64 - bits)).astype(np.uint32)
 
 
+def _gaps(slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted slots as gaps within their blocks, in bytes: 255 adds to the gap, anything less ends it.
+
+    Returns the bytes and the end of each slot's bytes.
+    """
+    low = (slots & (_BLOCK - 1)).astype(np.int64)
+    gaps = np.diff(low, prepend=0)
+    starts = np.diff(slots >> 16, prepend=np.int64(-1)) != 0
+    gaps[starts] = low[starts]
+    ends = np.cumsum(gaps // 255 + 1)
+    coded = np.full(ends[-1] if len(ends) else 0, 255, np.uint8)
+    coded[ends - 1] = gaps % 255
+    return coded, ends
+
+
+def _slots_of(coded: bytes) -> np.ndarray:
+    values = np.frombuffer(coded, np.uint8)
+    return np.cumsum(values, dtype=np.int64)[values != 255]
+
+
 def _blocks(parts: list[np.ndarray], bits: int) -> Iterator[pa.RecordBatch]:
     """One row per touched block: the counters at 1 and those at 2 or more."""
     hashes = np.concatenate(parts)
@@ -43,16 +63,14 @@ def _blocks(parts: list[np.ndarray], bits: int) -> Iterator[pa.RecordBatch]:
         first = np.flatnonzero(np.diff(slots, prepend=np.int64(-1)))
         repeated = np.diff(first, append=len(slots)) > 1
         slots = slots[first]
-        block = slots >> 16
-        cuts = np.flatnonzero(np.diff(block, prepend=np.int64(-1)))
-        low = slots.astype(np.uint16)
-        out = ([], [], [])
-        for a, b in zip(cuts, [*cuts[1:], len(slots)], strict=True):
-            twice = repeated[a:b]
-            out[0].append(int(block[a]) * ROWS + row)
-            out[1].append(low[a:b][~twice].tobytes())
-            out[2].append(low[a:b][twice].tobytes())
-        yield pa.RecordBatch.from_arrays([pa.array(out[0], pa.int64()), pa.array(out[1], pa.binary()), pa.array(out[2], pa.binary())], ["block", "once", "twice"])
+        touched = np.unique(slots >> 16)
+        columns = []
+        for chosen in (slots[~repeated], slots[repeated]):
+            coded, ends = _gaps(chosen)
+            data, ends = coded.tobytes(), np.concatenate([[0], ends])
+            cuts = ends[np.searchsorted(chosen >> 16, np.append(touched, touched[-1] + 1))]
+            columns.append(pa.array([data[a:b] for a, b in zip(cuts, cuts[1:], strict=False)], pa.binary()))
+        yield pa.RecordBatch.from_arrays([pa.array(touched.astype(np.int64) * ROWS + row), *columns], ["block", "once", "twice"])
 
 
 def repeated_hashes(df: DataFrame, hashes: Callable[[pa.RecordBatch], Iterator[np.ndarray]], expected: int, least: int = 2) -> tuple[Broadcast, int]:
@@ -80,9 +98,9 @@ def repeated_hashes(df: DataFrame, hashes: Callable[[pa.RecordBatch], Iterator[n
         for batch in batches:
             for block, once, twice in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 counts = seen.setdefault(block, np.zeros(_BLOCK, np.uint8))
-                at = np.frombuffer(once, np.uint16)
+                at = _slots_of(once)
                 counts[at] = np.minimum(counts[at] + 1, 2)
-                counts[np.frombuffer(twice, np.uint16)] = 2
+                counts[_slots_of(twice)] = 2
         for block, counts in seen.items():
             yield pa.RecordBatch.from_arrays([pa.array([block], pa.int64()), pa.array([np.packbits(counts >= least, bitorder="little").tobytes()], pa.binary())], ["block", "bits"])
 

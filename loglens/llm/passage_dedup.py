@@ -12,12 +12,14 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loglens.llm.components import stored
 from loglens.llm.count_sketch import maybe_repeated, repeated_hashes
-from loglens.llm.hashing import sequence_hashes, text_slices, word_hashes
+from loglens.llm.hashing import mix, sequence_hashes, text_slices, word_hashes
 from loglens.sources.tables import read_table
 
 
@@ -42,13 +44,16 @@ def repeated_windows(docs: DataFrame, words: int) -> DataFrame:
         for batch in batches:
             for part in text_slices(batch):
                 windows, at, offsets = _windows(part, words)
-                keep = maybe_repeated(windows, table.value, bits)
+                keep = np.flatnonzero(maybe_repeated(windows, table.value, bits))
                 row = np.searchsorted(offsets, at[keep], side="right") - 1
-                ids = part.column("id").to_numpy(zero_copy_only=False)[row]
-                yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(windows[keep].view(np.int64))], ["id", "window"])
+                order = np.lexsort((windows[keep], row))  # a window that a text repeats is sent once
+                keep, row = keep[order], row[order]
+                new = np.flatnonzero((np.diff(row, prepend=-1) != 0) | (np.diff(windows[keep], prepend=np.uint64(0)) != 0))
+                ids = part.column("id").to_numpy(zero_copy_only=False)[row[new]]
+                yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(windows[keep[new]].view(np.int64))], ["id", "window"])
 
     found = texts.mapInArrow(emit, "id long, window long")
-    first = found.groupBy("window").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").drop("last")
+    first = found.groupBy("window").agg(F.min("id").alias("first"))
     return found.join(first, "window").where("id > first").select("id", "window")
 
 
@@ -62,7 +67,17 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     each other. Windows are grouped by 64-bit hashes.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    repeated = repeated_windows(texts, words).groupBy("id").agg(F.collect_set("window").alias("windows"))
+    repeated = stored(repeated_windows(texts, words).groupBy("id").agg(F.collect_set("window").alias("windows")), "repeated-windows")
+
+    def ids(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        yield mix(batch.column("id").to_numpy().view(np.uint64))
+
+    table, bits = repeated_hashes(repeated.select("id"), ids, repeated.count(), least=1)
+
+    @F.pandas_udf("boolean")
+    def affected(batch: pd.Series) -> pd.Series:
+        """Whether a document may lose words; the texts of all others needn't be moved."""
+        return pd.Series(maybe_repeated(mix(batch.fillna(0).to_numpy(np.int64).view(np.uint64)), table.value, bits))
 
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -86,7 +101,10 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
                     ["id", "n_words", "n_removed", "kept"],
                 )
 
-    return texts.join(repeated, "id", "left").select("id", "text", "windows").mapInArrow(strip, "id long, n_words long, n_removed long, kept string")
+    schema = "id long, n_words long, n_removed long, kept string"
+    moved = texts.where(affected("id")).join(repeated, "id", "left").select("id", "text", "windows")
+    still = texts.where(~affected("id")).select("id", "text", F.lit(None).cast("array<long>").alias("windows"))
+    return moved.mapInArrow(strip, schema).union(still.mapInArrow(strip, schema))
 
 
 def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
