@@ -22,7 +22,7 @@ ROWS = 2
 #: size. Beyond about a billion hashes it passes more of them; none is ever lost.
 MAX_BITS = 28
 _BLOCK = 1 << 16
-_FLUSH = 4_000_000
+_FLUSH = 1_000_000
 
 
 def row_bits(expected: int) -> int:

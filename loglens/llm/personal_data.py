@@ -94,7 +94,7 @@ def _features(span: str, before: str, after: str) -> np.ndarray:
             "@" in span and bool(local) and "." in domain.strip(".") and " " not in span,
             span.count("@") == 1,
             _octets(span),
-            plain and span.count(".") == 3,
+            plain and span.count(".") == 3 and not _octets(span),
             plain and 14 <= len(digits) <= 19 and luhn(digits),
             plain and 14 <= len(digits) <= 19,
             plain and 10 <= len(digits) <= 15 and span[0] in "+(",
