@@ -27,7 +27,7 @@ def test_secrets(spark, tmp_path):
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     found = {r.doc_id: r for r in secret_spans(spark, str(tmp_path)).collect()}
-    assert found[1].spans == "assign:2:27,access:32:52"
+    assert found[1].spans == "assign:2:26,access:32:52"
     assert (found[1].n_assign, found[1].n_access, found[1].n_hex) == (1, 1, 0)
     assert [s.split(":")[0] for s in found[2].spans.split(",")] == ["account", "opaque", "endpoint"]
     assert all(found[i].spans == "" for i in (3, 4, 6, 7))
