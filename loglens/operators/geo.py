@@ -442,8 +442,8 @@ class CountryLookup:
         staged = with_ip_hex(df, ip_col, "__h").withColumns(
             {"__fam": family_of_hex(F.col("__h")), "__key": key_of_hex(F.col("__h"))}
         )
-        if strategy == "join":
-            if self.broadcast:
+        if strategy == "join" or (strategy == "udf" and not self.broadcast):
+            if self.broadcast or df.isStreaming:
                 out = self.country_of_keys(staged, "__fam", "__key", out_col)
             else:
                 # Too large to broadcast: resolve each distinct text once, then
@@ -493,7 +493,10 @@ class CountryLookup:
 
     def counts_per_partition(self, df: DataFrame, ip_col: str = "ip", count_col: str = "count") -> DataFrame:
         """(country, count) summed per partition with a lookup prepared once per
-        partition, then added across partitions."""
+        partition, then added across partitions. A database too large for every
+        task is joined instead, once per distinct address text."""
+        if not self.broadcast:
+            return self.enrich(df.select(ip_col), ip_col).groupBy("country").agg(F.count("*").alias(count_col))
         arrays = self.sorted_arrays()
         search = range_searcher()
         staged = with_ip_hex(df.select(ip_col), ip_col, "__h").select(

@@ -143,9 +143,9 @@ def parse_log_lines(lines: DataFrame, value_col: str = "value", id_col: str = "l
 # ------------------------------------------------------------ record hygiene
 
 def dedupe_records(log: DataFrame, id_col: str = "record_id") -> DataFrame:
-    """One row per record id. Copies of a record are identical, so any copy
-    will do; the shuffle is on the id alone, which is unique and not skewed."""
-    return log.dropDuplicates([id_col])
+    """One row per record id. Copies of a record are identical, so whole rows are
+    compared, which needs no sort."""
+    return log.distinct()
 
 
 def duplicate_records(log: DataFrame, id_col: str = "record_id") -> DataFrame:

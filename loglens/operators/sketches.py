@@ -3,19 +3,14 @@
 * ``approx_distinct_by``: HyperLogLog++ per group (``approx_count_distinct``),
   made exact for small groups by a second, cheap pass over only the groups
   whose estimate is small.
-* ``heavy_hitters``: the Misra-Gries summary. Each task reduces its exact
-  partial counts to at most ``capacity`` counters (subtracting the
-  (capacity+1)-th largest count), the summaries are added across tasks, and
-  every reported count underestimates the true count by at most
-  N / (capacity + 1). Only ``capacity`` rows per task are shuffled.
+* ``frequent_items``: Spark's mergeable sketch of the most frequent values.
 * ``rate_percentiles``: ``percentile_approx`` (mergeable quantile summaries).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,55 +41,15 @@ def approx_distinct_by(
     return joined
 
 
-def _misra_gries(capacity: int, key_col: str):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: dict = {}
-        total = 0
-        for pdf in batches:
-            keys = pdf[key_col]
-            total += len(keys)
-            vc = keys.value_counts(dropna=True)
-            for k, n in vc.items():
-                counts[k] = counts.get(k, 0) + int(n)
-            if len(counts) > 4 * capacity:
-                counts = _shrink(counts, capacity)
-        counts = _shrink(counts, capacity)
-        keys = list(counts.keys()) + [None]
-        yield pd.DataFrame(
-            {
-                "key": pd.Series(keys, dtype=object),
-                "n": pd.Series(list(counts.values()) + [0], dtype="int64"),
-                "total": pd.Series([0] * len(counts) + [total], dtype="int64"),
-            }
-        )
+def frequent_items(df: DataFrame, key_col: str, k: int, tracked: int = 10_000) -> DataFrame:
+    """One row: ``n_rows`` and ``items``, the ``k`` most frequent values with estimated counts.
 
-    def _shrink(counts: dict, cap: int) -> dict:
-        if len(counts) <= cap:
-            return counts
-        s = pd.Series(counts)
-        cut = s.nlargest(cap + 1).iloc[-1]
-        s = s - cut
-        s = s[s > 0]
-        return s.to_dict()
-
-    return summarize
-
-
-def heavy_hitters(df: DataFrame, key_col: str, capacity: int = 1000) -> tuple[DataFrame, DataFrame]:
-    """Misra-Gries summary of ``key_col`` (nulls ignored).
-
-    Returns (summary, total): summary has (key, approx_count) with
-    true - N/(capacity+1) <= approx_count <= true; total has one row with N,
-    the number of rows including null keys.
+    The sketch keeps ``tracked`` counters per task; values that are rare compared
+    with the rest may be left out, so there can be fewer than ``k``. Rows with a
+    null value count in ``n_rows`` only.
     """
-    partial = df.select(F.col(key_col).cast("string").alias(key_col)).mapInPandas(
-        _misra_gries(capacity, key_col), "key string, n long, total long"
-    )
-    # One aggregation feeds both outputs, so a plan using both reuses its shuffle.
-    merged = partial.groupBy("key").agg(F.sum("n").cast("long").alias("approx_count"), F.sum("total").alias("t"))
-    summary = merged.filter(F.col("key").isNotNull()).select("key", "approx_count")
-    total = merged.filter(F.col("key").isNull()).select(F.col("t").cast("long").alias("n_rows"))
-    return summary, total
+    top = F.expr(f"approx_top_k(`{key_col}`, {k + 1}, {tracked})")
+    return df.agg(F.count("*").alias("n_rows"), F.filter(top, lambda t: t.item.isNotNull()).alias("items"))
 
 
 def rate_percentiles(counts: DataFrame, value_col: str, accuracy: int = 10_000) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.operators import sketches, words
-from loglens.operators.counting import top_k, top_k_per_group
+from loglens.operators.counting import count_by, top_k, top_k_per_group
 from loglens.sources.tables import read_table
 from loglens.sources.text import lines_of_files
 from loglens.storage import new_output_dir
@@ -89,13 +89,16 @@ def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_top_words(spark: SparkSession, data_dir: str, capacity: int = 2000) -> DataFrame:
-    """50 most frequent words from a Misra-Gries summary: each count is at most
-    W / (capacity + 1) below the truth and never above it."""
+def approx_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """50 most frequent words with estimated counts.
+
+    In a corpus whose words are about equally frequent the sketch can't tell 50
+    apart; exact counts are ranked then."""
     toks = words.corpus_tokens(_files(spark, data_dir)).select("word")
-    summary, _ = sketches.heavy_hitters(toks, "word", capacity)
-    ranked = summary.select(F.col("key").alias("word"), "approx_count")
-    return top_k(ranked, "approx_count", ["word"], TOP_WORDS)
+    found = sketches.frequent_items(toks, "word", TOP_WORDS, tracked=100_000).first()["items"][:TOP_WORDS]
+    if len(found) < TOP_WORDS:
+        return top_k(count_by(toks, ["word"], "approx_count"), "approx_count", ["word"], TOP_WORDS)
+    return spark.createDataFrame([(i["item"], i["count"]) for i in found], "word string, approx_count long")
 
 
 # DuckDB statements of what the corpus jobs return, over the table text_files.

@@ -23,18 +23,18 @@ from loglens.sources.json import json_array_records
 from loglens.sources.tables import read_table
 
 
-_LOOKUPS: dict[tuple[str, str], geo.CountryLookup] = {}
+_LOOKUPS: dict[str, tuple[tuple, geo.CountryLookup]] = {}
 
 
 def lookup(spark: SparkSession, data_dir: str) -> geo.CountryLookup:
     """Validated, bucketed and size-checked lookup over the stored database,
-    prepared once per application and data folder."""
-    key = (spark.sparkContext.applicationId, data_dir)
-    if key not in _LOOKUPS:
-        _LOOKUPS[key] = geo.CountryLookup(
-            read_table(spark, data_dir, "geo_blocks"), read_table(spark, data_dir, "geo_countries")
-        )
-    return _LOOKUPS[key]
+    prepared again whenever the application or a file of the database changes."""
+    tables = [read_table(spark, data_dir, name) for name in ("geo_blocks", "geo_countries")]
+    files = tables[0].select("_metadata").union(tables[1].select("_metadata")).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    version = (spark.sparkContext.applicationId, *sorted(map(tuple, files.distinct().collect())))
+    if data_dir not in _LOOKUPS or _LOOKUPS[data_dir][0] != version:
+        _LOOKUPS[data_dir] = (version, geo.CountryLookup(*tables))
+    return _LOOKUPS[data_dir][1]
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +104,7 @@ def country_counts_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def country_counts_json(spark: SparkSession, data_dir: str) -> DataFrame:
     lk = lookup(spark, data_dir)
     files = read_table(spark, data_dir, "json_log_files").filter(F.col("path").endswith(".json"))
-    records = json_array_records(files).select("ip")
+    records = json_array_records(files, keep_others=True).select("ip")
     return _country_requests(records, lk)
 
 

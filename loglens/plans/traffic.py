@@ -163,16 +163,12 @@ def approx_request_rate_percentiles(spark: SparkSession, data_dir: str) -> DataF
     return sketches.rate_percentiles(logs.ip_minute_counts(_log(spark, data_dir)), "request_count")
 
 
-def approx_heavy_hitter_ips(spark: SparkSession, data_dir: str, capacity: int = 1000) -> DataFrame:
-    """IPs with at least 1% of requests. Counts come from a Misra-Gries summary
-    (at most N/(capacity+1) below the truth); reporting from 0.9% of N keeps
-    every 1% client and nobody under 0.5%."""
-    summary, total = sketches.heavy_hitters(_log(spark, data_dir).select("ip"), "ip", capacity)
-    return (
-        summary.crossJoin(F.broadcast(total))
-        .filter(F.col("approx_count") >= 0.009 * F.col("n_rows"))
-        .select(F.col("key").alias("ip"), "approx_count")
-    )
+def approx_heavy_hitter_ips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """IPs with at least 1% of requests, by estimated counts from one scan. At most
+    111 clients can reach the reporting line of 0.9%."""
+    found = sketches.frequent_items(_log(spark, data_dir).select("ip"), "ip", 111)
+    each = found.select("n_rows", F.explode("items").alias("i"))
+    return each.filter(F.col("i.count") >= 0.009 * F.col("n_rows")).select(F.col("i.item").alias("ip"), F.col("i.count").alias("approx_count"))
 
 
 # --------------------------------------------------------------------- bots

@@ -16,17 +16,13 @@ def test_heavy_hitters_bounds(spark):
     keys = ["hot"] * 3000 + ["warm%d" % (i % 5) for i in range(2000)] + ["k%d" % rnd.randrange(20000) for _ in range(15000)]
     rnd.shuffle(keys)
     df = spark.createDataFrame([(k,) for k in keys], "ip string").repartition(6)
-    capacity = 50
-    summary, total = sketches.heavy_hitters(df, "ip", capacity)
-    n = total.collect()[0][0]
-    assert n == len(keys)
+    row = sketches.frequent_items(df, "ip", 50, tracked=1000).first()
+    n = len(keys)
+    assert row.n_rows == n
     truth = Counter(keys)
-    got = {r.key: r.approx_count for r in summary.collect()}
-    for k, c in got.items():
-        assert truth[k] - n / (capacity + 1) <= c <= truth[k]
-    for k, c in truth.items():
-        if c > n / (capacity + 1):
-            assert k in got
+    got = {i["item"]: i["count"] for i in row["items"]}
+    assert all(abs(truth[k] - c) <= 0.005 * n for k, c in got.items())
+    assert all(k in got for k, c in truth.items() if c > 0.01 * n)
 
 
 def test_approx_distinct_exact_for_small_groups(spark):
