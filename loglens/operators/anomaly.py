@@ -1,8 +1,9 @@
 """Traffic anomalies: minutes whose volume jumps far above the preceding hour.
 
-The per-minute series is complete (minutes without requests count 0) from the
-first to the last minute with traffic. Each minute is compared with the mean
-and population standard deviation of the 60 minutes before it.
+Each minute is compared with the mean and population standard deviation of the
+60 minutes before it, minutes without requests counting 0. Only minutes with
+traffic can stand out, so only these are stored: sums over the preceding minute
+values give both figures, and the span of time covered costs nothing.
 
 The trailing window is computed per UTC day, not over one global ordering:
 each day's partition also receives the last ``history`` minutes of the day
@@ -19,27 +20,10 @@ from loglens.functions.time import utc_wall_clock
 from loglens.storage import materialize
 
 
-def minute_series(events: DataFrame, ts_col: str = "event_ts") -> DataFrame:
-    """(minute, requests) for every minute between the first and last one seen,
-    ``minute`` being minutes since the epoch."""
-    counts = (
-        events.filter(F.col(ts_col).isNotNull())
-        .select(F.floor(F.unix_seconds(ts_col) / 60).alias("minute"))
-        .groupBy("minute")
-        .agg(F.count(F.lit(1)).alias("requests"))
-    )
-    # The per-minute counts are small (one row per minute with traffic); store
-    # them once so the span and the series below don't scan the log twice.
-    counts = materialize(counts)
-    lo, hi = counts.agg(F.min("minute"), F.max("minute")).collect()[0]
-    if lo is None:
-        return counts.select("minute", F.col("requests").cast("long").alias("requests"))
-    # One row per minute of the covered span, generated by a distributed range:
-    # the span is time, not data (about half a million minutes per year).
-    all_minutes = events.sparkSession.range(lo, hi + 1).withColumnRenamed("id", "minute")
-    return all_minutes.join(counts, "minute", "left").select(
-        "minute", F.coalesce("requests", F.lit(0)).cast("long").alias("requests")
-    )
+def minute_counts(events: DataFrame, ts_col: str = "event_ts") -> DataFrame:
+    """(minute, requests) for every minute with traffic, ``minute`` being minutes since the epoch."""
+    minute = F.floor(F.unix_seconds(ts_col) / 60).alias("minute")
+    return events.filter(F.col(ts_col).isNotNull()).groupBy(minute).agg(F.count(F.lit(1)).alias("requests"))
 
 
 def anomalous_minutes(
@@ -50,30 +34,25 @@ def anomalous_minutes(
     partition_minutes: int = 1440,
 ) -> DataFrame:
     """(minute_bucket, requests, baseline_mean, baseline_std, z) for minutes
-    with ``history`` earlier minutes, a non-zero spread and z >= ``min_z``."""
-    series = minute_series(events, ts_col)
-    own = series.withColumns({"part": F.floor(F.col("minute") / partition_minutes), "own": F.lit(True)})
-    context = series.filter(F.pmod("minute", F.lit(partition_minutes)) >= partition_minutes - history).withColumns(
-        {"part": F.floor(F.col("minute") / partition_minutes) + 1, "own": F.lit(False)}
-    )
-    w = Window.partitionBy("part").orderBy("minute").rowsBetween(-history, -1)
-    scored = (
-        own.unionByName(context)
-        .withColumns(
-            {
-                "n_prev": F.count(F.lit(1)).over(w),
-                "baseline_mean": F.avg(F.col("requests").cast("double")).over(w),
-                "baseline_std": F.stddev_pop(F.col("requests").cast("double")).over(w),
-            }
-        )
-        .filter("own")
-    )
-    # The series has no gaps, so n_prev < history exactly for its first minutes.
-    scored = scored.withColumn(
-        "z",
-        F.when(F.col("baseline_std") > 0, (F.col("requests") - F.col("baseline_mean")) / F.col("baseline_std")),
+    with ``history`` earlier minutes since the first one with traffic, a non-zero
+    spread and z >= ``min_z`` (above 0)."""
+    if min_z <= 0:
+        raise ValueError("min_z must be above 0")
+    counts = materialize(minute_counts(events, ts_col))
+    first = F.lit(counts.agg(F.min("minute")).first()[0]).cast("long")
+    day = F.floor(F.col("minute") / partition_minutes)
+    own = counts.withColumns({"part": day, "own": F.lit(True)})
+    context = counts.filter(F.pmod("minute", F.lit(partition_minutes)) >= partition_minutes - history).withColumns(
+        {"part": day + 1, "own": F.lit(False)}
     )
+    w = Window.partitionBy("part").orderBy("minute").rangeBetween(-history, -1)
+    n = F.col("requests").cast("decimal(18,0)")  # sums of squares stay exact
+    sums = own.unionByName(context).withColumns({"total": F.sum(n).over(w), "squares": F.sum(n * n).over(w)})
+    mean = F.col("total").cast("double") / history
+    std = F.sqrt((F.col("squares") * history - F.col("total") * F.col("total")).cast("double")) / history
+    scored = sums.filter(F.col("own") & (F.col("minute") >= first + history)).withColumns({"baseline_mean": mean, "baseline_std": std})
+    z = F.when(F.col("baseline_std") > 0, (F.col("requests") - F.col("baseline_mean")) / F.col("baseline_std"))
     label = F.substring(utc_wall_clock(F.timestamp_seconds(F.col("minute") * 60)).cast("string"), 1, 16)
-    return scored.filter((F.col("n_prev") == history) & (F.col("baseline_std") > 0) & (F.col("z") >= min_z)).select(
+    return scored.withColumn("z", z).filter(F.col("z") >= min_z).select(
         label.alias("minute_bucket"), "requests", "baseline_mean", "baseline_std", "z"
     )

@@ -40,6 +40,7 @@ from loglens.functions.ip import (
     key_of_hex,
     next_bits,
     with_ip_hex,
+    with_ip_fields,
 )
 from loglens.storage import materialize
 
@@ -116,7 +117,8 @@ def overlapping_pairs(parsed: DataFrame) -> DataFrame:
     Aligned CIDR blocks overlap only by nesting, so B overlaps A exactly when
     A's prefix of length p_A equals B's start bits cut to p_A with p_A <= p_B.
     Each network probes its ancestors at the prefix lengths that occur in the
-    table (a small set), turning the check into an equi-join.
+    table (a small set), turning the check into an equi-join. A network listed
+    twice overlaps itself.
     """
     nets = parsed.filter(F.col("valid_cidr")).select("network", "family", "p128", "start_bits")
     lengths = nets.select("family", F.col("p128").alias("q")).distinct()
@@ -137,9 +139,10 @@ def overlapping_pairs(parsed: DataFrame) -> DataFrame:
         F.substring(F.col("start_bits"), F.lit(1), F.col("p128")).alias("prefix"),
     )
     pairs = probes.join(outer, ["family", "q", "prefix"]).filter(F.col("inner") != F.col("outer"))
+    repeated = nets.groupBy("network").count().filter("count > 1").select("network", F.col("network").alias("other"))
     return pairs.select(
         F.least("inner", "outer").alias("network"), F.greatest("inner", "outer").alias("other")
-    ).distinct()
+    ).distinct().unionByName(repeated)
 
 
 def parsed_networks(blocks: DataFrame) -> DataFrame:
@@ -270,14 +273,21 @@ def networks_from_ranges(
     """Turn a database of inclusive address ranges into (blocks, countries)
     tables for ``CountryLookup``.
 
-    Bounds are IPv4 numbers (bigint) or 16-byte IPv6 binaries. Each range is
+    Bounds are address literals (string), IPv4 numbers (bigint) or 16-byte IPv6
+    binaries. Literals must be valid and of one family. Each range is
     cut into the fewest CIDR blocks covering it exactly (at most 2 * 128), by
     Python's ipaddress on the rows of this small table. A range whose start
     lies after its end raises ``InvalidRangeTable``; overlapping ranges give
     overlapping blocks, which the lookup rejects.
     """
-    inverted = ranges.filter(F.col(start_col) > F.col(end_col)).limit(5).collect()
-    if inverted:
+    if ranges.schema[start_col].dataType.simpleString() == "string":
+        ranges = with_ip_fields(with_ip_fields(ranges, start_col, "lo_"), end_col, "hi_")
+        sound = (F.col("lo_family") == F.col("hi_family")) & (F.col("lo_ip_key") <= F.col("hi_ip_key"))
+        faulty = ranges.filter(~F.coalesce(sound, F.lit(False))).select(start_col, end_col).limit(5).collect()
+        if faulty:
+            raise InvalidRangeTable("IP range table rejected: " + ", ".join(f"{r[0]} to {r[1]}" for r in faulty))
+        start_col, end_col = "lo_addr", "hi_addr"
+    elif inverted := ranges.filter(F.col(start_col) > F.col(end_col)).limit(5).collect():
         raise InvalidRangeTable(f"IP range table rejected: {len(inverted)} or more ranges start after their end")
 
     def to_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -286,6 +296,8 @@ def networks_from_ranges(
         def addr(v):
             if isinstance(v, (bytes, bytearray)):
                 return ipaddress.IPv6Address(bytes(v))
+            if isinstance(v, str):
+                return ipaddress.ip_address(v)
             return ipaddress.IPv4Address(int(v))
 
         for pdf in batches:
@@ -297,8 +309,8 @@ def networks_from_ranges(
             yield pd.DataFrame({"network": pd.Series(nets, dtype=object), "name": pd.Series(names, dtype=object)})
 
     start_type = ranges.schema[start_col].dataType.simpleString()
-    if start_type not in ("bigint", "int", "binary"):
-        raise InvalidRangeTable(f"range bounds must be bigint or binary, not {start_type}")
+    if start_type not in ("string", "bigint", "int", "binary"):
+        raise InvalidRangeTable(f"range bounds must be string, bigint or binary, not {start_type}")
     cols = ranges.select(
         F.col(start_col).alias("lo"), F.col(end_col).alias("hi"), F.col(country_col).cast("string").alias("name")
     )

@@ -54,6 +54,24 @@ def detect_bots(
     return ip_minute_counts(log, tz, ip_col, ts_col).filter(F.col("request_count") >= threshold)
 
 
+def client_profiles(log: DataFrame, threshold: int = DEFAULT_BOT_THRESHOLD) -> DataFrame:
+    """One row per exact ip text, from one pass over the log: total_requests,
+    is_bot (``threshold`` requests in some minute; requests without a readable
+    time count as one minute), and the number, greatest count, first and last of
+    its flagged minutes with a readable time."""
+    n, minute = F.col("request_count"), F.col("minute_bucket")
+    flagged = (n >= threshold) & F.col("ip").isNotNull()
+    readable = flagged & minute.isNotNull()
+    return ip_minute_counts(log).groupBy("ip").agg(
+        F.sum(n).cast("long").alias("total_requests"),
+        F.bool_or(flagged).alias("is_bot"),
+        F.count_if(readable).alias("flagged_minutes"),
+        F.max(F.when(readable, n)).alias("max_per_minute"),
+        F.min(F.when(readable, minute)).alias("first_flagged"),
+        F.max(F.when(readable, minute)).alias("last_flagged"),
+    )
+
+
 def sliding_bots(
     events: DataFrame,
     threshold: int = DEFAULT_BOT_THRESHOLD,
@@ -76,19 +94,19 @@ def sliding_bots(
     bucket_us = bucket_seconds * 1_000_000
     window_us = window_seconds * 1_000_000
     t = F.unix_micros(F.col(ts_col))
-    base = events.filter(F.col(ip_col).isNotNull() & F.col(ts_col).isNotNull()).select(
-        F.col(ip_col).alias("ip"), t.alias("t")
-    )
+    # Log times are whole seconds, so a client's hour has at most 3600 rows once requests are counted per time.
+    timed = events.filter(F.col(ip_col).isNotNull() & F.col(ts_col).isNotNull())
+    base = timed.groupBy(F.col(ip_col).alias("ip"), t.alias("t")).agg(F.count(F.lit(1)).alias("requests"))
     bucket = F.floor(F.col("t") / bucket_us)
     # Each row belongs to its own bucket; rows in a bucket's first window also
-    # serve the previous bucket as look-ahead. One scan, one shuffle.
+    # serve the previous bucket as look-ahead.
     copies = F.when(
         F.pmod(F.col("t"), F.lit(bucket_us)) < window_us,
         F.array(F.struct(bucket.alias("bucket"), F.lit(True).alias("own")), F.struct((bucket - 1).alias("bucket"), F.lit(False).alias("own"))),
     ).otherwise(F.array(F.struct(bucket.alias("bucket"), F.lit(True).alias("own"))))
-    placed = base.select("ip", "t", F.explode(copies).alias("c")).select("ip", "t", "c.bucket", "c.own")
+    placed = base.select("ip", "t", "requests", F.explode(copies).alias("c")).select("ip", "t", "requests", "c.bucket", "c.own")
     w = Window.partitionBy("ip", "bucket").orderBy("t").rangeBetween(0, window_us - 1)
-    counted = placed.withColumn("n", F.count(F.lit(1)).over(w)).filter(F.col("own"))
+    counted = placed.withColumn("n", F.sum("requests").over(w)).filter(F.col("own"))
     per_ip = counted.groupBy("ip").agg(
         F.max("n").alias("max_in_window"),
         F.min(F.when(F.col("n") >= threshold, F.col("t"))).alias("first_t"),

@@ -1,8 +1,6 @@
 """Approximate aggregates with stated error bounds.
 
-* ``approx_distinct_by``: HyperLogLog++ per group (``approx_count_distinct``),
-  made exact for small groups by a second, cheap pass over only the groups
-  whose estimate is small.
+* ``approx_distinct_by``: a HyperLogLog sketch per group, exact for small groups.
 * ``frequent_items``: Spark's mergeable sketch of the most frequent values.
 * ``rate_percentiles``: ``percentile_approx`` (mergeable quantile summaries).
 """
@@ -16,29 +14,14 @@ from pyspark.sql import functions as F
 
 
 def approx_distinct_by(
-    df: DataFrame,
-    groups: Sequence[str],
-    value_col: str,
-    out: str,
-    rsd: float = 0.01,
-    exact_below: int = 100,
-    extra_aggs: Sequence = (),
+    df: DataFrame, groups: Sequence[str], value_col: str, out: str, extra_aggs: Sequence = (), log2_registers: int = 14
 ) -> DataFrame:
-    """Estimated distinct non-null ``value_col`` per group, exact for groups
-    whose estimate is under ``2 * exact_below`` (so every group with fewer than
-    ``exact_below`` values is exact with overwhelming probability)."""
-    est = df.groupBy(*groups).agg(F.approx_count_distinct(value_col, rsd).alias("__est"), *extra_aggs)
-    small = est.filter(F.col("__est") < 2 * exact_below).select(*groups)
-    exact = (
-        df.join(F.broadcast(small), [df[g].eqNullSafe(small[g]) for g in groups], "left_semi")
-        .groupBy(*groups)
-        .agg(F.countDistinct(value_col).alias("__exact"))
-    )
-    joined = est.join(exact, [est[g].eqNullSafe(exact[g]) for g in groups], "left").select(
-        *[est[g] for g in groups], *[est[c] for c in est.columns if c not in groups and c != "__est"],
-        F.coalesce(exact["__exact"], est["__est"]).cast("long").alias(out),
-    )
-    return joined
+    """Estimated distinct non-null ``value_col`` per group, in one aggregation.
+
+    The standard error is 0.8% with 2^14 registers. The sketch lists the values
+    of small groups one by one, so groups of a few hundred are exact."""
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(value_col, log2_registers))
+    return df.groupBy(*groups).agg(estimate.alias(out), *extra_aggs)
 
 
 def frequent_items(df: DataFrame, key_col: str, k: int, tracked: int = 10_000) -> DataFrame:

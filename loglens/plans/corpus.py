@@ -41,9 +41,9 @@ def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return words.word_count(_files(spark, data_dir))
 
 
-def top_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 50 most frequent words, ties by word."""
-    return top_k(word_count(spark, data_dir), "count", ["word"], TOP_WORDS)
+def top_words(spark: SparkSession, data_dir: str, k: int = TOP_WORDS) -> DataFrame:
+    """The ``k`` most frequent words, ties by word."""
+    return top_k(word_count(spark, data_dir), "count", ["word"], k)
 
 
 def word_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,16 +76,11 @@ def top_words_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact word total and HyperLogLog++ estimate of the vocabulary size.
-
-    At 1% relative standard error the sketch has 2^14 registers (about 12 KB
-    per partial aggregate); vocabularies of a few thousand words fall in its
-    linear-counting range, where the estimate is within a fraction of a
-    percent. Finer settings cost far more per row for little gain."""
+    """Exact word total and estimated vocabulary size (standard error 0.4%, from 64 KB a task)."""
     toks = words.corpus_tokens(_files(spark, data_dir))
     return toks.agg(
         F.count(F.lit(1)).alias("total_words"),
-        F.approx_count_distinct("word", 0.01).cast("long").alias("approx_distinct_words"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("word", 16)).alias("approx_distinct_words"),
     )
 
 

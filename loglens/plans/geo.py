@@ -84,6 +84,13 @@ def country_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _country_requests(_log(spark, data_dir), lookup(spark, data_dir))
 
 
+def country_counts_ranges_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests per country by a database of start/end address ranges (``geo_ranges``)."""
+    countries = read_table(spark, data_dir, "geo_countries").select("geo_id", F.col("country_name").alias("country"))
+    ranges = read_table(spark, data_dir, "geo_ranges").join(countries, "geo_id", "left")
+    return _country_requests(_log(spark, data_dir), geo.CountryLookup(*geo.networks_from_ranges(ranges)))
+
+
 def country_counts_udf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Same counts through the vectorised scalar lookup function."""
     lk = lookup(spark, data_dir)
@@ -133,12 +140,9 @@ def distinct_ips_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_ips_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    lk = lookup(spark, data_dir)
-    rows = lk.country_of_keys(with_ip_fields(_log(spark, data_dir).select("ip")), "family", "ip_key")
-    return sketches.approx_distinct_by(
-        rows.select("country", "addr"), ["country"], "addr", "approx_ips", rsd=0.01,
-        extra_aggs=[F.count(F.lit(1)).alias("requests")],
-    ).select("country", "requests", "approx_ips")
+    per = _per_text(_log(spark, data_dir), lookup(spark, data_dir))
+    requests = F.sum("n").cast("long").alias("requests")
+    return sketches.approx_distinct_by(per, ["country"], "addr", "approx_ips", extra_aggs=[requests]).select("country", "requests", "approx_ips")
 
 
 def top_ips_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,17 +163,10 @@ def bot_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def bot_traffic_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    lk = lookup(spark, data_dir)
-    log = _log(spark, data_dir).select("ip", "timestamp")
-    bots = logs.detect_bots(log).filter(F.col("ip").isNotNull()).select("ip").distinct().withColumn("__bot", F.lit(True))
-    per = _per_text(log, lk)
-    marked = per.join(bots, "ip", "left")
-    return (
-        marked.groupBy("country")
-        .agg(
-            F.sum("n").cast("long").alias("requests"),
-            F.coalesce(F.sum(F.when(F.col("__bot"), F.col("n"))), F.lit(0)).cast("long").alias("bot_requests"),
-        )
-        .withColumn("bot_share", F.col("bot_requests") / F.col("requests"))
-    )
+def bot_traffic_share(spark: SparkSession, data_dir: str, threshold: int = logs.DEFAULT_BOT_THRESHOLD) -> DataFrame:
+    """Requests per country and the share that comes from clients flagged in any minute."""
+    profiles = logs.client_profiles(_log(spark, data_dir).select("ip", "timestamp"), threshold).select("ip", "total_requests", "is_bot")
+    located = lookup(spark, data_dir).country_of_keys(with_ip_fields(profiles, addr=False), "family", "ip_key")
+    from_bots = F.sum(F.when(F.col("is_bot"), F.col("total_requests")).otherwise(0))
+    per_country = located.groupBy("country").agg(F.sum("total_requests").alias("requests"), from_bots.alias("bot_requests"))
+    return per_country.withColumn("bot_share", F.col("bot_requests") / F.col("requests"))

@@ -48,10 +48,10 @@ def ip_request_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_by(_log(spark, data_dir).select("ip"), ["ip"])
 
 
-def top_ips_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 50 busiest first fields of the raw text log."""
+def top_ips_text(spark: SparkSession, data_dir: str, k: int = TOP_IPS) -> DataFrame:
+    """The ``k`` busiest first fields of the raw text log."""
     keys = _lines(spark, data_dir).select(logs.text_line_ip("value").alias("ip"))
-    return top_k(count_by(keys, ["ip"]), "count", ["ip"], TOP_IPS)
+    return top_k(count_by(keys, ["ip"]), "count", ["ip"], k)
 
 
 def ip_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,12 +128,9 @@ def daily_unique_ips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_daily_unique_ips(spark: SparkSession, data_dir: str) -> DataFrame:
-    log = _log(spark, data_dir).select("ip", utc_date(parse_time("timestamp")).alias("day"))
-    parsed = with_ip_fields(log, addr=True).select("day", "addr")
-    return sketches.approx_distinct_by(
-        parsed, ["day"], "addr", "approx_unique_ips", rsd=0.01,
-        extra_aggs=[F.count(F.lit(1)).alias("requests")],
-    ).select("day", "requests", "approx_unique_ips")
+    requests = F.sum("n").cast("long").alias("requests")
+    per_day = sketches.approx_distinct_by(_per_text_day(spark, data_dir), ["day"], "addr", "approx_unique_ips", extra_aggs=[requests])
+    return per_day.select("day", "requests", "approx_unique_ips")
 
 
 def ip_family_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,8 +176,8 @@ def client_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.client_sessions(events)
 
 
-def bot_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    return logs.detect_bots(_log(spark, data_dir).select("ip", "timestamp"))
+def bot_detection(spark: SparkSession, data_dir: str, threshold: int = logs.DEFAULT_BOT_THRESHOLD) -> DataFrame:
+    return logs.detect_bots(_log(spark, data_dir).select("ip", "timestamp"), threshold)
 
 
 def bot_detection_tz(spark: SparkSession, data_dir: str, tz: str = "Asia/Seoul") -> DataFrame:
@@ -199,17 +196,10 @@ def bot_detection_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.sliding_bots(events)
 
 
-def bot_ip_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    log = _log(spark, data_dir).select("ip", "timestamp")
-    flagged = logs.detect_bots(log).filter(F.col("ip").isNotNull() & F.col("minute_bucket").isNotNull())
-    per_bot = flagged.groupBy("ip").agg(
-        F.count(F.lit(1)).alias("flagged_minutes"),
-        F.max("request_count").alias("max_per_minute"),
-        F.min("minute_bucket").alias("first_flagged"),
-        F.max("minute_bucket").alias("last_flagged"),
-    )
-    totals = count_by(log.select("ip").filter(F.col("ip").isNotNull()), ["ip"], "total_requests")
-    return per_bot.join(totals, "ip").select(
+def bot_ip_summary(spark: SparkSession, data_dir: str, threshold: int = logs.DEFAULT_BOT_THRESHOLD) -> DataFrame:
+    """Profile of every client with a flagged minute."""
+    profiles = logs.client_profiles(_log(spark, data_dir).select("ip", "timestamp"), threshold)
+    return profiles.filter(F.col("flagged_minutes") > 0).select(
         "ip", "flagged_minutes", "max_per_minute", "first_flagged", "last_flagged", "total_requests"
     )
 

@@ -91,13 +91,14 @@ def test_bad_databases_are_reported_and_rejected(spark, tables):
     # Made-up faulty networks: a bad prefix, host bits, an overlap and an unknown country.
     bad = spark.createDataFrame(
         [("10.0.0.0/8", 1), ("10.1.0.0/16", 2), ("1.2.3.4/24", 1), ("1.2.3.0/33", 1), ("x/8", 1), ("5.0.0.0/8", 99),
-         ("2001:db8::/32", 1), ("2001:db8:1::/48", 1)],
+         ("2001:db8::/32", 1), ("2001:db8:1::/48", 1), ("7.0.0.0/8", 1), ("7.0.0.0/8", 2)],
         "network string, geo_id bigint",
     )
     faults = {(r.network, r.problem, r.other) for r in geo.validate_ip_ranges(bad, countries).collect()}
     assert faults == {
         ("10.0.0.0/8", "overlap", "10.1.0.0/16"),
         ("2001:db8:1::/48", "overlap", "2001:db8::/32"),
+        ("7.0.0.0/8", "overlap", "7.0.0.0/8"),
         ("1.2.3.4/24", "host_bits", None),
         ("1.2.3.0/33", "bad_cidr", None),
         ("x/8", "bad_cidr", None),
@@ -203,3 +204,11 @@ def test_range_form_rejects_inverted_and_overlapping(spark):
     overlap = spark.createDataFrame([(0, 100, "X"), (50, 200, "Y")], "range_start bigint, range_end bigint, country string")
     with pytest.raises(geo.InvalidRangeTable):
         geo.CountryLookup(*geo.networks_from_ranges(overlap))
+
+
+@pytest.mark.parametrize("low,high", [("1.0.0.9", "1.0.0.5"), ("1.0.0.1", "2001:db8::1"), ("1.0.0", "1.0.0.5"), ("1.0.0.1", None)])
+def test_faulty_range_literals_are_rejected(spark, low, high):
+    # Made-up faults: inverted, of two families, malformed, open.
+    bad = spark.createDataFrame([(low, high, "X")], "range_start string, range_end string, country string")
+    with pytest.raises(geo.InvalidRangeTable):
+        geo.networks_from_ranges(bad)

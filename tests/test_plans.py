@@ -89,3 +89,18 @@ def test_results_ignore_partitioning_and_session_zone(spark, sf_small):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old_zone)
         spark.conf.set("spark.sql.shuffle.partitions", old_parts)
+
+
+def test_client_profiles_and_estimates_read_the_log_once(spark, sf_small):
+    for job in (traffic.bot_ip_summary, traffic.approx_daily_unique_ips):
+        assert plan_of(job(spark, sf_small)).count("FileScan") == 1
+
+
+def test_one_old_request_does_not_stretch_the_anomaly_series(spark):
+    from loglens.operators.anomaly import anomalous_minutes
+
+    # Made-up traffic: a request dated 1970, an hour of one or two requests a minute, then a burst.
+    seconds = [0] + [1_777_000_020 + 60 * m for m in range(60) for _ in range(1 + m % 2)] + [1_777_003_620] * 30
+    events = spark.createDataFrame([(s,) for s in seconds], "s long").selectExpr("timestamp_seconds(s) AS event_ts")
+    found = [r for r in anomalous_minutes(events).collect() if r.requests == 30]
+    assert [(r.baseline_mean, r.baseline_std, r.z) for r in found] == [(1.5, 0.5, 57.0)]

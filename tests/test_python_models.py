@@ -331,3 +331,102 @@ def test_client_sessions_match_model(spark, sf_small):
         for r in traffic.client_sessions(spark, sf_small).collect()
     }
     assert got == want
+
+
+def test_bot_jobs_match_model(spark, sf_small, country_model):
+    import datetime as dt
+
+    def label(minute):
+        return dt.datetime.fromtimestamp(minute * 60, dt.timezone.utc).strftime("%Y-%m-%d %H:%M")
+
+    log = [(r["ip"], event_seconds(r["timestamp"])) for r in table(sf_small, "access_log")]
+    total = Counter(ip for ip, _ in log)
+    minutes = Counter((ip, None if t is None else t // 60) for ip, t in log)
+    flagged = {k: n for k, n in minutes.items() if n >= 10 and k[0] is not None}
+    bots = {ip for ip, _ in flagged}
+
+    want = set()
+    for ip in bots:
+        own = {m: n for (i, m), n in flagged.items() if i == ip and m is not None}
+        if own:
+            want.add((ip, len(own), max(own.values()), label(min(own)), label(max(own)), total[ip]))
+    assert {tuple(r) for r in traffic.bot_ip_summary(spark, sf_small).collect()} == want
+
+    requests, from_bots = Counter(), Counter()
+    for ip, n in total.items():
+        requests[country_model(ip)] += n
+        from_bots[country_model(ip)] += n if ip in bots else 0
+    got = {r.country: (r.requests, r.bot_requests, r.bot_share) for r in geo.bot_traffic_share(spark, sf_small).collect()}
+    assert got == {c: (n, from_bots[c], from_bots[c] / n) for c, n in requests.items()}
+
+    clients, hits = Counter(country_model(ip) for ip in bots), Counter()
+    for (ip, _), n in flagged.items():
+        hits[country_model(ip)] += n
+    assert {tuple(r) for r in geo.bot_countries(spark, sf_small).collect()} == {(c, n, hits[c]) for c, n in clients.items()}
+
+
+def test_other_country_jobs_match_model(spark, sf_small, country_model):
+    def counts(job):
+        return {r.country: r["count"] for r in job(spark, sf_small).collect()}
+
+    assert counts(geo.country_counts_udf) == dict(Counter(country_model(r["ip"]) for r in table(sf_small, "access_log")))
+    assert counts(geo.country_counts_text) == dict(Counter(country_model(r["value"].split(" ")[0]) for r in table(sf_small, "log_lines")))
+
+    names = {r["geo_id"]: r["country_name"] for r in table(sf_small, "geo_countries")}
+    ranges = {4: [], 6: []}
+    for r in table(sf_small, "geo_ranges"):
+        low, high = ipaddress.ip_address(r["range_start"]), ipaddress.ip_address(r["range_end"])
+        ranges[low.version].append((int(low), int(high), names.get(r["geo_id"])))
+    starts = {v: [low for low, _, _ in sorted(rows, key=lambda x: x[0])] for v, rows in ranges.items()}
+    ranges = {v: sorted(rows, key=lambda x: x[0]) for v, rows in ranges.items()}
+    want = Counter()
+    for r in table(sf_small, "access_log"):
+        a = parse_addr(r["ip"])
+        i = bisect.bisect_right(starts[a.version], int(a)) - 1 if a else -1
+        want[ranges[a.version][i][2] if i >= 0 and int(a) <= ranges[a.version][i][1] else "Unknown"] += 1
+    assert counts(geo.country_counts_ranges_table) == dict(want)
+
+
+def test_address_jobs_match_model(spark, sf_small):
+    log = table(sf_small, "access_log")
+    requests, distinct = Counter(), {}
+    for r in log:
+        a = parse_addr(r["ip"])
+        family = f"ipv{a.version}" if a else "invalid"
+        requests[family] += 1
+        distinct.setdefault(family, set()).add(str(a) if a else r["ip"])
+    got = {r.family: (r.requests, r.distinct_addrs) for r in traffic.ip_family_counts(spark, sf_small).collect()}
+    assert got == {f: (n, len(distinct[f] - {None})) for f, n in requests.items()}
+
+    keys = {r.ip: (r.family, r.addr) for r in traffic.ip_to_key(spark, sf_small).collect()}
+    parsed = {r["ip"]: parse_addr(r["ip"]) for r in log if r["ip"] is not None}
+    assert keys == {ip: (a.version, str(a)) if a else (None, None) for ip, a in parsed.items()}
+
+    want = set()
+    for r in log:
+        faults = [name for name, bad in (("bad_ip", parse_addr(r["ip"]) is None), ("bad_time", event_seconds(r["timestamp"]) is None)) if bad]
+        if faults:
+            want.add((r["record_id"], ",".join(faults)))
+    rows = [tuple(r) for r in ingest.quarantine_bad_records(spark, sf_small).collect()]
+    assert len(rows) == len(want) and set(rows) == want
+
+
+def test_corpus_text_jobs_match_model(spark, sf_small):
+    words = Counter()
+    for f in table(sf_small, "text_files"):
+        words.update((f["path"], w.lower()) for w in re.findall("[A-Za-z0-9_]+", f["body"]))
+    assert Counter(map(tuple, corpus.tokenize_lines(spark, sf_small).select("path", "word").collect())) == words
+    lines = Counter(r.value for r in corpus.scan_text(spark, sf_small).collect())
+    assert Counter(r[0] for r in corpus.copy_text_lines(spark, sf_small).collect()) == lines
+
+    by_file, overall = {}, Counter()
+    for (path, word), n in words.items():
+        by_file.setdefault(path, []).append((-n, word))
+        overall[word] += n
+    want = {(p, w, -n, i) for p, rows in by_file.items() for i, (n, w) in enumerate(sorted(rows)[:5], start=1)}
+    assert {tuple(r) for r in corpus.top_words_per_file(spark, sf_small).collect()} == want
+    top = sorted(overall.items(), key=lambda kv: (-kv[1], kv[0]))[:50]
+    assert [r[1] for r in sorted(corpus.word_report_lines(spark, sf_small).collect())] == [f"word : {w} count : {n}" for w, n in top]
+    fields = Counter(r["value"].split(" ")[0] for r in table(sf_small, "log_lines"))
+    top = sorted(fields.items(), key=lambda kv: (-kv[1], kv[0]))[:50]
+    assert [r[1] for r in sorted(traffic.ip_report_lines(spark, sf_small).collect())] == [f"ip : {ip} count : {n}" for ip, n in top]
