@@ -167,10 +167,15 @@ def country_count_stream(log: DataFrame, lookup: CountryLookup) -> DataFrame:
     return lookup.enrich(log.select("ip")).groupBy("country").agg(F.count(F.lit(1)).alias("count"))
 
 
-def dedupe_stream(log: DataFrame, id_col: str = "record_id", arrival_col: str = "arrival_ts", horizon: str = "1 hour") -> DataFrame:
-    """Each record id once, when first seen. Copies of a record carry the same
-    arrival time, so keying on (id, arrival) under an arrival-time watermark
-    lets state expire without letting a copy through."""
+def dedupe_stream(log: DataFrame, id_col: str = "record_id", arrival_col: str = "arrival_ts", horizon: str | None = None) -> DataFrame:
+    """Each record id once, when first seen.
+
+    Records count however late they come, so state keeps every id. With
+    ``horizon`` ids expire that long after their arrival time; records that then
+    reach the stream further out of arrival order are dropped. Copies of a record
+    must carry the same arrival time in that form."""
+    if horizon is None:
+        return log.dropDuplicates([id_col])
     return log.withWatermark(arrival_col, horizon).dropDuplicates([id_col, arrival_col])
 
 

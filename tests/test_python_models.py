@@ -430,3 +430,13 @@ def test_corpus_text_jobs_match_model(spark, sf_small):
     fields = Counter(r["value"].split(" ")[0] for r in table(sf_small, "log_lines"))
     top = sorted(fields.items(), key=lambda kv: (-kv[1], kv[0]))[:50]
     assert [r[1] for r in sorted(traffic.ip_report_lines(spark, sf_small).collect())] == [f"ip : {ip} count : {n}" for ip, n in top]
+
+
+def test_stored_json_requests_match_model(spark, sf_small):
+    def text(value):
+        return value if isinstance(value, str) else None
+
+    want = Counter((p, text(o.get("ip")), text(o.get("uri")), event_seconds(text(o.get("timestamp")))) for p, o in json_records(sf_small) if o is not None)
+    rows = ingest.json_logs_to_table(spark, sf_small).collect()
+    assert Counter((r.path, r.ip, r.uri, r.event_ts and int(r.event_ts.timestamp())) for r in rows) == want
+    assert all((r.event_date is None) == (r.event_ts is None) for r in rows)

@@ -53,3 +53,14 @@ def test_minute_counts_emit_each_minute_once(spark, tmp_path):
     got = {r.minute_bucket: r.requests for r in spark.read.parquet(out).collect()}
     assert got == {"2025-04-11 13:52": 1, "2025-04-11 13:53": 1}
     assert spark.read.parquet(out).filter(F.col("minute_bucket") == "2025-04-11 14:30").count() == 0
+
+
+def test_late_first_deliveries_pass_stream_deduplication(spark, tmp_path):
+    # Made-up deliveries: record 2 reaches the stream after one that arrived a day later.
+    folder, out = str(tmp_path / "in"), str(tmp_path / "out")
+    for record, arrival in ((1, 86_400), (2, 0), (1, 86_400)):
+        rows = spark.createDataFrame([(record, arrival)], "record_id long, s long").selectExpr("record_id", "timestamp_seconds(s) AS arrival_ts")
+        rows.write.mode("append").parquet(folder)
+        stream = spark.readStream.schema(rows.schema).parquet(folder)
+        jobs.start_append(jobs.dedupe_stream(stream), out, str(tmp_path / "checkpoint")).awaitTermination()
+    assert sorted(r.record_id for r in spark.read.parquet(out).collect()) == [1, 2]
