@@ -2,19 +2,50 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.storage import new_output_dir
 
+#: Folders written by the innermost running function that keeps only its result.
+_folders: ContextVar[list[tuple[SparkSession, str]] | None] = ContextVar("folders", default=None)
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` under the session's shared checkpoint folder and read it back."""
     path = new_output_dir(df.sparkSession, name)
+    if (folders := _folders.get()) is not None:
+        folders.append((df.sparkSession, path))
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def keeps_only_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Store what ``job`` returns, then remove the tables that it stored on the way."""
+
+    @wraps(job)
+    def run(*args, **kwargs) -> DataFrame:
+        own: list[tuple[SparkSession, str]] = []
+        outer = _folders.set(own)
+        try:
+            result = job(*args, **kwargs)
+            _folders.reset(outer)
+            outer = None
+            return stored(result, job.__name__.replace("_", "-"))
+        finally:
+            if outer is not None:
+                _folders.reset(outer)
+            for spark, folder in own:
+                path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+                path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+    return run
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Component of every node that has an edge.
 

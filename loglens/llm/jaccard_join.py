@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.llm.components import connected_components, stored
+from loglens.llm.components import connected_components, keeps_only_result, stored
 from loglens.llm.count_sketch import maybe_repeated, repeated_hashes
 from loglens.llm.hashing import mix, multipliers, sequence_hashes, text_slices, word_hashes
 from loglens.sources.tables import read_table
@@ -234,6 +234,7 @@ def _across(members: DataFrame, percent: int) -> DataFrame:
     return paired.groupBy(F.pmod(F.xxhash64("sig", "low", "high"), F.lit(tasks))).applyInPandas(compare, "a long, b long").distinct()
 
 
+@keeps_only_result
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents that are linked, directly or through others.
 

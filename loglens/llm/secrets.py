@@ -85,12 +85,16 @@ def redact_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
     Columns and rows stay as they are; null and clean texts don't change. A part
     is masked wherever its text repeats it.
     """
-    kept = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc"), secret_parts(F.coalesce(F.col(text_col), F.lit(""))).alias("parts")), "scanned")
+    text = F.col(text_col)
+    scanned = docs.select(F.md5(text).alias("row"), secret_parts(text).alias("parts")).where(F.size("parts") > 0)
+    parts = stored(scanned.dropDuplicates(["row"]), "scanned")
     longest_first = F.transform(F.sort_array(F.collect_set(F.struct(-F.length("part"), "part"))), lambda p: p.part)
     pattern = F.concat(F.lit("\\Q"), F.array_join(longest_first, "\\E|\\Q"), F.lit("\\E"))
-    found = locate_secrets(kept.select("row", "parts")).groupBy("row").agg(pattern.alias("pattern"))
-    clean = F.when(F.col("pattern").isNull(), F.col("doc")[text_col]).otherwise(F.regexp_replace(F.col("doc")[text_col], F.col("pattern"), F.lit(MASK)))
-    return kept.drop("parts").join(found, "row", "left").select(*((clean if c == text_col else F.col("doc")[c]).alias(c) for c in docs.columns))
+    found = locate_secrets(parts).groupBy("row").agg(pattern.alias("pattern"))
+    texts = docs.select(F.struct(*docs.columns).alias("doc"), F.md5(text).alias("row")).join(found, "row", "left")
+    whole = F.col("doc")[text_col]
+    clean = F.when(F.col("pattern").isNull(), whole).otherwise(F.regexp_replace(whole, F.col("pattern"), F.lit(MASK)))
+    return texts.select(*((clean if c == text_col else F.col("doc")[c]).alias(c) for c in docs.columns))
 
 
 def _listed(spans: Column) -> Column:
