@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
+from loglens.llm.components import shuffles_removed
 from loglens.llm.hashing import mix
 
 ROWS = 2
@@ -106,7 +107,9 @@ def repeated_hashes(df: DataFrame, hashes: Callable[[pa.RecordBatch], Iterator[n
 
     merged = df.mapInArrow(build, "block long, once binary, twice binary").repartition("block").mapInArrow(merge, "block long, bits binary")
     table = np.zeros((ROWS, max(1, (1 << bits) // _BLOCK), _BLOCK // 8), np.uint8)
-    for row in merged.collect():
+    with shuffles_removed(df.sparkSession):
+        blocks = merged.collect()
+    for row in blocks:
         table[row.block % ROWS, row.block // ROWS] = np.frombuffer(row.bits, np.uint8)
     return df.sparkSession.sparkContext.broadcast(table.reshape(ROWS, -1)), bits
 
