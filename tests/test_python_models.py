@@ -440,3 +440,38 @@ def test_stored_json_requests_match_model(spark, sf_small):
     rows = ingest.json_logs_to_table(spark, sf_small).collect()
     assert Counter((r.path, r.ip, r.uri, r.event_ts and int(r.event_ts.timestamp())) for r in rows) == want
     assert all((r.event_date is None) == (r.event_ts is None) for r in rows)
+
+
+def busy_minutes(requests, hours=0):
+    """(ip, minute, requests) of at least 10 requests, minutes labelled ``hours`` ahead of UTC."""
+    import datetime as dt
+
+    def label(text):
+        t = event_seconds(text)
+        return None if t is None else dt.datetime.fromtimestamp(t + 3600 * hours, dt.timezone.utc).strftime("%Y-%m-%d %H:%M")
+
+    return {(*key, n) for key, n in Counter((ip, label(time)) for ip, time in requests).items() if n >= 10}
+
+
+def test_json_scans_and_their_bots_match_model(spark, sf_small):
+    names = ("ip", "timestamp", "method", "uri", "userAgent")
+    records = []
+    for path, o in json_records(sf_small):
+        values = [(o or {}).get(name) for name in names]
+        records.append((path, *(v if isinstance(v, str) else None for v in values), o is None))
+    for job, ending in ((ingest.scan_json_lines, ".jsonl"), (ingest.scan_json_multiline, ".json")):
+        rows = job(spark, sf_small).selectExpr("path", *names, "corrupt IS NOT NULL").collect()
+        assert Counter(map(tuple, rows)) == Counter(r for r in records if r[0].endswith(ending))
+    assert {tuple(r) for r in ingest.bot_detection_json(spark, sf_small).collect()} == busy_minutes(r[1:3] for r in records)
+
+
+def test_bots_by_local_minute_match_model(spark, sf_small):
+    want = busy_minutes(((r["ip"], r["timestamp"]) for r in table(sf_small, "access_log")), hours=9)
+    assert {tuple(r) for r in traffic.bot_detection_tz(spark, sf_small, "Asia/Seoul").collect()} == want
+
+
+def test_every_address_gets_one_bot_score(spark, sf_small):
+    addresses = {str(a) for r in table(sf_small, "access_log") if (a := parse_addr(r["ip"]))}
+    rows = traffic.bot_classifier(spark, sf_small).collect()
+    assert sorted(r.addr for r in rows) == sorted(addresses)
+    assert all(0 <= r.bot_score <= 1 for r in rows)
