@@ -2,8 +2,8 @@
 
 A spaced seed hashes the words of a window but ignores some fixed positions, so
 a replaced word costs only the seeds that look at it. Documents and benchmark
-items that share a seed are aligned there, and the words around it are compared
-one by one. All steps are Spark SQL expressions and joins.
+items that share a seed are aligned there, and every stretch of words that holds
+the seed is compared. All steps are Spark SQL expressions and joins.
 """
 
 from __future__ import annotations
@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from loglens.sources.tables import read_table
 
-#: Window positions that count; the others are ignored.
-MASKS = ((0, 1, 2, 4, 5, 8), (0, 2, 3, 6, 7, 8))
-#: Words compared around a seed, and how many of them must agree.
+#: Window positions that count; the others are ignored. Wherever two words of a stretch are replaced, one of these fits in between.
+MASKS = ((0, 1, 2, 3, 5, 6), (0, 1, 2, 4, 7, 8))
+#: Words of a stretch, and how many of them must agree.
 STRETCH = 13
 AGREE = 0.8
 MIN_WORDS = 5
@@ -40,7 +40,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     """Documents that hold passages of benchmark items (item_id, text).
 
     Returns one row per document and item: doc_id, text_hash, item_id, the first
-    word of the overlap in the document (``at``, from 0) and the largest number of
+    agreeing word in the document (``at``, from 0) and the largest number of
     agreeing words in a stretch of 13, or in the whole item if it is shorter. Case
     is ignored. At least 80% of the stretch must agree. Items under 5 words are
     too common to be told apart and match nothing, as do null texts; rows that
@@ -52,21 +52,27 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     masks = [*MASKS, *(tuple(range(n)) for n in short)]
     parts = -(-(items.agg(F.sum(F.size("words"))).first()[0] or 0) // MAX_SEEDS) or 1
     texts = docs.where(F.col(text_col).isNotNull()).select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_hash"), _words(F.col(text_col)).alias("words"))
-    length = F.least(F.lit(STRETCH), F.size("words"))
-    first = F.least(F.col("at"), F.size("words") - length)
     found = []
     for mask, part in product(masks, range(parts)):
         seeds = _seeded(items.where(F.pmod(F.xxhash64("item_id"), F.lit(parts)) == part), mask)
         # All that a comparison needs is worked out here, once per seed of the benchmark: the loop over all windows stays small.
-        index = seeds.select("item_id", "seed", (first - F.col("at")).alias("shift"), length.alias("length"), F.slice("words", first + 1, length).alias("stretch"))
+        first = F.greatest(F.col("at") + (mask[-1] + 1 - STRETCH), F.lit(0))
+        around = F.slice("words", first + 1, F.least(F.col("at") + STRETCH, F.size("words")) - first)
+        needed = F.least(F.lit(STRETCH), F.size("words")) * AGREE
+        index = seeds.select("item_id", "seed", (first - F.col("at")).alias("shift"), needed.alias("needed"), around.alias("around"))
         found.append(_seeded(texts, mask).join(F.broadcast(index), "seed"))
     hits = reduce(DataFrame.unionAll, found).withColumn("begin", F.col("at") + F.col("shift"))
-    same = [F.coalesce((F.get("words", F.col("begin") + k) == F.get("stretch", F.lit(k))).cast("int"), F.lit(0)) for k in range(STRETCH)]
+    starts = STRETCH - min(mask[-1] for mask in MASKS)
+    same = [F.shiftleft(F.coalesce((F.get("words", F.col("begin") + k) == F.get("around", F.lit(k))).cast("int"), F.lit(0)), k) for k in range(STRETCH + starts - 1)]
+    # One bit per agreeing word. Exploding keeps the optimizer from repeating the comparison for every stretch.
+    compared = hits.select("doc_id", "text_hash", "item_id", "begin", "needed", F.explode(F.array(reduce(Column.bitwiseOR, same))).alias("same"))
+    agreeing = [F.bit_count(F.shiftright("same", k).bitwiseAND(2**STRETCH - 1)) for k in range(starts)]
+    at = F.coalesce(*(F.when((n >= F.col("needed")) & (F.getbit("same", F.lit(k)) == 1), F.col("begin") + k) for k, n in enumerate(agreeing)))
     return (
-        hits.withColumn("agreeing", reduce(Column.__add__, same))
-        .where(F.col("agreeing") >= F.col("length") * AGREE)
+        compared.select("doc_id", "text_hash", "item_id", at.alias("at"), F.greatest(*agreeing).alias("agreeing"))
+        .where("at is not null")
         .groupBy("doc_id", "text_hash", "item_id")
-        .agg(F.min(F.greatest("begin", F.lit(0))).alias("at"), F.max("agreeing").alias("agreeing"))
+        .agg(F.min("at").alias("at"), F.max("agreeing").alias("agreeing"))
     )
 
 

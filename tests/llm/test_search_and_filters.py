@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -53,6 +55,22 @@ def test_benchmark_overlaps(spark, docs, no_docs, rows):
     assert drop_contaminated(docs, benchmark.limit(0)).count() == len(rows)
 
 
+def test_stretches_with_two_replaced_words_are_found(spark):
+    words = [f"w{k}" for k in range(40)]
+    benchmark = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+    texts = {}
+    for size, replaced in ((13, 2), (14, 2), (13, 3)):
+        for gone in combinations(range(size), replaced):
+            texts[size, gone] = " ".join(["before"] * 3 + ["other" if k in gone else words[20 + k] for k in range(size)] + ["after"] * 3)
+    found = {r.doc_id: r for r in benchmark_overlaps(spark.createDataFrame(list(enumerate(texts.values())), "doc_id long, text string"), benchmark).collect()}
+    for i, (size, gone) in enumerate(texts):
+        agreeing = max(13 - len([k for k in gone if start <= k < start + 13]) for start in range(size - 12))
+        if agreeing < 11:
+            assert i not in found
+        else:
+            assert (found[i].at, found[i].agreeing) == (3 + min(set(range(size)) - set(gone)), agreeing)
+
+
 def test_top_k_against_all_scores(spark):
     rng = np.random.default_rng(1)
     vectors = [(i, [float(x) for x in np.round(rng.normal(size=8), 1)]) for i in range(300)]
