@@ -3,13 +3,16 @@
 A spaced seed hashes the words of a window but ignores some fixed positions, so
 a replaced word costs only the seeds that look at it. Documents and benchmark
 items that share a seed are aligned there, and every stretch of words that holds
-the seed is compared. All steps are Spark SQL expressions and joins.
+the seed is compared. Items shorter than a stretch are cut into one more part than
+they may have replaced words, so one part is always whole and serves as seed. All steps are Spark SQL expressions and joins.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from functools import reduce
-from itertools import product
+from itertools import pairwise, product
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +24,7 @@ MASKS = ((0, 1, 2, 3, 5, 6), (0, 1, 2, 4, 7, 8))
 #: Words of a stretch, and how many of them must agree.
 STRETCH = 13
 AGREE = 0.8
-MIN_WORDS = 5
-#: Seeds broadcast at a time (about 100 bytes each); a larger benchmark is matched in several parts.
+#: Seeds broadcast at a time (about 400 bytes each); a larger benchmark is matched in several parts.
 MAX_SEEDS = 500_000
 
 
@@ -36,25 +38,37 @@ def _seeded(texts: DataFrame, mask: tuple[int, ...]) -> DataFrame:
     return at.where(F.col("at") + mask[-1] < F.size("words")).withColumn("seed", F.xxhash64(*(F.get("words", F.col("at") + k) for k in mask)))
 
 
+def _parts(size: int) -> list[tuple[int, int]]:
+    """First word and length of each part of an item shorter than a stretch."""
+    parts = size - ceil(size * AGREE) + 1
+    cuts = [size * k // parts for k in range(parts + 1)]
+    return [(start, end - start) for start, end in pairwise(cuts)]
+
+
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Documents that hold passages of benchmark items (item_id, text).
 
     Returns one row per document and item: doc_id, text_hash, item_id, the first
     agreeing word in the document (``at``, from 0) and the largest number of
     agreeing words in a stretch of 13, or in the whole item if it is shorter. Case
-    is ignored. At least 80% of the stretch must agree. Items under 5 words are
-    too common to be told apart and match nothing, as do null texts; rows that
-    repeat a document appear once.
+    is ignored. At least 80% of the stretch must agree, so items under 5 words match
+    exact copies only; an item of one common word matches every document with that
+    word. Null and blank texts match nothing; rows that repeat a document appear once.
     """
-    items = benchmark.where("text is not null").select("item_id", _words(F.col("text")).alias("words")).where(F.size("words") >= MIN_WORDS)
-    span = max(mask[-1] for mask in MASKS) + 1
-    short = [r.n for r in items.where(F.size("words") < span).select(F.size("words").alias("n")).distinct().orderBy("n").collect()]
-    masks = [*MASKS, *(tuple(range(n)) for n in short)]
-    parts = -(-(items.agg(F.sum(F.size("words"))).first()[0] or 0) // MAX_SEEDS) or 1
+    items = benchmark.where("text is not null").select("item_id", _words(F.col("text")).alias("words")).where(F.get("words", F.lit(0)) != "")
+    sizes = dict(items.groupBy(F.least(F.size("words"), F.lit(STRETCH))).agg(F.sum(F.size("words"))).collect())
+    whole = F.size("words") >= STRETCH
+    masks = [(mask, whole) for mask in MASKS]
+    places_of = defaultdict(list)  # of parts by their length: item size and first word in one number
+    for size in sorted(sizes.keys() - {STRETCH}):
+        for start, length in _parts(size):
+            places_of[length].append(size * STRETCH + start)
+    masks += [(tuple(range(length)), ~whole & (F.size("words") * STRETCH + F.col("at")).isin(places)) for length, places in places_of.items()]
+    parts = -(-sum(sizes.values()) // MAX_SEEDS) or 1
     texts = docs.where(F.col(text_col).isNotNull()).select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_hash"), _words(F.col(text_col)).alias("words"))
     found = []
-    for mask, part in product(masks, range(parts)):
-        seeds = _seeded(items.where(F.pmod(F.xxhash64("item_id"), F.lit(parts)) == part), mask)
+    for (mask, used), part in product(masks, range(parts)):
+        seeds = _seeded(items.where(F.pmod(F.xxhash64("item_id"), F.lit(parts)) == part), mask).where(used)
         # All that a comparison needs is worked out here, once per seed of the benchmark: the loop over all windows stays small.
         first = F.greatest(F.col("at") + (mask[-1] + 1 - STRETCH), F.lit(0))
         around = F.slice("words", first + 1, F.least(F.col("at") + STRETCH, F.size("words")) - first)

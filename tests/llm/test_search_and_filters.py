@@ -43,14 +43,15 @@ def test_benchmark_overlaps(spark, docs, no_docs, rows):
     words = rows[2][1].split() if len(rows[2][1].split()) > 40 else max((r[1] or "" for r in rows[:40]), key=len).split()
     passage = words[5:35]
     replaced = [w if k % 9 != 4 else "other" for k, w in enumerate(passage)]
-    items = [(1, " ".join(passage)), (2, " ".join(replaced).upper()), (3, " ".join(words[3:9])), (4, "never seen words " * 6), (5, "one"), (6, None)]
+    items = [(1, " ".join(passage)), (2, " ".join(replaced).upper()), (3, " ".join(words[3:9])), (4, "never seen words " * 6), (5, "one"), (6, None), (7, " ")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     holders = {r[0] for r in rows if r[1] and " ".join(passage) in r[1]}
     found = benchmark_overlaps(docs, benchmark).collect()
-    assert {(r.doc_id, r.item_id) for r in found} == {(d, i) for d in holders for i in (1, 2, 3)}
+    one = {r[0] for r in rows if r[1] and "one" in r[1].split()}
+    assert one and {(r.doc_id, r.item_id) for r in found} == {(d, i) for d in holders for i in (1, 2, 3)} | {(d, 5) for d in one}
     assert {r.at for r in found if r.item_id == 1} == {5}
     kept = drop_contaminated(docs, benchmark)
-    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {r[0] for r in rows} - holders
+    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {r[0] for r in rows} - holders - one
     assert benchmark_overlaps(no_docs, benchmark).count() == 0
     assert drop_contaminated(docs, benchmark.limit(0)).count() == len(rows)
 
@@ -71,6 +72,16 @@ def test_stretches_with_two_replaced_words_are_found(spark):
             assert (found[i].at, found[i].agreeing) == (3 + min(set(range(size)) - set(gone)), agreeing)
 
 
+def test_short_items_are_found_with_a_fifth_of_their_words_replaced(spark):
+    items = {size: [f"w{size}x{k}" for k in range(size)] for size in range(1, 13)}
+    benchmark = spark.createDataFrame([(size, " ".join(words)) for size, words in items.items()], "item_id long, text string")
+    cases = [(size, gone) for size in items for n in range(size // 5 + 2) for gone in combinations(range(size), n)]
+    texts = [" ".join(["before", *("other" if k in gone else w for k, w in enumerate(items[size])), "after"]) for size, gone in cases]
+    found = benchmark_overlaps(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), benchmark).collect()
+    expected = {(i, size, 1 + min(set(range(size)) - set(gone)), size - len(gone)) for i, (size, gone) in enumerate(cases) if 5 * len(gone) <= size}
+    assert {(r.doc_id, r.item_id, r.at, r.agreeing) for r in found} == expected
+
+
 def test_top_k_against_all_scores(spark):
     rng = np.random.default_rng(1)
     vectors = [(i, [float(x) for x in np.round(rng.normal(size=8), 1)]) for i in range(300)]
