@@ -73,14 +73,13 @@ def _bundle(sequences: np.ndarray) -> np.ndarray:
     return total
 
 
-def language_prototypes(docs: DataFrame, max_languages: int = 1000) -> dict[str, np.ndarray]:
+def language_prototypes(docs: DataFrame) -> dict[str, np.ndarray]:
     """Unit vectors of the languages of labelled ``docs`` (text, lang), centred on their mean.
 
-    All labelled texts count. ``max_languages`` bounds the model: the labels with
-    most documents are learned. Rows without a label or text are left out.
+    All labels are learned, from all their texts; each takes 4 KB of the model. Rows
+    without a label or text are left out.
     """
     docs = docs.where("lang is not null and text is not null").select("text", "lang")
-    learned = [r.lang for r in docs.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages).collect()]
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
@@ -92,13 +91,15 @@ def language_prototypes(docs: DataFrame, max_languages: int = 1000) -> dict[str,
                 for lang, codes in found.items():
                     sums[lang] = sums.get(lang, 0) + _bundle(np.concatenate(codes)).astype(np.float64)
         for lang, total in sums.items():
-            yield pa.RecordBatch.from_arrays([pa.array([lang] * DIMENSIONS), pa.array(np.arange(DIMENSIONS)), pa.array(total)], ["lang", "at", "value"])
+            yield pa.RecordBatch.from_arrays([pa.array([lang]), pa.array([total.tobytes()])], ["lang", "total"])
 
-    parts = docs.where(F.col("lang").isin(learned)).mapInArrow(add_up, "lang string, at long, value double")
-    sums: dict[str, np.ndarray] = {lang: np.zeros(DIMENSIONS) for lang in sorted(learned)}
-    for row in parts.groupBy("lang", "at").agg(F.sum("value").alias("value")).collect():
-        sums[row.lang][row.at] = row.value
-    units = {lang: v / np.linalg.norm(v) for lang, v in sums.items() if np.any(v)}
+    def combine(parts: pa.Table) -> pa.Table:
+        total = np.sum([np.frombuffer(part) for part in parts.column("total").to_pylist()], axis=0)
+        return pa.table({"lang": parts.column("lang")[:1], "total": [total.tobytes()]})
+
+    schema = "lang string, total binary"
+    sums = {row.lang: np.frombuffer(row.total) for row in docs.mapInArrow(add_up, schema).groupBy("lang").applyInArrow(combine, schema).collect()}
+    units = {lang: v / np.linalg.norm(v) for lang, v in sorted(sums.items()) if np.any(v)}
     if len(units) < 2:
         return units
     centre = np.mean(list(units.values()), axis=0)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import defaultdict
 
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from loglens.llm.language_id import document_languages, keep_identified, languag
 from loglens.llm.mixing import apply_mix, mix_sources
 from loglens.llm.personal_data import KINDS, find_personal_data, luhn, pattern_spans, train_entity_field
 from loglens.sources.tables import read_table
+from tests.llm.conftest import sentence
 
 
 def test_held_out_documents_get_their_language(spark, sf_medium):
@@ -26,6 +28,15 @@ def test_texts_without_letters_are_undetermined(docs, no_docs):
     assert predict_language(docs, language_prototypes(no_docs)).where("lang_pred != 'und'").count() == 0
 
 
+def test_every_label_is_learned(spark):
+    rng = random.Random(5)
+    texts = {f"l{k}": sentence(rng, 30) for k in range(1100)}
+    docs = spark.createDataFrame([(text, lang) for lang, text in texts.items()] * 2, "text string, lang string").repartition(4)
+    prototypes = language_prototypes(docs)
+    assert prototypes.keys() == texts.keys()
+    assert predict_language(docs, prototypes).where("lang = lang_pred").count() == 2 * len(texts)
+
+
 def test_mix_meets_targets(docs, rows, no_docs):
     mix = mix_sources(docs).collect()
     assert len(mix) == len(rows)
