@@ -8,6 +8,8 @@ are mostly bad, smoothed by what is known of its host and of all hosts.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +18,6 @@ from loglens.sources.tables import read_table
 
 #: (verdict, host and path prefix).
 RULES = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"), ("block", "com/de/"))
-#: Segments below this depth count as one tail.
-LEVELS = 4
 #: A branch with more different segments than this is variable.
 MAX_BRANCHES = 20
 #: Labelled pages that the evidence of the level above weighs as much as.
@@ -60,19 +60,26 @@ def path_templates(pages: DataFrame) -> DataFrame:
 
     Digits within a segment count as one wildcard from the start. Level by
     level, a branch with over ``MAX_BRANCHES`` different segments gets one
-    wildcard for all of them. Empty segments are skipped.
+    wildcard for all of them, at any depth. Empty segments are skipped.
     """
     segments = F.filter(F.split("path", "/"), lambda s: s != "")
     pages = pages.withColumns({"segments": F.transform(segments, lambda s: F.regexp_replace(s, "[0-9]+", "*")), "template": F.lit("")})
-    for level in range(LEVELS):
-        pages = pages.withColumn("segment", F.get("segments", F.lit(level)))
-        branches = pages.where("segment is not null").groupBy("host", "template", "segment").agg(F.lit(1).alias("one")).groupBy("host", "template").count()
-        variable = branches.where(F.col("count") > MAX_BRANCHES).select("host", "template", F.lit(True).alias("variable"))
-        pages = _joined(pages, variable, ["host", "template"])
-        step = F.when(F.col("variable"), F.lit("*")).otherwise(F.col("segment"))
-        pages = stored(pages.withColumn("template", F.concat("template", F.when(F.col("segment").isNull(), "").otherwise(F.concat(F.lit("/"), step)))).drop("segment", "variable"), "templates")
-    tail = F.when(F.size("segments") > LEVELS, F.lit("/**")).otherwise("")
-    return pages.withColumn("template", F.concat("template", tail)).drop("segments")
+    segment = F.get("segments", F.lit(0))
+    done = []
+    while not done or not pages.isEmpty():
+        below = pages.select("host", "template", "segments").distinct().groupBy("host", "template")
+        branches = below.agg(F.count(F.lit(1)).alias("paths"), (F.count_distinct(segment) > MAX_BRANCHES).alias("variable"))
+        # With no more different paths than that below a branch, nothing down there can be variable: its pages are finished at once.
+        pages = _joined(pages, branches.where(F.col("paths") > MAX_BRANCHES).drop("paths"), ["host", "template"])
+        goes_on = F.col("variable").isNotNull() & (F.size("segments") > 0)
+        step = F.concat(F.lit("/"), F.when(F.col("variable"), F.lit("*")).otherwise(segment))
+        rest = F.array_join(F.transform("segments", lambda s: F.concat(F.lit("/"), s)), "")
+        template = F.concat("template", F.when(goes_on, step).otherwise(rest))
+        left = F.when(goes_on, F.slice("segments", 2, F.size("segments"))).otherwise(F.slice("segments", 1, 0))
+        level = stored(pages.withColumns({"template": template, "segments": left}).drop("variable"), "templates")
+        done.append(level.where(F.size("segments") == 0).drop("segments"))
+        pages = level.where(F.size("segments") > 0)
+    return reduce(DataFrame.unionByName, done)
 
 
 def template_purity(templated: DataFrame) -> DataFrame:

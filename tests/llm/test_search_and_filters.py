@@ -103,10 +103,21 @@ def test_url_rules_and_templates(spark):
     assert [found[i].verdict for i in range(4)] == ["block", "block", "allow", "block"]
     assert [found[i].rule for i in range(5)] == ["example.org/es/", "example.org/en/1", "org/", "com/de/", None]
     assert (found[0].host, found[0].path, found[5].host, found[6].path) == ("a.example.org", "/es/1", "", "")
-    assert found[7].template == "/a/b/c/d/**"
+    assert found[7].template == "/a/b/c/d/e/f"
     assert found[len(urls) - 1].verdict == "block"  # the template is bad wherever it is labelled
 
 
+def test_deep_url_branches_are_judged_apart(spark):
+    deep = "http://x.com/a/b/c/d/e"
+    urls = [f"{deep}/{kind}/{k}" for kind in ("good", "bad") for k in range(10, 30)]
+    urls += [f"{deep}/names/{a}{b}/end" for a in "abcde" for b in "vwxyz"]
+    rules = (("allow", "x.com/a/b/c/d/e/good/1"), ("block", "x.com/a/b/c/d/e/bad/1"))
+    found = {r.id: r for r in judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules=rules).collect()}
+    assert len(found) == len(urls)
+    assert [found[i].verdict for i in range(40)] == ["allow"] * 20 + ["block"] * 20
+    assert {found[i].template for i in range(40, 65)} == {"/a/b/c/d/e/names/*/end"}
+
+
 def test_damage_is_located(spark):
     records = [(a, k * 300_000, f"record {a} {k}") for a in range(3) for k in range(80)] + [(0, 0, "record 0 0"), (1, 5, None)]
     replica = [(a, o, "broken" if (a, o) == (1, 600_000) else c) for a, o, c in records if (a, o) != (2, 79 * 300_000)] + [(9, 4, "new")]
