@@ -79,7 +79,11 @@ _FUNCTIONS = _closed(_NEXT)
 _NUMBER_OF = {tuple(f): i for i, f in enumerate(_FUNCTIONS.tolist())}
 _THEN = np.array([[_NUMBER_OF[tuple(g[f].tolist())] for g in _FUNCTIONS] for f in _FUNCTIONS])
 _OF_SYMBOL = np.array([_NUMBER_OF[tuple(f)] for f in _NEXT.tolist()])
-_CACHED_BYTES, _CACHED_PIECES = 64, 400_000
+_CACHED_BYTES, _CACHED_PIECES = 64, 200_000
+#: Pieces up to this length are merged in a plain list.
+_LISTED = 200
+#: Bytes of text encoded at a time; working arrays take about 100 times as much.
+_SLICE = 1 << 18
 
 
 @lru_cache(maxsize=1)
@@ -147,7 +151,7 @@ class MergedPieces(dict):
         self.ranks = ranks
 
     def __missing__(self, piece: bytes) -> tuple[int, ...]:
-        ids = (self.ranks[piece],) if piece in self.ranks else self._merge(piece)
+        ids = (self.ranks[piece],) if piece in self.ranks else self._merge(piece) if len(piece) <= _LISTED else self._merge_long(piece)
         if len(piece) <= _CACHED_BYTES:
             if len(self) >= _CACHED_PIECES:
                 self.clear()
@@ -156,6 +160,20 @@ class MergedPieces(dict):
 
     def _merge(self, piece: bytes) -> tuple[int, ...]:
         """Join neighbouring parts, lowest rank first and leftmost among equals, until no pair has a rank."""
+        rank_of, none = self.ranks.get, len(self.ranks) + 1
+        cuts = [*range(len(piece) + 1)]
+        pairs = [rank_of(piece[i : i + 2], none) for i in range(len(piece) - 1)]
+        while pairs and (least := min(pairs)) < none:
+            i = pairs.index(least)
+            del pairs[i], cuts[i + 1]
+            if i:
+                pairs[i - 1] = rank_of(piece[cuts[i - 1] : cuts[i + 1]], none)
+            if i < len(pairs):
+                pairs[i] = rank_of(piece[cuts[i] : cuts[i + 2]], none)
+        return tuple(self.ranks[piece[a:b]] for a, b in zip(cuts, cuts[1:]))
+
+    def _merge_long(self, piece: bytes) -> tuple[int, ...]:
+        """The same with a heap, whose time hardly grows faster than the piece."""
         ranks, size = self.ranks, len(piece)
         after, before = [*range(1, size + 1), -1], [*range(-1, size)]
         pairs = [(ranks[piece[i : i + 2]], i, i + 2) for i in range(size - 1) if piece[i : i + 2] in ranks]
@@ -211,7 +229,7 @@ def encode_texts(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_
         for token, i in ranks.value.items():
             length[i] = len(token)
         for batch in batches:
-            for part in text_slices(batch):
+            for part in text_slices(batch, most=_SLICE):
                 ids, counts = encode_batch(part.column("text"), pieces)
                 cuts = np.concatenate([[0], np.cumsum(counts)])
                 tokens = [ids[a:b] for a, b in zip(cuts, cuts[1:])]
@@ -235,12 +253,13 @@ def decode_tokens(encoded: DataFrame, ranks_path: str) -> DataFrame:
             first[i], at = at, at + len(token)
         vocabulary = np.frombuffer(b"".join(ranks.value), np.uint8)
         for batch in batches:
-            texts = []
-            for tokens, ends in zip(batch.column("tokens"), batch.column("ends"), strict=True):
-                ids, end = (np.frombuffer(c.as_buffer(), "<u4").astype(np.int64) for c in (tokens, ends))
-                size = np.diff(end, prepend=0)
-                texts.append(vocabulary[np.arange(size.sum()) + np.repeat(first[ids] - end + size, size)].tobytes())
-            yield batch.append_column("decoded", pa.array(texts, pa.binary()))
+            for part in text_slices(batch, "tokens"):
+                texts = []
+                for tokens, ends in zip(part.column("tokens"), part.column("ends"), strict=True):
+                    ids, end = (np.frombuffer(c.as_buffer(), "<u4").astype(np.int64) for c in (tokens, ends))
+                    size = np.diff(end, prepend=0)
+                    texts.append(vocabulary[np.arange(size.sum()) + np.repeat(first[ids] - end + size, size)].tobytes())
+                yield part.append_column("decoded", pa.array(texts, pa.binary()))
 
     return encoded.select("id", "tokens", "ends").mapInArrow(decode, "id long, tokens binary, ends binary, decoded binary")
 
