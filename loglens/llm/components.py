@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import wraps
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.storage import new_output_dir
@@ -60,6 +60,27 @@ def keeps_only_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]
     return run
 
 
+def split_by_keys(rows: DataFrame, key: Column, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``rows`` whose ``key`` (long) may be among ``keys`` (one long column), and all others.
+
+    The keys are reduced to bits of at most 2**20 words, which are broadcast whatever the
+    number of keys. So only rows that may have a partner need to move for an exact join.
+    """
+
+    def word(value: Column) -> Column:
+        return F.pmod(value, F.lit(1 << 20))
+
+    def bit(value: Column) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.shiftright(value, 20), F.lit(64)).cast("int"))
+
+    value = keys[keys.columns[0]]
+    words = keys.select(word(value).alias("word"), bit(value).alias("bit")).groupBy("word").agg(F.bit_or("bit").alias("bits"))
+    packed = rows.select(F.struct(*(rows[c] for c in rows.columns)).alias("row"), F.coalesce(key, F.lit(0)).alias("key"))
+    marked = packed.join(F.broadcast(stored(words, "key-bits")), word(F.col("key")) == F.col("word"), "left")
+    found = F.coalesce(F.col("bits").bitwiseAND(bit(F.col("key"))) != 0, F.lit(False))
+    return marked.where(found).select("row.*"), marked.where(~found).select("row.*")
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Component of every node that has an edge.
 

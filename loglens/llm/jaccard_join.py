@@ -16,7 +16,7 @@ this leaves in different groups are compared with each other, behind a bound fro
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.llm.components import connected_components, keeps_only_result, stored
+from loglens.llm.components import connected_components, keeps_only_result, split_by_keys, stored
 from loglens.llm.count_sketch import maybe_repeated, repeated_hashes
 from loglens.llm.hashing import mix, multipliers, sequence_hashes, text_slices, word_hashes
 from loglens.sources.tables import read_table
@@ -34,6 +34,8 @@ _SET_SCHEMA = "id long, n long, key long, parity binary, shingles binary"
 _SMALL = 64
 #: Members of one signature that a task compares with each other at a time.
 _BLOCK = 2048
+#: Pairs of one leader beyond which they are shared out, and the number of shares.
+_BUSY, _SHARES = 500, 64
 
 
 def _pack(values: np.ndarray) -> bytes:
@@ -130,8 +132,21 @@ class Signatures:
         return np.unique(mix(sum(around[i : i + len(spread)] for i in range(length)) + np.uint64(length)))
 
 
+def _one_per_set(sets: DataFrame) -> DataFrame:
+    """``sets`` with one row of each distinct set; a few repeated ones may stay, which costs time only."""
+    row = F.xxhash64("key", F.coalesce("id", F.lit(0)))
+    first = stored(sets.groupBy("key").agg(F.min(F.coalesce("id", F.lit(0))).alias("id")).select(F.xxhash64("key", "id").alias("key")), "first-of-set")
+    chosen = _filter_of(first, first.count())
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(chosen(batch.column("row")))).drop_columns("row")
+
+    return sets.withColumn("row", row).mapInArrow(keep, _SET_SCHEMA)
+
+
 def _candidates(sets: DataFrame, percent: int) -> DataFrame:
-    """(sig, key) of every signature that at least two sets may share."""
+    """(sig, key, common) of every signature that at least two sets may share; ``common`` counts a set's such signatures."""
     signatures = Signatures(percent)
 
     def all_of(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
@@ -143,15 +158,16 @@ def _candidates(sets: DataFrame, percent: int) -> DataFrame:
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sigs, keys = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+            sigs, keys, common = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int32)]
             for key, data in zip(batch.column("key").to_pylist(), batch.column("shingles"), strict=True):
                 own = signatures.of(_unpack(data.as_py()))
                 own = own[maybe_repeated(own, table.value, bits)]
                 sigs.append(own)
                 keys.append(np.full(len(own), key or 0, np.int64))
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(sigs).view(np.int64)), pa.array(np.concatenate(keys))], ["sig", "key"])
+                common.append(np.full(len(own), len(own), np.int32))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(sigs).view(np.int64)), pa.array(np.concatenate(keys)), pa.array(np.concatenate(common))], ["sig", "key", "common"])
 
-    return sets.select("key", "shingles").mapInArrow(emit, "sig long, key long")
+    return sets.select("key", "shingles").mapInArrow(emit, "sig long, key long, common int")
 
 
 def _may_overlap(left: pa.RecordBatch, percent: int) -> np.ndarray:
@@ -161,6 +177,16 @@ def _may_overlap(left: pa.RecordBatch, percent: int) -> np.ndarray:
     return np.bitwise_count(maps[0] ^ maps[1]).sum(axis=1, dtype=np.int64) * (100 + percent) <= sizes * (100 - percent)
 
 
+def _filter_of(keys: DataFrame, expected: int) -> Callable[[pa.Array], np.ndarray]:
+    """A test for tasks: which keys are among the column ``key`` of ``keys``, with few false alarms."""
+
+    def all_of(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        yield mix(batch.column("key").to_numpy().view(np.uint64))
+
+    table, bits = repeated_hashes(keys, all_of, expected, least=1)
+    return lambda column: maybe_repeated(mix(column.to_numpy().view(np.uint64)), table.value, bits)
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) of set keys whose sets are similar enough.
 
@@ -171,10 +197,6 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         for batch in batches:
             yield batch.select(["a", "b"]).filter(pa.array(_may_overlap(batch, percent)))
 
-    def keys(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        for column in ("a", "b"):
-            yield mix(batch.column(column).to_numpy().view(np.uint64))
-
     def test(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
@@ -188,14 +210,25 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     sized = pairs.join(marks.toDF("b", "nb", "pb"), "b").join(marks.toDF("a", "na", "pa"), "a")
     fits = F.least("na", "nb") * 100 >= F.greatest("na", "nb") * percent
     pairs = stored(sized.where(fits).mapInArrow(bound, "a long, b long"), "likely-pairs")
-    table, bits = repeated_hashes(pairs, keys, 2 * pairs.count(), least=1)
+    wanted = _filter_of(pairs.select(F.explode(F.array("a", "b")).alias("key")), 2 * pairs.count())
+    busy = stored(pairs.groupBy("a").agg(F.count("*").alias("n")).where(F.col("n") > _BUSY).select(F.col("a").alias("key")), "busy-leaders")
+    crowded = _filter_of(busy, busy.count())
+
+    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A leader of many pairs is spread over several shares of them."""
+        for batch in batches:
+            shares = batch.column("b").to_numpy() % _SHARES * crowded(batch.column("a"))
+            yield batch.append_column("share", pa.array(shares, pa.int64()))
 
-    def wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array(maybe_repeated(mix(batch.column("key").to_numpy().view(np.uint64)), table.value, bits)))
+            batch = batch.filter(pa.array(wanted(batch.column("key"))))
+            yield batch.append_column("shares", pa.array(np.where(crowded(batch.column("key")), _SHARES, 1), pa.int64()))
 
-    whole = sets.select("key", "shingles").mapInArrow(wanted, "key long, shingles binary").groupBy("key").agg(F.first("shingles").alias("shingles"))
-    return pairs.join(whole.toDF("b", "right"), "b").join(whole.toDF("a", "left"), "a").mapInArrow(test, "a long, b long")
+    whole = sets.select("key", "shingles").mapInArrow(chosen, "key long, shingles binary, shares long").groupBy("key").agg(F.first("shingles").alias("shingles"), F.first("shares").alias("shares"))
+    left = whole.select(F.col("key").alias("a"), F.col("shingles").alias("left"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1)).alias("share"))
+    right = whole.select(F.col("key").alias("b"), F.col("shingles").alias("right"))
+    return pairs.mapInArrow(dealt, "a long, b long, share long").join(right, "b").join(left, ["a", "share"]).mapInArrow(test, "a long, b long")
 
 
 def _marks(sets: DataFrame) -> DataFrame:
@@ -246,9 +279,11 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     sets = stored(shingle_sets(docs, id_col, text_col, words), "shingle-sets")
     filled = sets.where("n > 0")
-    candidates = stored(_candidates(filled, percent), "signatures")
-    leaders = candidates.groupBy("sig").agg(F.min("key").alias("a"), F.max("key").alias("last")).where("a != last").drop("last")
-    shared = stored(candidates.join(leaders, "sig").where("key != a").distinct(), "shared-signatures")
+    candidates = stored(_candidates(_one_per_set(filled), percent), "signatures")
+    # The set with most signatures in common leads: a text leads its copies, which differ more from each other than from it.
+    leader = F.max(F.struct("common", "key")).getField("key").alias("a")
+    leaders = candidates.groupBy("sig").agg(leader, F.min("key").alias("first"), F.max("key").alias("last")).where("first != last").select("sig", "a")
+    shared = stored(candidates.join(leaders, "sig").where("key != a").select("sig", "key", "a").distinct(), "shared-signatures")
     links = stored(_verified(shared.select("a", F.col("key").alias("b")).distinct(), filled, percent), "links")
 
     groups = connected_components(links)
@@ -269,8 +304,9 @@ def keep_one_per_group(docs: DataFrame) -> DataFrame:
 
     Rows without an id are kept; rows that share an id stay or go together.
     """
-    others = near_duplicate_groups(docs).where("id != component").select(F.col("id").alias("doc_id")).distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    others = stored(near_duplicate_groups(docs).where("id != component").select(F.col("id").alias("doc_id")).distinct(), "repeated-documents")
+    touched, rest = split_by_keys(docs, F.col("doc_id"), others)
+    return rest.union(touched.join(others, "doc_id", "left_anti").select(docs.columns))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
