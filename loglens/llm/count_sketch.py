@@ -9,6 +9,7 @@ occurs once passes only if it shares a counter with others in both rows.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -51,7 +52,7 @@ def _gaps(slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return coded, ends
 
 
-def _slots_of(coded: bytes) -> np.ndarray:
+def _slots_of(coded: pa.Buffer) -> np.ndarray:
     values = np.frombuffer(coded, np.uint8)
     return np.cumsum(values, dtype=np.int64)[values != 255]
 
@@ -95,17 +96,17 @@ def repeated_hashes(df: DataFrame, hashes: Callable[[pa.RecordBatch], Iterator[n
             yield from _blocks(held, bits)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for block, once, twice in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                counts = seen.setdefault(block, np.zeros(_BLOCK, np.uint8))
-                at = _slots_of(once)
+        """Rows come sorted by block, so the counters of one block are held at a time."""
+        rows = (row for batch in batches for row in zip(*batch.columns, strict=True))
+        for block, same in groupby(rows, lambda row: row[0].as_py()):
+            counts = np.zeros(_BLOCK, np.uint8)
+            for _, once, twice in same:
+                at = _slots_of(once.as_buffer())
                 counts[at] = np.minimum(counts[at] + 1, 2)
-                counts[_slots_of(twice)] = 2
-        for block, counts in seen.items():
+                counts[_slots_of(twice.as_buffer())] = 2
             yield pa.RecordBatch.from_arrays([pa.array([block], pa.int64()), pa.array([np.packbits(counts >= least, bitorder="little").tobytes()], pa.binary())], ["block", "bits"])
 
-    merged = df.mapInArrow(build, "block long, once binary, twice binary").repartition("block").mapInArrow(merge, "block long, bits binary")
+    merged = df.mapInArrow(build, "block long, once binary, twice binary").repartition("block").sortWithinPartitions("block").mapInArrow(merge, "block long, bits binary")
     table = np.zeros((ROWS, max(1, (1 << bits) // _BLOCK), _BLOCK // 8), np.uint8)
     with shuffles_removed(df.sparkSession):
         blocks = merged.collect()

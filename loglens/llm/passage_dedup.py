@@ -12,14 +12,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.llm.components import stored
+from loglens.llm.components import split_by_keys, stored
 from loglens.llm.count_sketch import maybe_repeated, repeated_hashes
-from loglens.llm.hashing import mix, sequence_hashes, text_slices, word_hashes
+from loglens.llm.hashing import sequence_hashes, text_slices, word_hashes
 from loglens.sources.tables import read_table
 
 
@@ -69,16 +68,6 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     repeated = stored(repeated_windows(texts, words).groupBy("id").agg(F.collect_set("window").alias("windows")), "repeated-windows")
 
-    def ids(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        yield mix(batch.column("id").to_numpy().view(np.uint64))
-
-    table, bits = repeated_hashes(repeated.select("id"), ids, repeated.count(), least=1)
-
-    @F.pandas_udf("boolean")
-    def affected(batch: pd.Series) -> pd.Series:
-        """Whether a document may lose words; the texts of all others needn't be moved."""
-        return pd.Series(maybe_repeated(mix(batch.fillna(0).to_numpy(np.int64).view(np.uint64)), table.value, bits))
-
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch):
@@ -102,8 +91,9 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
                 )
 
     schema = "id long, n_words long, n_removed long, kept string"
-    moved = texts.where(affected("id")).join(repeated, "id", "left").select("id", "text", "windows")
-    still = texts.where(~affected("id")).select("id", "text", F.lit(None).cast("array<long>").alias("windows"))
+    touched, rest = split_by_keys(texts, F.col("id"), repeated.select("id"))  # texts that can't lose words needn't move
+    moved = touched.join(repeated, "id", "left").select("id", "text", "windows")
+    still = rest.select("id", "text", F.lit(None).cast("array<long>").alias("windows"))
     return moved.mapInArrow(strip, schema).union(still.mapInArrow(strip, schema))
 
 
