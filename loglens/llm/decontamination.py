@@ -17,6 +17,7 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loglens.llm.components import split_by_keys, stored
 from loglens.sources.tables import read_table
 
 #: Window positions that count; the others are ignored. Wherever two words of a stretch are replaced, one of these fits in between.
@@ -92,8 +93,12 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no passage of the benchmark, null texts included."""
-    found = benchmark_overlaps(docs, benchmark).select(F.col("doc_id").alias("i"), F.col("text_hash").alias("h")).distinct()
-    return docs.join(found, docs.doc_id.eqNullSafe(F.col("i")) & (F.xxhash64(docs.text) == F.col("h")), "left_anti")
+    found = benchmark_overlaps(docs, benchmark).select(F.struct("doc_id", "text_hash").alias("held"), F.xxhash64("doc_id", "text_hash").alias("key")).distinct()
+    found = stored(found, "contaminated")
+    held = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    touched, rest = split_by_keys(docs, F.xxhash64("doc_id", F.xxhash64("text")), found.select("key"))
+    whole = touched.select(F.struct(*touched.columns).alias("doc"), held.alias("held"))
+    return rest.union(whole.join(found.select("held"), whole.held.eqNullSafe(found.held), "left_anti").select("doc.*"))
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ largest cosine with theirs.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -141,14 +141,17 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 4 == 2, F.lit(False))
 
 
-def keep_identified(docs: DataFrame) -> DataFrame:
-    """The documents whose language can be told: those with a text that has letters.
+def keep_identified(docs: DataFrame, languages: Collection[str] | None = None) -> DataFrame:
+    """The documents whose text is in one of ``languages``, or in any known one if none are given.
 
-    The model learns from the labelled documents among ``docs`` themselves.
+    The model learns from the labelled documents among ``docs`` themselves, other
+    languages included. The prediction counts, not the label. Texts that are null or
+    have no letters go.
     """
     whole = docs.select(F.struct(*docs.columns).alias("doc"), "text")
     found = predict_language(whole, language_prototypes(docs))
-    return found.where(F.col("lang_pred") != UNDETERMINED).select("doc.*")
+    wanted = F.col("lang_pred") != UNDETERMINED if languages is None else F.col("lang_pred").isin(*languages)
+    return found.where(wanted).select("doc.*")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

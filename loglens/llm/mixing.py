@@ -149,9 +149,9 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: int
 
 def apply_mix(docs: DataFrame) -> DataFrame:
     """``docs`` with every document repeated as often as the mix takes it, columns unchanged."""
-    copies = mix_sources(docs).groupBy("row_hash").agg(F.max("copies").alias("copies")).withColumnRenamed("row_hash", "taken_hash")
-    joined = docs.join(copies, F.xxhash64(docs.doc_id, docs.text) == F.col("taken_hash"))
-    return joined.select(*(docs[c] for c in docs.columns), F.explode(F.array_repeat(F.lit(1), F.col("copies"))).alias("copy")).select(docs.columns)
+    copies = mix_sources(docs).groupBy("row_hash").agg(F.max("copies").alias("copies"))
+    whole = docs.select(F.struct(*docs.columns).alias("doc"), F.xxhash64("doc_id", "text").alias("row_hash"))
+    return whole.join(copies, "row_hash").select(F.explode(F.array_repeat("doc", F.col("copies"))).alias("doc")).select("doc.*")
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

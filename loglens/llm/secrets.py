@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from loglens.llm.components import stored
+from loglens.llm.components import split_by_keys, stored
 from loglens.sources.tables import read_table
 
 #: How many characters around a part its complements may stand.
@@ -32,6 +32,7 @@ ALWAYS = ("assign", "access", "hex")
 _IDENTIFIERS = ("access", "account")
 _SECRETS = ("assign", "hex", "opaque")
 MASK = "[secret]"
+_BLOCK = 1000
 
 
 def _parts_of_kind(text: Column, kind: str, pattern: str) -> Column:
@@ -60,9 +61,9 @@ def locate_secrets(parts: DataFrame) -> DataFrame:
     spans = spans.where((F.col("kind") != "assign") | (F.length(F.regexp_extract("part", ASSIGN, 1)) >= 12))
 
     always = F.col("kind").isin(*ALWAYS)
-    by_start = Window.partitionBy("row").orderBy("start")
-    earlier = F.max(F.when(always, F.col("end"))).over(by_start.rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    later = F.min(F.when(always, F.col("start"))).over(by_start.rangeBetween(Window.currentRow, Window.unboundedFollowing))
+    by_start = Window.partitionBy("row").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = F.max(F.when(always, F.col("end"))).over(by_start.orderBy("start"))
+    later = F.min(F.when(always, F.col("start"))).over(by_start.orderBy(F.desc("start")))
     clear = always | ((F.coalesce(earlier, F.lit(0)) <= F.col("start")) & (F.coalesce(later, F.col("end")) >= F.col("end")))
     spans = stored(spans.withColumn("clear", clear).where("clear").select("row", "kind", "start", "end", "part"), "secret-parts")
 
@@ -79,22 +80,45 @@ def locate_secrets(parts: DataFrame) -> DataFrame:
     return spans.where(F.col("kind").isin(*ALWAYS)).union(accounts).union(opaque).union(endpoints)
 
 
+def _without(text: Column, spans: Column) -> Column:
+    """``text`` with a mask in place of each of its spans, which are sorted and don't overlap.
+
+    The text is cut into blocks once, so that each piece between spans is read from
+    the blocks it lies in and not from the start of the text.
+    """
+
+    def piece(blocks: Column, start: Column, end: Column) -> Column:
+        first = F.floor(start / _BLOCK).cast("int")
+        near = F.array_join(F.slice(blocks, first + 1, F.floor(end / _BLOCK).cast("int") - first + 1), "")
+        return F.substring(near, start - first * _BLOCK + 1, end - start)
+
+    starts = F.concat(F.array(F.lit(0)), F.transform(spans, lambda s: s.end.cast("int")))
+    ends = F.concat(F.transform(spans, lambda s: s.start.cast("int")), F.array(F.length(text)))
+    gaps = F.arrays_zip(starts.alias("start"), ends.alias("end"))
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_BLOCK}}}"), F.lit(0))
+    kept = F.transform(F.array(blocks), lambda b: F.transform(gaps, lambda g: piece(b, g["start"], g["end"])))
+    return F.array_join(F.element_at(kept, 1), MASK)
+
+
 def redact_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` with every reported part of its texts replaced by a mask.
 
-    Columns and rows stay as they are; null and clean texts don't change. A part
-    is masked wherever its text repeats it.
+    Columns and rows stay as they are; null and clean texts don't change, and only
+    texts with secrets are moved. Parts that overlap share one mask.
     """
     text = F.col(text_col)
     scanned = docs.select(F.md5(text).alias("row"), secret_parts(text).alias("parts")).where(F.size("parts") > 0)
-    parts = stored(scanned.dropDuplicates(["row"]), "scanned")
-    longest_first = F.transform(F.sort_array(F.collect_set(F.struct(-F.length("part"), "part"))), lambda p: p.part)
-    pattern = F.concat(F.lit("\\Q"), F.array_join(longest_first, "\\E|\\Q"), F.lit("\\E"))
-    found = locate_secrets(parts).groupBy("row").agg(pattern.alias("pattern"))
-    texts = docs.select(F.struct(*docs.columns).alias("doc"), F.md5(text).alias("row")).join(found, "row", "left")
+    spans = locate_secrets(stored(scanned.dropDuplicates(["row"]), "scanned"))
+    by_start = Window.partitionBy("row").orderBy("start", "end")
+    before = F.max("end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    island = F.sum((F.col("start") >= F.coalesce("before", F.lit(0))).cast("int")).over(by_start.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    islands = spans.withColumn("before", before).withColumn("island", island).groupBy("row", "island").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    found = stored(islands.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")), "secret-spans")
+    touched, rest = split_by_keys(docs, F.xxhash64(F.md5(text)), found.select(F.xxhash64("row")))
+    texts = touched.select(F.struct(*touched.columns).alias("doc"), F.md5(text).alias("row")).join(found, "row", "left")
     whole = F.col("doc")[text_col]
-    clean = F.when(F.col("pattern").isNull(), whole).otherwise(F.regexp_replace(whole, F.col("pattern"), F.lit(MASK)))
-    return texts.select(*((clean if c == text_col else F.col("doc")[c]).alias(c) for c in docs.columns))
+    clean = F.when(F.col("spans").isNull(), whole).otherwise(_without(whole, F.col("spans")))
+    return rest.union(texts.select(*((clean if c == text_col else F.col("doc")[c]).alias(c) for c in docs.columns)))
 
 
 def _listed(spans: Column) -> Column:
