@@ -17,10 +17,13 @@ from loglens.llm.mixing import apply_mix
 from loglens.llm.secrets import redact_secrets
 from loglens.sources.tables import read_table
 
+#: Languages that the mix is made for; documents in any other go.
+LANGUAGES = ("de", "en", "es", "fr")
+
 
 def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without an identifiable language."""
-    return keep_identified(docs)
+    """Keep documents written in the languages of the mix."""
+    return keep_identified(docs, LANGUAGES)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
