@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loglens.functions.ip import addr_of_hex, family_of_hex, with_ip_fields, with_ip_hex
 from loglens.functions.time import minute_label, parse_log_time, utc_date
 
 DEFAULT_BOT_THRESHOLD = 10
@@ -239,3 +240,46 @@ def client_sessions(events: DataFrame, gap_seconds: int = 1800, ip_col: str = "i
         "requests",
         F.floor((F.col("e") - F.col("s")) / 1_000_000).cast("long").alias("duration_seconds"),
     )
+
+
+def address_peaks(log: DataFrame) -> DataFrame:
+    """(addr, peak): each valid address's most requests in one UTC clock minute, over all its spellings."""
+    minute = F.floor(F.unix_seconds(parse_log_time("timestamp")) / 60).alias("minute")
+    texts = log.select("ip", minute).where("ip is not null and minute is not null").groupBy("ip", "minute").agg(F.count("*").alias("n"))
+    minutes = with_ip_fields(texts).where("addr is not null").groupBy("addr", "minute").agg(F.sum("n").alias("n"))
+    return minutes.groupBy("addr").agg(F.max("n").alias("peak"))
+
+
+def threshold_report(peaks: DataFrame, reviews: DataFrame) -> DataFrame:
+    """What each bot threshold would flag, measured against reviews (review_id, ip, verdict, reviewed_at).
+
+    One row per threshold from 1 to the greatest peak. An address's latest decided
+    review counts. Peaks are first counted by height; all thresholds then come from one
+    running sum over these few rows.
+    """
+    decided = with_ip_fields(reviews.where("verdict is not null")).where("addr is not null")
+    labels = decided.groupBy("addr").agg(F.max_by("verdict", F.struct("reviewed_at", "review_id")).alias("verdict"))
+    heights = peaks.join(labels, "addr", "left").groupBy("peak").agg(
+        F.count("*").alias("flagged_ips"),
+        F.count_if(F.col("verdict") == "bot").alias("flagged_bots"),
+        F.count_if(F.col("verdict") == "human").alias("flagged_humans"),
+    )
+    higher = Window.orderBy(F.desc("peak")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    below = F.coalesce(F.lag("peak").over(Window.orderBy("peak")), F.lit(0))
+    sums = {c: F.sum(c).over(higher) for c in ("flagged_ips", "flagged_bots", "flagged_humans")}
+    summed = heights.withColumns({"below": below, **sums}).withColumn("threshold", F.explode(F.sequence(F.col("below") + 1, F.col("peak"))))
+    bots = labels.agg(F.count_if(F.col("verdict") == "bot").alias("bots"))
+    return summed.crossJoin(F.broadcast(bots)).select(
+        "threshold",
+        *sums,
+        F.try_divide("flagged_bots", F.col("flagged_bots") + F.col("flagged_humans")).alias("precision"),
+        F.try_divide("flagged_bots", "bots").alias("recall"),
+    )
+
+
+def anonymised(log: DataFrame) -> DataFrame:
+    """Requests without anything that names a client: networks (/24 or /48) for addresses, pages without queries."""
+    timed = with_ip_hex(log, "ip", "__h").withColumn("event_ts", parse_log_time("timestamp"))
+    h, four = F.col("__h"), family_of_hex(F.col("__h")) == 4
+    network = F.concat(addr_of_hex(F.when(four, F.concat(F.left(h, F.lit(30)), F.lit("00"))).otherwise(F.rpad(F.left(h, F.lit(12)), 32, "0"))), F.when(four, "/24").otherwise("/48"))
+    return timed.select("server", "event_ts", network.alias("client_network"), "method", F.substring_index("uri", "?", 1).alias("page"), "status", "bytes")

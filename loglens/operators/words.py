@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.functions.text import WORD_SEPARATOR, split_lines, word_total, words
+from loglens.operators.counting import top_k_per_group
 from loglens.sources.text import lines_of_files
 
 
@@ -73,6 +74,21 @@ def vocabulary_size(files: DataFrame, pattern: str = WORD_SEPARATOR) -> DataFram
     return n_files.crossJoin(totals).select("files", "total_words", "distinct_words")
 
 
+def keywords(files: DataFrame, k: int, pattern: str = WORD_SEPARATOR) -> DataFrame:
+    """The ``k`` words of each file that are frequent in it and rare in others.
+
+    Returns path, rank, word, occurrences, files (that have the word) and score:
+    occurrences * ln(all files / files), to 6 decimals; words found in every file score 0
+    and are left out. Occurrences are counted per file and word before anything is joined.
+    """
+    counts = word_count_per_file(files, pattern).withColumnRenamed("count", "occurrences")
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
+    total = files.agg(F.count(F.lit(1)).alias("all_files"))
+    rare = spread.crossJoin(F.broadcast(total)).where("files < all_files").withColumn("weight", F.ln(F.col("all_files") / F.col("files")))
+    scored = counts.join(rare, "word").withColumn("score", F.round(F.col("occurrences") * F.col("weight"), 6)).where("score > 0")
+    return top_k_per_group(scored, ["path"], "score", ["word"], k).select("path", "rank", "word", "occurrences", "files", "score")
+
+
 def report_lines(ranked: DataFrame, label: str, key_col: str, count_col: str = "count") -> DataFrame:
     """Rank-ordered ``label : KEY count : N`` text lines of a ranking that is
     already cut to its top rows; the numbering window sees only those rows."""

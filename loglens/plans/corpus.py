@@ -75,6 +75,11 @@ def top_words_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def file_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 words that best characterise each file."""
+    return words.keywords(_files(spark, data_dir), 10)
+
+
 def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact word total and estimated vocabulary size (standard error 0.4%, from 64 KB a task)."""
     toks = words.corpus_tokens(_files(spark, data_dir))

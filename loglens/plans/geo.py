@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from loglens.functions.ip import with_ip_fields
 from loglens.functions.time import parse_log_time, utc_hour
-from loglens.operators import geo, logs, sketches
+from loglens.operators import geo, geo_changes, logs, sketches
 from loglens.operators.counting import count_by, top_k_per_group
 from loglens.sources.json import json_array_records
 from loglens.sources.tables import read_table
@@ -73,6 +73,16 @@ def coalesce_ip_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return geo.coalesce_ranges(lookup(spark, data_dir).ranges)
 
 
+def geo_database_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Address ranges whose country changes from ``geo_blocks`` to ``geo_ranges``, with their requests."""
+    old = geo_changes.network_bounds(read_table(spark, data_dir, "geo_blocks"))
+    new = geo_changes.range_bounds(read_table(spark, data_dir, "geo_ranges"))
+    counts = with_ip_fields(count_by(_log(spark, data_dir).select("ip"), ["ip"], "n"), addr=False)
+    runs = geo_changes.with_requests(geo_changes.country_changes(old, new), counts)
+    bounds = [F.unhex("first").alias("range_start"), F.unhex("last").alias("range_end")]
+    return runs.select(F.col("family").cast("int").alias("family"), *bounds, "old_geo_id", "new_geo_id", "requests")
+
+
 # ------------------------------------------------------------- per request
 
 def enrich_country(spark: SparkSession, data_dir: str) -> DataFrame:

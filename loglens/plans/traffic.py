@@ -170,6 +170,11 @@ def approx_heavy_hitter_ips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------------- bots
 
+def bot_threshold_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each requests-per-minute threshold would flag, against the analysts' verdicts."""
+    return logs.threshold_report(logs.address_peaks(_log(spark, data_dir)), read_table(spark, data_dir, "ip_reviews"))
+
+
 def client_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions of each client address text: requests with no silence over 30 minutes."""
     events = _log(spark, data_dir).select("ip", parse_time("timestamp").alias("event_ts"))
