@@ -67,6 +67,8 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     masks += [(tuple(range(length)), ~whole & (F.size("words") * STRETCH + F.col("at")).isin(places)) for length, places in places_of.items()]
     parts = -(-sum(sizes.values()) // MAX_SEEDS) or 1
     texts = docs.where(F.col(text_col).isNotNull()).select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_hash"), _words(F.col(text_col)).alias("words"))
+    starts = STRETCH - min(mask[-1] for mask in MASKS)
+    same = [F.shiftleft(F.coalesce((F.get("words", F.col("begin") + k) == F.get("around", F.lit(k))).cast("int"), F.lit(0)), k) for k in range(STRETCH + starts - 1)]
     found = []
     for (mask, used), part in product(masks, range(parts)):
         seeds = _seeded(items.where(F.pmod(F.xxhash64("item_id"), F.lit(parts)) == part), mask).where(used)
@@ -74,13 +76,12 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
         first = F.greatest(F.col("at") + (mask[-1] + 1 - STRETCH), F.lit(0))
         around = F.slice("words", first + 1, F.least(F.col("at") + STRETCH, F.size("words")) - first)
         needed = F.least(F.lit(STRETCH), F.size("words")) * AGREE
-        index = seeds.select("item_id", "seed", (first - F.col("at")).alias("shift"), needed.alias("needed"), around.alias("around"))
-        found.append(_seeded(texts, mask).join(F.broadcast(index), "seed"))
-    hits = reduce(DataFrame.unionAll, found).withColumn("begin", F.col("at") + F.col("shift"))
-    starts = STRETCH - min(mask[-1] for mask in MASKS)
-    same = [F.shiftleft(F.coalesce((F.get("words", F.col("begin") + k) == F.get("around", F.lit(k))).cast("int"), F.lit(0)), k) for k in range(STRETCH + starts - 1)]
-    # One bit per agreeing word. Exploding keeps the optimizer from repeating the comparison for every stretch.
-    compared = hits.select("doc_id", "text_hash", "item_id", "begin", "needed", F.explode(F.array(reduce(Column.bitwiseOR, same))).alias("same"))
+        index = seeds.select("item_id", "seed", (first - F.col("at")).alias("shift"), needed.alias("needed"), around.alias("around")).distinct()  # a repeated word counts once
+        hits = _seeded(texts, mask).join(F.broadcast(index), "seed").withColumn("begin", F.col("at") + F.col("shift"))
+        # One bit per agreeing word. Exploding keeps the optimizer from repeating the comparison for every stretch.
+        # Compared before the union, where rows are copied: these hold no words any more.
+        found.append(hits.select("doc_id", "text_hash", "item_id", "begin", "needed", F.explode(F.array(reduce(Column.bitwiseOR, same))).alias("same")))
+    compared = reduce(DataFrame.unionAll, found)
     agreeing = [F.bit_count(F.shiftright("same", k).bitwiseAND(2**STRETCH - 1)) for k in range(starts)]
     at = F.coalesce(*(F.when((n >= F.col("needed")) & (F.getbit("same", F.lit(k)) == 1), F.col("begin") + k) for k, n in enumerate(agreeing)))
     return (

@@ -21,12 +21,14 @@ from pyspark.sql import functions as F
 from loglens.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
+#: Time grows in proportion to a text's length: numbers are tried from their first digit only, and never given back.
 _PATTERNS = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
+    "ip": re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"),
     "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
+_MAILBOX = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
+_DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 _PIECES = re.compile(r"[0-9]+|[A-Za-z]+|[^0-9A-Za-z]")
 _TRIGGER = re.compile(r"[0-9@]")
 _SPACE = re.compile(r"[\x20\x09-\x0D]")
@@ -50,18 +52,31 @@ def _octets(text: str) -> bool:
 
 def _valid(kind: str, text: str) -> bool:
     digits = "".join(c for c in text if "0" <= c <= "9") if kind in ("card", "phone") else ""
-    return {"email": True, "ip": kind == "ip" and _octets(text), "card": 14 <= len(digits) <= 19 and luhn(digits), "phone": 10 <= len(digits) <= 15}[kind]
+    return {"ip": kind == "ip" and _octets(text), "card": 14 <= len(digits) <= 19 and luhn(digits), "phone": 10 <= len(digits) <= 15}[kind]
+
+
+def _addresses(text: str) -> Iterator[tuple[int, int]]:
+    """E-mail addresses, leftmost first: from each "@" back over mailbox characters, at most to the last match."""
+    free, at = 0, text.find("@")
+    while at >= 0:
+        start = free + len(text[free:at].rstrip(_MAILBOX))
+        domain = _DOMAIN.match(text, at)
+        if start < at and domain:
+            yield start, domain.end()
+            free = domain.end()
+        else:
+            free = at + 1
+        at = text.find("@", free)
 
 
 def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     """(start, kind number, end) of every well-formed entity; matches of one kind never overlap."""
     if not _TRIGGER.search(text):
         return []
-    found = []
-    for number, kind in enumerate(KINDS):
-        if (kind == "email" and "@" not in text) or (kind == "phone" and "+" not in text):
-            continue
-        found += [(m.start(), number, m.end()) for m in _PATTERNS[kind].finditer(text) if _valid(kind, m[0])]
+    found = [(start, 0, end) for start, end in _addresses(text)]
+    for number, kind in enumerate(KINDS[1:], 1):
+        if kind != "phone" or "+" in text:
+            found += [(m.start(), number, m.end()) for m in _PATTERNS[kind].finditer(text) if _valid(kind, m[0])]
     return sorted(found)
 
 
@@ -230,8 +245,10 @@ def train_entity_field(docs: DataFrame, text_col: str = "text", sample: int = SA
         for batch in batches:
             yield pd.DataFrame({"part": [text[a:b] for text in batch["text"] for a, b in stretches(text) if b - a < 200]}, dtype=object)
 
-    text = F.col(text_col).cast("string").alias("text")
-    chosen = docs.select(text).where(F.regexp_like("text", F.lit("[0-9]{4}|@|[0-9][.][0-9]"))).orderBy(F.xxhash64("text")).limit(sample)
+    texts = docs.select(F.col(text_col).cast("string").alias("text")).withColumn("hash", F.xxhash64("text"))
+    # Only hashes are put in order; then the chosen texts are cut where they lie.
+    hashes = texts.where(F.regexp_like("text", F.lit("[0-9]{4}|@|[0-9][.][0-9]"))).select("hash").orderBy("hash").limit(sample).collect()
+    chosen = texts.where(F.col("hash").isin([r.hash for r in hashes])).select("text")
     rows = chosen.mapInPandas(cut, "part string").distinct().orderBy(F.xxhash64("part")).limit(2 * sample).collect()
     examples = []
     for row in rows:

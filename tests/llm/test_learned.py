@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import random
+import re
+import time
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from loglens.llm.language_id import document_languages, keep_identified, language_prototypes, predict_language
@@ -81,3 +84,34 @@ def test_personal_data(spark, sf_medium):
     assert pattern_spans(texts[4]) == []  # the pattern takes both numbers as one, which is too long
     assert named[texts[4]] == [("card", "4111111111111111", False)] * 2
     assert found[None] == found[""] == found["plain words"] == []
+
+
+PLAIN = {
+    "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
+    "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+    "card": r"[0-9]([\x20-]?[0-9])+",
+    "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
+}
+
+
+def plainly_valid(kind: str, text: str) -> bool:
+    digits = re.sub("[^0-9]", "", text)
+    if kind == "ip":
+        return all(int(p) <= 255 for p in text.split("."))
+    return kind == "email" or (14 <= len(digits) <= 19 and luhn(digits) if kind == "card" else 10 <= len(digits) <= 15)
+
+
+def test_pattern_spans_match_plain_patterns():
+    rng = random.Random(6)
+    parts = ["a", "b.c", "@", "@x.yz", ".", "1", "25", "256.1", ".0", " ", "-", "+", "+1 (555) ", "4111111111111111", "é", "_", "1.2.3.4", "000", "\n"]
+    for _ in range(20_000):
+        text = "".join(rng.choice(parts) for _ in range(rng.randint(1, 14)))
+        expected = sorted((m.start(), k, m.end()) for k, kind in enumerate(KINDS) for m in re.finditer(PLAIN[kind], text) if plainly_valid(kind, m[0]))
+        assert pattern_spans(text) == expected, text
+
+
+@pytest.mark.parametrize("text", ["7" * 1_000_000, "a" * 1_000_000 + "@", "x@" * 500_000, "1." * 500_000, "+1" + " " * 1_000_000])
+def test_very_long_texts_take_seconds(text):
+    start = time.perf_counter()
+    pattern_spans(text)
+    assert time.perf_counter() - start < 10

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from itertools import combinations
 
 import numpy as np
@@ -56,6 +57,17 @@ def test_benchmark_overlaps(spark, docs, no_docs, rows):
     assert drop_contaminated(docs, benchmark.limit(0)).count() == len(rows)
 
 
+def test_repeated_words_and_many_secrets_take_seconds(spark):
+    # A text and an item of one repeated word, and a text full of made-up keys.
+    keys = " ".join(f"{k:040x}" for k in range(20_000))
+    docs = spark.createDataFrame([(1, "word " * 20_000), (2, keys)], "doc_id long, text string")
+    start = time.perf_counter()
+    found = benchmark_overlaps(docs, spark.createDataFrame([(1, "word " * 2000)], "item_id long, text string")).collect()
+    assert [(r.doc_id, r.at, r.agreeing) for r in found] == [(1, 0, 13)]
+    assert {r.text for r in redact_secrets(docs).where("doc_id = 2").collect()} == {" ".join(["[secret]"] * 20_000)}
+    assert time.perf_counter() - start < 120
+
+
 def test_stretches_with_two_replaced_words_are_found(spark):
     words = [f"w{k}" for k in range(40)]
     benchmark = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
