@@ -8,12 +8,13 @@ task rather than every occurrence.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.functions.text import WORD_SEPARATOR, split_lines, word_total, words
-from loglens.operators.counting import top_k_per_group
+from loglens.operators.counting import top_k, top_k_per_group
 from loglens.sources.text import lines_of_files
+from loglens.storage import materialize
 
 
 def tokens(lines: DataFrame, value_col: str = "value", keep: tuple[str, ...] = ("path",), pattern: str = WORD_SEPARATOR) -> DataFrame:
@@ -89,6 +90,31 @@ def keywords(files: DataFrame, k: int, pattern: str = WORD_SEPARATOR) -> DataFra
     return top_k_per_group(scored, ["path"], "score", ["word"], k).select("path", "rank", "word", "occurrences", "files", "score")
 
 
+def collocations(files: DataFrame, k: int, pattern: str = WORD_SEPARATOR) -> DataFrame:
+    """The ``k`` word pairs that stand side by side far more often than chance explains.
+
+    Returns first_word, second_word, occurrences and score: the log-likelihood ratio of the
+    pair's 2x2 table, to 3 decimals. Pairs run on across line ends, not across files. How
+    often a word comes first or second is summed from the pair counts, so the text is read once.
+    """
+    ordered = files.select(words("body", pattern).alias("w"))
+    pairs = F.zip_with(F.slice("w", F.lit(1), F.greatest(F.size("w") - 1, F.lit(0))), F.slice("w", F.lit(2), F.size("w")), lambda a, b: F.struct(a.alias("first_word"), b.alias("second_word")))
+    counts = materialize(ordered.select(F.inline(pairs)).groupBy("first_word", "second_word").agg(F.count("*").alias("occurrences")))
+    n = F.col("occurrences")
+    firsts = counts.groupBy("first_word").agg(F.sum(n).cast("double").alias("a"))
+    seconds = counts.groupBy("second_word").agg(F.sum(n).cast("double").alias("b"))
+    total = counts.agg(F.sum(n).cast("double").alias("total"))  # one row
+    table = counts.join(firsts, "first_word").join(seconds, "second_word").crossJoin(F.broadcast(total))
+    a, b, total = F.col("a"), F.col("b"), F.col("total")
+
+    def cell(observed: Column, row: Column, column: Column) -> Column:
+        return F.when(observed > 0, observed * F.ln(observed / (row * column / total))).otherwise(0.0)
+
+    score = 2 * (cell(n, a, b) + cell(a - n, a, total - b) + cell(b - n, total - a, b) + cell(total - a - b + n, total - a, total - b))
+    likely = table.where(n * total > a * b).select("first_word", "second_word", "occurrences", F.round(score, 3).alias("score"))
+    return top_k(likely, "score", ["first_word", "second_word"], k)
+
+
 def report_lines(ranked: DataFrame, label: str, key_col: str, count_col: str = "count") -> DataFrame:
     """Rank-ordered ``label : KEY count : N`` text lines of a ranking that is
     already cut to its top rows; the numbering window sees only those rows."""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from loglens.operators import sketches, words
 from loglens.operators.counting import count_by, top_k, top_k_per_group
+from loglens.operators.word_index import build_index
 from loglens.sources.tables import read_table
 from loglens.sources.text import lines_of_files
 from loglens.storage import new_output_dir
@@ -80,6 +81,16 @@ def file_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     return words.keywords(_files(spark, data_dir), 10)
 
 
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 word pairs that stand side by side far more often than chance explains."""
+    return words.collocations(_files(spark, data_dir), 50)
+
+
+def word_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store a positional index of the corpus; ``find_phrase`` looks words and phrases up in it."""
+    return build_index(_files(spark, data_dir), out_dir or new_output_dir(spark, "word_index"))
+
+
 def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact word total and estimated vocabulary size (standard error 0.4%, from 64 KB a task)."""
     toks = words.corpus_tokens(_files(spark, data_dir))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from loglens.functions.ip import with_ip_fields
 from loglens.functions.time import minute_label, utc_date
 from loglens.functions.time import parse_log_time as parse_time
-from loglens.operators import anomaly, classifier, logs, sketches
+from loglens.operators import anomaly, blocklist, classifier, logs, sketches
 from loglens.operators.counting import count_by, top_k, top_k_per_group
 from loglens.operators.words import report_lines
 from loglens.sources.tables import read_table
@@ -209,6 +209,11 @@ def bot_ip_summary(spark: SparkSession, data_dir: str, threshold: int = logs.DEF
     )
 
 
+def bot_blocklist(spark: SparkSession, data_dir: str, threshold: int = logs.DEFAULT_BOT_THRESHOLD) -> DataFrame:
+    """The shortest firewall blocklist that covers all bots and no other client."""
+    return blocklist.bot_blocklist(read_table(spark, data_dir, "access_log"), threshold)
+
+
 def address_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Behaviour features of every valid canonical address of the access log."""
     log = _log(spark, data_dir).select("ip", "timestamp", "status", "uri", "userAgent", "referrer", "method")
