@@ -21,7 +21,6 @@ DEFAULT_BOT_THRESHOLD = 10
 COMBINED_LOG_RE = (
     r'^([^ ]+) - - \[([^\]]+)\] "([^ ]+) ([^ ]+) ([^ ]+)" ([0-9]{3}) ([0-9]+|-) "([^"]*)" "([^"]*)"\z'
 )
-COMBINED_LOG_FIELDS = ("ip", "timestamp", "method", "uri", "protocol", "status", "bytes", "referrer", "user_agent")
 
 
 def with_event_time(log: DataFrame, ts_col: str = "timestamp", out: str = "event_ts") -> DataFrame:
@@ -131,32 +130,44 @@ def text_line_time(value_col: str = "value"):
     return F.regexp_extract(F.col(value_col), r"^[^\[]*\[([^\]]*)\]", 1)
 
 
-def parse_log_lines(lines: DataFrame, value_col: str = "value", id_col: str = "line_id") -> tuple[DataFrame, DataFrame]:
-    """Split raw lines into (parsed requests, quarantined lines).
+def sorted_log_lines(lines: DataFrame, value_col: str = "value", id_col: str = "line_id") -> DataFrame:
+    """Every raw line with its ``table``: ``requests``, or ``quarantine`` if it doesn't fit.
 
     A line is well-formed only if it is exactly the combined log format with
-    single spaces; fields are copied verbatim. Parsed rows carry line_id, the
-    nine fields (bytes null for ``-``) and event_ts; quarantined rows carry
-    line_id and value.
+    single spaces; fields are copied verbatim. Requests carry line_id, the nine
+    fields (bytes null for ``-``) and event_ts; quarantined lines line_id and value.
+    A line is matched once and then cut at the spaces and quotes that the format fixes.
     """
     v = F.col(value_col)
-    matched = lines.withColumn("__ok", v.rlike(COMBINED_LOG_RE))
-    fields = {name: F.regexp_extract(v, COMBINED_LOG_RE, i + 1) for i, name in enumerate(COMBINED_LOG_FIELDS)}
-    parsed = matched.filter("__ok").select(
-        F.col(id_col).alias("line_id"),
-        fields["ip"].alias("ip"),
-        fields["timestamp"].alias("timestamp"),
-        fields["method"].alias("method"),
-        fields["uri"].alias("uri"),
-        fields["protocol"].alias("protocol"),
-        fields["status"].cast("long").alias("status"),
-        F.when(fields["bytes"] != "-", fields["bytes"].try_cast("long")).alias("bytes"),
-        fields["referrer"].alias("referrer"),
-        fields["user_agent"].alias("user_agent"),
+    ip = F.substring_index(v, " ", 1)
+    fits = F.coalesce(v.rlike(COMBINED_LOG_RE), F.lit(False))
+    after_ip = F.substring(v, F.length(ip) + len(" - - [") + 1, F.length(v))
+    cut = lines.select(F.col(id_col).alias("line_id"), F.when(~fits, v).alias("value"), fits.alias("fits"), F.when(fits, ip).alias("ip"), F.when(fits, after_ip).alias("rest"))
+    cut = cut.withColumn("timestamp", F.substring_index("rest", "]", 1))
+    request = F.substring(F.col("rest"), F.length("timestamp") + len('] "') + 1, F.length("rest"))
+    cut = cut.withColumn("parts", F.split(request, " ", 6)).withColumn("quoted", F.split(F.get("parts", F.lit(5)), '"'))
+    method, uri, protocol, status, size = (F.get("parts", F.lit(n)) for n in range(5))
+    return cut.select(
+        F.when(F.col("fits"), "requests").otherwise("quarantine").alias("table"),
+        "line_id",
+        "ip",
+        "timestamp",
+        method.alias("method"),
+        uri.alias("uri"),
+        F.substring(protocol, F.lit(1), F.length(protocol) - 1).alias("protocol"),
+        status.cast("long").alias("status"),
+        F.when(size != "-", size.try_cast("long")).alias("bytes"),
+        F.get("quoted", F.lit(1)).alias("referrer"),
+        F.get("quoted", F.lit(3)).alias("user_agent"),
+        parse_log_time("timestamp").alias("event_ts"),
+        "value",
     )
-    parsed = parsed.withColumn("event_ts", parse_log_time("timestamp"))
-    quarantine = matched.filter(~F.col("__ok")).select(F.col(id_col).alias("line_id"), v.alias("value"))
-    return parsed, quarantine
+
+
+def parse_log_lines(lines: DataFrame, value_col: str = "value", id_col: str = "line_id") -> tuple[DataFrame, DataFrame]:
+    """(parsed requests, quarantined lines) of raw lines, see ``sorted_log_lines``."""
+    found = sorted_log_lines(lines, value_col, id_col)
+    return found.where("table = 'requests'").drop("table", "value"), found.where("table = 'quarantine'").select("line_id", "value")
 
 
 # ------------------------------------------------------------ record hygiene

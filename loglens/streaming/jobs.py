@@ -179,9 +179,9 @@ def dedupe_stream(log: DataFrame, id_col: str = "record_id", arrival_col: str =
     return log.withWatermark(arrival_col, horizon).dropDuplicates([id_col, arrival_col])
 
 
-def parsed_lines_stream(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(parsed requests, quarantined lines) of a stream of raw log lines."""
-    return logs.parse_log_lines(lines.select("line_id", "value"))
+def sorted_lines_stream(lines: DataFrame) -> DataFrame:
+    """Raw log lines as requests or quarantined lines, told apart by ``table``; partition the sink by it."""
+    return logs.sorted_log_lines(lines)
 
 
 def minute_count_stream(log: DataFrame, lateness: str = "10 minutes") -> DataFrame:

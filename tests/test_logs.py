@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import datetime as dt
 
 from pyspark.sql import functions as F
@@ -74,6 +75,23 @@ def test_parse_log_lines(spark):
     assert {r.line_id for r in quarantine.collect()} == {3, 4, 5, 6}
 
 
+def test_parsed_fields_of_odd_lines(spark):
+    # Made-up raw lines with quotes, brackets and line ends where the format allows them.
+    lines = [
+        '[a"] - - [24 Apr [x] "G"T /"a"]?q=[1] H"" 200 99999999999999999999 "" " - - [] "',
+        'é - - [ ] "GET /é\n HTTP/1.1" 404 - "a b c" "x\ny"',
+        'a - - [t] "GET / b HTTP/1.1" 200 1 "-" "-"',
+        'a - - [t] "GET / HTTP/1.1" 200 1 "-" "-"\n',
+        None,
+    ]
+    parsed, quarantine = logs.parse_log_lines(spark.createDataFrame(list(enumerate(lines)), "line_id int, value string"))
+    pattern = re.compile(r'([^ ]+) - - \[([^\]]+)\] "([^ ]+) ([^ ]+) ([^ ]+)" ([0-9]{3}) ([0-9]+|-) "([^"]*)" "([^"]*)"')
+    expected = {n: m.groups() for n, line in enumerate(lines) if line is not None and (m := pattern.fullmatch(line))}
+    assert set(expected) == {0, 1}
+    assert {r.line_id: (*r[1:6], str(r.status), *r[8:10]) for r in parsed.collect()} == {n: (*g[:6], *g[7:]) for n, g in expected.items()}
+    assert {tuple(r) for r in quarantine.collect()} == {(n, line) for n, line in enumerate(lines) if n not in expected}
+
+
 def test_dedupe_and_duplicates(spark):
     rows = [(1, "a"), (1, "a"), (2, "b"), (3, "c"), (3, "c"), (3, "c")]
     df = spark.createDataFrame(rows, "record_id long, ip string")
