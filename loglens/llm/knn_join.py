@@ -4,8 +4,10 @@ A bounded sample of the vectors serves as pivots. Every vector belongs to the
 cell of its nearest pivot, and a query q can score at most q.p + |q| * d with a
 vector at distance d from pivot p. The k-th best score among the pivots
 themselves is a floor for each query, so a group of queries needs from a cell
-only vectors beyond some distance. Those are sent to the group in blocks, each
-block pair is solved locally and the best k of all blocks remain.
+only vectors beyond some distance. Queries of neighbouring cells share a group,
+so a vector is sent once for about a thousand queries, however many cells they
+lie in. Vectors travel in blocks, each block is solved locally for its group and
+the best k of all blocks remain.
 """
 
 from __future__ import annotations
@@ -59,8 +61,22 @@ def _cells(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
     return vectors.mapInArrow(assign, "id long, v array<double>, is_query boolean, cell int, apart double")
 
 
+def _groups(centres: np.ndarray, queries: dict[int, int]) -> list[int]:
+    """A group for each cell: neighbouring cells share one until it has ``_QUERIES`` queries."""
+    groups, group, held = [0] * len(centres), 0, 0
+    left, cell = set(range(len(centres))), 0
+    while left:
+        cell = min(left, key=lambda c: ((centres[c] - centres[cell]) ** 2).sum())
+        left.remove(cell)
+        if held and held + queries.get(cell, 0) > _QUERIES:
+            group, held = group + 1, 0
+        groups[cell] = group
+        held += queries.get(cell, 0)
+    return groups
+
+
 def _needs(queries: DataFrame, ids: np.ndarray, pivots: np.ndarray, k: int) -> DataFrame:
-    """(from_cell, cell, beyond): queries of from_cell need the vectors of cell that lie at least so far out."""
+    """(from_group, cell, beyond): queries of from_group need the vectors of cell that lie at least so far out."""
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         least: dict[int, np.ndarray] = {}
@@ -72,13 +88,13 @@ def _needs(queries: DataFrame, ids: np.ndarray, pivots: np.ndarray, k: int) -> D
             length = np.maximum(np.sqrt((rows**2).sum(axis=1)), 1e-9)
             beyond = (floor[:, None] - scores) / length[:, None]
             beyond -= 1e-6 * (1 + np.abs(beyond))  # rounding must not cost a vector on the edge
-            for cell, need in zip(batch.column("cell").to_pylist(), beyond, strict=True):
-                least[cell] = np.fmin(least.get(cell, np.inf), need)
-        for cell, need in least.items():
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(need), cell, np.int32)), pa.array(np.arange(len(need), dtype=np.int32)), pa.array(need)], ["from_cell", "cell", "beyond"])
+            for group, need in zip(batch.column("from_group").to_pylist(), beyond, strict=True):
+                least[group] = np.fmin(least.get(group, np.inf), need)
+        for group, need in least.items():
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(need), group, np.int32)), pa.array(np.arange(len(need), dtype=np.int32)), pa.array(need)], ["from_group", "cell", "beyond"])
 
-    found = queries.select("id", "v", "cell").mapInArrow(summarise, "from_cell int, cell int, beyond double")
-    return found.groupBy("from_cell", "cell").agg(F.min("beyond").alias("beyond"))
+    found = queries.select("id", "v", "from_group").mapInArrow(summarise, "from_group int, cell int, beyond double")
+    return found.groupBy("from_group", "cell").agg(F.min("beyond").alias("beyond"))
 
 
 def top_k_inner_product(vectors: DataFrame, is_query: Column, id_col: str = "vec_id", vector_col: str = "embedding", k: int = 10, scale: int = 1024) -> DataFrame:
@@ -96,15 +112,18 @@ def top_k_inner_product(vectors: DataFrame, is_query: Column, id_col: str = "vec
     usable = vectors.where(F.col(vector_col).isNotNull() & finite & F.col(id_col).isNotNull())
     usable = stored(usable.select(F.col(id_col).cast("long").alias("id"), whole.alias("v"), is_query.alias("is_query")), "vectors")
     count, width = usable.agg(F.count("*"), F.max(F.size("v"))).first()
-    pivots = usable.orderBy(F.xxhash64("id"), "id").limit(min(MAX_PIVOTS, max(1, count // _BLOCK))).select("id", "v").collect()
+    drawn = usable.select("id").orderBy(F.xxhash64("id"), "id").limit(min(MAX_PIVOTS, max(1, count // _BLOCK))).collect()
+    pivots = usable.where(F.col("id").isin([p.id for p in drawn])).dropDuplicates(["id"]).select("id", "v").collect()
     centres = _matrix([p.v for p in pivots], width or 0)
     placed = stored(_cells(usable, centres), "cells")
 
     queries = placed.where("is_query").dropDuplicates(["id"])
+    groups = _groups(centres, {r.cell: r["count"] for r in queries.groupBy("cell").count().collect()}) or [0]  # a row per pivot at most
+    queries = queries.withColumn("from_group", F.get(F.array(*map(F.lit, groups)), F.col("cell"))).drop("cell")
     needs = _needs(queries, np.array([p.id for p in pivots]), centres, k)
     sizes = placed.groupBy("cell").agg(F.ceil(F.count("*") / _BLOCK).cast("int").alias("blocks"))
-    crowds = queries.groupBy(F.col("cell").alias("from_cell")).agg(F.ceil(F.count("*") / _QUERIES).cast("int").alias("crowds"))
-    routes = stored(needs.join(sizes, "cell").join(crowds, "from_cell"), "routes")
+    crowds = queries.groupBy("from_group").agg(F.ceil(F.count("*") / _QUERIES).cast("int").alias("crowds"))
+    routes = stored(needs.join(sizes, "cell").join(crowds, "from_group"), "routes")
 
     def every(n: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.col(n) - 1))
@@ -112,9 +131,9 @@ def top_k_inner_product(vectors: DataFrame, is_query: Column, id_col: str = "vec
     def dealt(n: str) -> Column:
         return F.pmod(F.xxhash64("id"), n).cast("int")
 
-    keys = ["from_cell", "crowd", "cell", "block"]
+    keys = ["from_group", "crowd", "cell", "block"]
     data = placed.join(F.broadcast(routes), "cell").where("apart >= beyond").withColumn("block", dealt("blocks")).select("*", every("crowds").alias("crowd"))
-    asked = queries.withColumnRenamed("cell", "from_cell").join(F.broadcast(routes), "from_cell").withColumn("crowd", dealt("crowds")).select("*", every("blocks").alias("block"))
+    asked = queries.join(F.broadcast(routes), "from_group").withColumn("crowd", dealt("crowds")).select("*", every("blocks").alias("block"))
 
     def solve(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         right = right.sort_values("id", kind="stable")
