@@ -8,6 +8,7 @@ from itertools import combinations
 import numpy as np
 from pyspark.sql import functions as F
 
+from loglens.llm import knn_join
 from loglens.llm.archive_fixity import damaged_records
 from loglens.llm.decontamination import benchmark_overlaps, drop_contaminated
 from loglens.llm.knn_join import top_k_inner_product
@@ -108,6 +109,22 @@ def test_top_k_against_all_scores(spark):
     assert {tuple(r) for r in found.collect()} == expected
 
 
+def test_top_k_over_many_cells_and_groups(spark, monkeypatch):
+    monkeypatch.setattr(knn_join, "_BLOCK", 25)
+    monkeypatch.setattr(knn_join, "_QUERIES", 7)
+    rng = np.random.default_rng(2)
+    places = rng.normal(size=(6, 5)) * 4
+    vectors = np.round(places[rng.integers(6, size=500)] + rng.normal(size=(500, 5)) / 4, 2)
+    found = top_k_inner_product(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>"), F.col("vec_id") % 10 == 0, k=5)
+    whole = np.floor(1024 * vectors).astype(int)
+    expected = set()
+    for q in range(0, 500, 10):
+        scores = whole @ whole[q]
+        best = sorted((-int(s), i) for i, s in enumerate(scores) if i != q)[:5]
+        expected |= {(q, rank, i, -score) for rank, (score, i) in enumerate(best, 1)}
+    assert {tuple(r) for r in found.collect()} == expected
+
+
 def test_url_rules_and_templates(spark):
     urls = ["https://A.Example.org/es/1?x", "http://example.org/en/12", "http://x.org/en/1", "http://shop.com/de/5", "http://shop.com", "no url", None, "http://x.net/a/b/c/d/e/f#t"]
     urls += [f"http://bad.com/de/{i}" for i in range(60)] + [f"http://bad.net/de/{i}" for i in range(3)]
