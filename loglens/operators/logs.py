@@ -172,7 +172,7 @@ def parse_log_lines(lines: DataFrame, value_col: str = "value", id_col: str = "l
 
 # ------------------------------------------------------------ record hygiene
 
-def dedupe_records(log: DataFrame, id_col: str = "record_id") -> DataFrame:
+def dedupe_records(log: DataFrame) -> DataFrame:
     """One row per record id. Copies of a record are identical, so whole rows are
     compared, which needs no sort."""
     return log.distinct()
