@@ -7,7 +7,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from loglens.operators import sketches
+from loglens.operators import incremental, sketches
 from loglens.operators.incremental import TotalsStore
 
 
@@ -47,6 +47,18 @@ def test_totals_store_is_idempotent(spark, tmp_path):
     assert got == {"a": (3, 10), "b": (1, 11), None: (1, 3)}
 
 
+def test_totals_store_over_many_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(incremental, "TOTALS_EVERY", 2)
+    store, expected = TotalsStore(spark, str(tmp_path / "store")), {}
+    for day in range(6):
+        rows = [(ip, 10 * day + n) for n, ip in enumerate(["a", None, f"b{day % 2}", "a"])]
+        assert store.merge(f"d{day}", spark.createDataFrame(rows, "ip string, t long").withColumn("arrival_ts", F.timestamp_seconds("t")))
+        for ip, t in rows:
+            expected[ip] = (expected.get(ip, (0, 0))[0] + 1, t)
+        assert {r.ip: (r.requests, int(r.last_arrival.timestamp())) for r in store.totals().collect()} == expected
+    assert [r.is_total for r in store.committed()] == [False, False, True, False, True, False]
+
+
 def test_incremental_totals_equal_one_shot_count(spark, sf_small, tmp_path):
     from loglens.plans import ingest
     from loglens.sources.tables import read_table
