@@ -46,7 +46,7 @@ def test_jobs_accept_empty_tables(spark, sf_small, tmp_path):
     """Every job of the traffic, country and corpus modules runs on empty tables."""
     import pyarrow.parquet as pq
 
-    from loglens.plans import ingest
+    from loglens.plans import ingest, shop
 
     for f in ("access_log", "log_lines", "json_log_files", "text_files", "geo_blocks", "geo_countries", "ip_reviews"):
         t = pq.read_table(f"{sf_small}/{f}.parquet")
@@ -58,6 +58,8 @@ def test_jobs_accept_empty_tables(spark, sf_small, tmp_path):
         geo.country_counts, geo.country_counts_partitioned, geo.enrich_country, geo.coalesce_ip_ranges,
         corpus.word_count, corpus.vocabulary_size, corpus.approx_top_words,
         ingest.json_logs_to_table, ingest.json_field_profile, ingest.incremental_ip_counts,
+        ingest.parse_log_lines, traffic.bot_blocklist, corpus.collocations, corpus.word_index,
+        shop.traffic_sources, shop.page_transitions, shop.search_phrases, shop.cache_savings,
     ]
     for job in jobs:
         rows = job(spark, empty).collect()
