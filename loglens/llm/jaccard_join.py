@@ -132,42 +132,38 @@ class Signatures:
         return np.unique(mix(sum(around[i : i + len(spread)] for i in range(length)) + np.uint64(length)))
 
 
-def _one_per_set(sets: DataFrame) -> DataFrame:
-    """``sets`` with one row of each distinct set; a few repeated ones may stay, which costs time only."""
-    row = F.xxhash64("key", F.coalesce("id", F.lit(0)))
-    first = stored(sets.groupBy("key").agg(F.min(F.coalesce("id", F.lit(0))).alias("id")).select(F.xxhash64("key", "id").alias("key")), "first-of-set")
-    chosen = _filter_of(first, first.count())
-
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(chosen(batch.column("row")))).drop_columns("row")
-
-    return sets.withColumn("row", row).mapInArrow(keep, _SET_SCHEMA)
-
-
 def _candidates(sets: DataFrame, percent: int) -> DataFrame:
-    """(sig, key, common) of every signature that at least two sets may share; ``common`` counts a set's such signatures."""
+    """(sig, key, common) of every signature that at least two sets may share; ``common`` counts a set's such signatures.
+
+    One row of each distinct set signs; a few repeated ones may sign too, which costs time only.
+    """
     signatures = Signatures(percent)
+    lowest = F.coalesce("id", F.lit(0))
+    signed = F.when(F.col("n") < 2 * _SMALL, F.col("n")).otherwise(F.col("n") * 0.7 + 10)
+    first = sets.groupBy("key").agg(F.min(lowest).alias("id"), F.first(signed).alias("signed"))
+    first = stored(first.select(F.xxhash64("key", "id").alias("key"), "signed"), "first-of-set")
+    count, total = first.agg(F.count("*"), F.sum("signed")).first()
+    chosen = _filter_of(first.select("key"), count)
 
-    def all_of(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        for data in batch.column("shingles"):
-            yield signatures.of(_unpack(data.as_py()))
+    def signing(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+        batch = batch.filter(pa.array(chosen(batch.column("row"))))
+        for key, data in zip(batch.column("key"), batch.column("shingles"), strict=True):
+            yield key.as_py(), signatures.of(_unpack(data.as_py()))
 
-    total = sets.agg(F.sum("n")).first()[0] or 0
-    table, bits = repeated_hashes(sets.select("shingles"), all_of, int(total))
+    rows = sets.select("key", F.xxhash64("key", lowest).alias("row"), "shingles")
+    table, bits = repeated_hashes(rows, lambda batch: (own for _, own in signing(batch)), int(total or 0))
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sigs, keys, common = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int32)]
-            for key, data in zip(batch.column("key").to_pylist(), batch.column("shingles"), strict=True):
-                own = signatures.of(_unpack(data.as_py()))
+            for key, own in signing(batch):
                 own = own[maybe_repeated(own, table.value, bits)]
                 sigs.append(own)
-                keys.append(np.full(len(own), key or 0, np.int64))
+                keys.append(np.full(len(own), key, np.int64))
                 common.append(np.full(len(own), len(own), np.int32))
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(sigs).view(np.int64)), pa.array(np.concatenate(keys)), pa.array(np.concatenate(common))], ["sig", "key", "common"])
 
-    return sets.select("key", "shingles").mapInArrow(emit, "sig long, key long, common int")
+    return rows.mapInArrow(emit, "sig long, key long, common int")
 
 
 def _may_overlap(left: pa.RecordBatch, percent: int) -> np.ndarray:
@@ -279,7 +275,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     sets = stored(shingle_sets(docs, id_col, text_col, words), "shingle-sets")
     filled = sets.where("n > 0")
-    candidates = stored(_candidates(_one_per_set(filled), percent), "signatures")
+    candidates = stored(_candidates(filled, percent), "signatures")
     # The set with most signatures in common leads: a text leads its copies, which differ more from each other than from it.
     leader = F.max(F.struct("common", "key")).getField("key").alias("a")
     leaders = candidates.groupBy("sig").agg(leader, F.min("key").alias("first"), F.max("key").alias("last")).where("first != last").select("sig", "a")
