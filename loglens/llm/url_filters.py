@@ -1,8 +1,8 @@
 """Filtering pages by URL: fixed rules first, then a tree of path templates per host.
 
 Path segments that vary within a branch become wildcards, so "/en/471" and
-"/en/862" share the template "/en/*". Sibling templates whose labelled pages
-agree statistically are merged. A template is rejected if its labelled pages
+"/en/862" share the template "/en/*". Branches whose labelled pages agree
+statistically are merged, from the leaves up. A template is rejected if its labelled pages
 are mostly bad, smoothed by what is known of its host and of all hosts.
 """
 
@@ -82,17 +82,40 @@ def path_templates(pages: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, done)
 
 
+def _merged_branches(counts: DataFrame) -> DataFrame:
+    """Replace ``n`` and ``k`` of every (host, template) by those of the branch it merges into.
+
+    From the template upwards, a branch joins the next larger one around it while
+    their shares of bad pages don't differ by more than chance allows (a Hoeffding
+    bound on each). Branches are told apart by hashes, so deep paths stay small.
+    """
+    segments = F.split("template", "/")
+    around = F.transform(F.sequence(F.lit(1), F.size(segments)), lambda i: F.xxhash64(F.slice(segments, F.lit(1), i)))
+    rows = counts.select("host", "template", "n", "k", F.posexplode(around).alias("depth", "branch"))
+    whole = rows.groupBy("host", "branch").agg(F.sum("n").alias("all_n"), F.sum("k").alias("all_k"))
+    steps = F.array_sort(F.collect_list(F.struct((-F.col("depth")).alias("order"), F.col("all_n").alias("n"), F.col("all_k").alias("k"))))
+    chains = rows.join(whole, ["host", "branch"]).groupBy("host", "template", "n", "k").agg(steps.alias("steps"))
+
+    def climb(own: Column, larger: Column) -> Column:
+        n, all_n = F.greatest(own["n"], F.lit(1)), F.greatest(larger["n"], F.lit(1))
+        bound = F.sqrt(F.log(F.lit(2 / 0.05)) / 2) * (1 / F.sqrt(n) + 1 / F.sqrt(all_n))
+        joins = own["rising"] & (own["n"] > 0) & (F.abs(own["k"] / n - larger["k"] / all_n) < bound)
+        return F.when(joins, F.struct(F.lit(True).alias("rising"), larger["n"].alias("n"), larger["k"].alias("k"))).otherwise(
+            F.struct(F.lit(False).alias("rising"), own["n"].alias("n"), own["k"].alias("k"))
+        )
+
+    top = F.aggregate("steps", F.struct(F.lit(True).alias("rising"), F.col("n").alias("n"), F.col("k").alias("k")), climb)
+    return chains.select("host", "template", top.alias("top")).select("host", "template", "top.n", "top.k")
+
+
 def template_purity(templated: DataFrame) -> DataFrame:
     """Smoothed share of bad pages of every (host, template).
 
     ``templated`` has host, template and ``bad`` (null if a page isn't labelled).
-    Siblings, templates of one host and parent, are merged if their shares of
-    bad pages don't differ by more than chance allows (a Hoeffding bound on
-    each against the siblings together). Each level is smoothed by the one
-    above: template, host, last segment type over all hosts, everything.
+    Each template counts with the branch it merges into. Each level is smoothed by
+    the one above: merged branch, host, the same template over all hosts, everything.
     """
-    parent = F.regexp_replace("template", "/[^/]*$", "")
-    counts = templated.groupBy("host", "template").agg(F.count("bad").alias("n"), F.coalesce(F.sum(F.col("bad").cast("long")), F.lit(0)).alias("k")).withColumn("parent", parent)
+    counts = templated.groupBy("host", "template").agg(F.count("bad").alias("n"), F.coalesce(F.sum(F.col("bad").cast("long")), F.lit(0)).alias("k"))
     counts = stored(counts, "template-counts")
     total = counts.agg(F.sum("k"), F.sum("n")).first()
     overall = ((total[0] or 0) + 0.5) / ((total[1] or 0) + 1.0)
@@ -102,13 +125,9 @@ def template_purity(templated: DataFrame) -> DataFrame:
 
     everywhere = counts.groupBy("template").agg(smoothed(F.sum("k"), F.sum("n"), F.lit(overall)).alias("everywhere"))
     hosts = counts.groupBy("host").agg(F.sum("k").alias("host_k"), F.sum("n").alias("host_n"))
-    siblings = counts.groupBy("host", "parent").agg(F.sum("k").alias("all_k"), F.sum("n").alias("all_n"))
-    joined = counts.join(everywhere, "template").join(hosts, "host").join(siblings, ["host", "parent"])
-    bound = F.sqrt(F.log(F.lit(2 / 0.05)) / 2) * (1 / F.sqrt("n") + 1 / F.sqrt("all_n"))
-    alike = (F.col("n") > 0) & (F.abs(F.col("k") / F.col("n") - F.col("all_k") / F.col("all_n")) < bound)
+    joined = _merged_branches(counts).join(everywhere, "template").join(hosts, "host")
     above = smoothed(F.col("host_k"), F.col("host_n"), F.col("everywhere"))
-    purity = F.when(alike, smoothed(F.col("all_k"), F.col("all_n"), above)).otherwise(smoothed(F.col("k"), F.col("n"), above))
-    return joined.select("host", "template", purity.alias("bad_share"))
+    return joined.select("host", "template", smoothed(F.col("k"), F.col("n"), above).alias("bad_share"))
 
 
 def judge_urls(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", rules: tuple[tuple[str, str], ...] = RULES) -> DataFrame:

@@ -13,7 +13,7 @@ from loglens.llm.archive_fixity import damaged_records
 from loglens.llm.decontamination import benchmark_overlaps, drop_contaminated
 from loglens.llm.knn_join import top_k_inner_product
 from loglens.llm.secrets import redact_secrets, secret_spans
-from loglens.llm.url_filters import judge_urls
+from loglens.llm.url_filters import judge_urls, template_purity
 
 
 def test_secrets(spark, tmp_path):
@@ -153,3 +153,13 @@ def test_damage_is_located(spark):
     make = lambda r: spark.createDataFrame(r, "archive long, offset long, content string")
     assert {tuple(r) for r in damaged_records(make(records), make(replica)).collect()} == {(1, 600_000, "changed"), (2, 79 * 300_000, "missing"), (9, 4, "extra")}
     assert damaged_records(make(records), make(records[::-1])).count() == 0
+
+
+def test_whole_branches_merge(spark):
+    # Made-up pages: one bad page under /p/a, many under /p/b, good ones elsewhere on the host.
+    pages = [("/p/a/x", True)] + 40 * [("/p/b/y", True)] + 60 * [("/q/c/z", False)] + [("", None)]
+    rows = spark.createDataFrame([("h", *page) for page in pages], "host string, template string, bad boolean")
+    shares = {r.template: r.bad_share for r in template_purity(rows).collect()}
+    assert min(shares["/p/a/x"], shares["/p/b/y"]) > 0.9
+    assert shares["/q/c/z"] < 0.1
+    assert 0.3 < shares[""] < 0.5
