@@ -9,6 +9,7 @@ it the number of parts, follows the size; a set signs for its own band and the
 one below. Small sets cut the domain at their own elements instead and sign
 runs of neighbouring elements, of which k differences must leave one intact.
 
+Only sets whose shingles occur in other sets often enough sign at all.
 Candidates of a signature are first compared with one leader; only those that
 this leaves in different groups are compared with each other, behind a bound from
 512-bit parity maps. Every comparison that decides a link uses the full sets.
@@ -21,15 +22,18 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loglens.llm.components import connected_components, keeps_only_result, split_by_keys, stored
 from loglens.llm.count_sketch import maybe_repeated, repeated_hashes
 from loglens.llm.hashing import mix, multipliers, sequence_hashes, text_slices, word_hashes
+from loglens.llm.shared_hashes import shared_hashes
 from loglens.sources.tables import read_table
 
 _SET_SCHEMA = "id long, n long, key long, parity binary, shingles binary"
+#: Shingles that are looked up in other sets first, as a multiple of those that a link may leave unmatched.
+_LOOKED_UP = 1.5
 #: Bands whose sizes stay below this sign runs of elements.
 _SMALL = 64
 #: Members of one signature that a task compares with each other at a time.
@@ -100,20 +104,27 @@ class Signatures:
 
     def of(self, values: np.ndarray) -> np.ndarray:
         """Signatures of one set, given as sorted 48-bit values."""
-        n, out = len(values), []
+        return self.with_spare(values)[0]
+
+    def with_spare(self, values: np.ndarray) -> tuple[np.ndarray, int]:
+        """Signatures of one set, and how many of them every similar set shares beyond the one that is needed."""
+        n, out, spare = len(values), [], []
         if not n or self.percent >= 100:
-            return np.zeros(0, np.uint64)
+            return np.zeros(0, np.uint64), 0
         band = int(np.searchsorted(self.low, n, side="right")) - 1
         spread = mix(values)
         for joint in {max(band - 1, 0), band}:
             largest = int(self.low[joint + 1]) - 1  # of the smaller set of a pair
             if largest >= _SMALL:
-                out.append(self._parts(values, spread, joint, (100 - self.percent) * largest // self.percent))
+                own, more = self._parts(values, spread, joint, (100 - self.percent) * largest // self.percent)
+                out.append(own)
+                spare.append(more)
         if self.low[max(band - 1, 0) + 1] - 1 < _SMALL:
             out.append(self._runs(spread))
-        return np.concatenate(out)
+            spare.append(0)
+        return np.concatenate(out), min(spare)
 
-    def _parts(self, values: np.ndarray, spread: np.ndarray, band: int, k: int) -> np.ndarray:
+    def _parts(self, values: np.ndarray, spread: np.ndarray, band: int, k: int) -> tuple[np.ndarray, int]:
         """Contents of each part. With over k + 1 parts more than one is untouched by k differences; a set
         with so many empty parts that these could all be empty signs its empty parts too."""
         parts = k + 1 + 4 + (3 * k) // 20
@@ -122,7 +133,8 @@ class Signatures:
         content = sums[edges[1:]] - sums[edges[:-1]]
         full = edges[1:] > edges[:-1]
         signed = np.arange(parts) if np.count_nonzero(~full) >= parts - k else np.flatnonzero(full)
-        return mix(content[signed] + (signed.astype(np.uint64) + np.uint64(1)) * multipliers(1, 1000 + band))
+        sigs = mix(content[signed] + (signed.astype(np.uint64) + np.uint64(1)) * multipliers(1, 1000 + band))
+        return sigs, max(0, parts - k - 1 - int(np.count_nonzero(~full)))
 
     def _runs(self, spread: np.ndarray) -> np.ndarray:
         length = -(-self.percent // (100 - self.percent))
@@ -132,38 +144,77 @@ class Signatures:
         return np.unique(mix(sum(around[i : i + len(spread)] for i in range(length)) + np.uint64(length)))
 
 
-def _candidates(sets: DataFrame, percent: int) -> DataFrame:
-    """(sig, key, common) of every signature that at least two sets may share; ``common`` counts a set's such signatures.
+def _linkable(sets: DataFrame, percent: int) -> DataFrame:
+    """One row of each distinct set that may be linked with a different one; a few others may come too.
 
-    One row of each distinct set signs; a few repeated ones may sign too, which costs time only.
+    Linked sets share at least ``percent`` of their own shingles. So a set drops out once
+    more than the rest of them occur in no other set; a fixed part of all shingles is looked up.
     """
-    signatures = Signatures(percent)
+    part = np.uint64(min(1.0, _LOOKED_UP * (100 - percent) / 100) * (1 << 16))
     lowest = F.coalesce("id", F.lit(0))
-    signed = F.when(F.col("n") < 2 * _SMALL, F.col("n")).otherwise(F.col("n") * 0.7 + 10)
-    first = sets.groupBy("key").agg(F.min(lowest).alias("id"), F.first(signed).alias("signed"))
-    first = stored(first.select(F.xxhash64("key", "id").alias("key"), "signed"), "first-of-set")
-    count, total = first.agg(F.count("*"), F.sum("signed")).first()
+    first = stored(sets.groupBy("key").agg(F.min(lowest).alias("id"), F.first("n").alias("n")).select(F.xxhash64("key", "id").alias("key"), "n"), "first-of-set")
+    count, total = first.agg(F.count("*"), F.sum("n")).first()
     chosen = _filter_of(first.select("key"), count)
+    rows = sets.withColumn("row", F.xxhash64("key", lowest))
+
+    def looked_up(data: pa.Scalar) -> np.ndarray:
+        spread = mix(_unpack(data.as_py()))
+        return spread[(spread & np.uint64(0xFFFF)) < part]
 
-    def signing(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+    def some_of(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         batch = batch.filter(pa.array(chosen(batch.column("row"))))
         for key, data in zip(batch.column("key"), batch.column("shingles"), strict=True):
-            yield key.as_py(), signatures.of(_unpack(data.as_py()))
+            own = looked_up(data)
+            yield np.full(len(own), key.as_py(), np.int64), own
 
-    rows = sets.select("key", F.xxhash64("key", lowest).alias("row"), "shingles")
-    table, bits = repeated_hashes(rows, lambda batch: (own for _, own in signing(batch)), int(total or 0))
+    found = shared_hashes(rows.select("key", "row", "shingles"), some_of, int((total or 0) * int(part) >> 16))
+    matched = stored(found.groupBy("id").agg(F.count("*").alias("matched")), "matched-shingles")
+
+    def unmatched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.filter(pa.array(chosen(batch.column("row"))))
+            yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("n"), pa.array([len(looked_up(data)) for data in batch.column("shingles")], pa.int64())], ["key", "n", "asked"])
+
+    asked = rows.select("key", "row", "n", "shingles").mapInArrow(unmatched, "key long, n long, asked long")
+    alone = F.col("asked") - F.coalesce("matched", F.lit(0))
+    linkable = stored(asked.join(matched.withColumnRenamed("id", "key"), "key", "left").where(alone * 100 <= F.col("n") * (100 - percent)).select("key"), "linkable-keys")
+    wanted = _filter_of(linkable, linkable.count())
+
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(chosen(batch.column("row")) & wanted(batch.column("key")))).select(["id", "n", "key", "parity", "shingles"])
+
+    return rows.mapInArrow(kept, _SET_SCHEMA)
+
+
+def _candidates(sets: DataFrame, percent: int) -> DataFrame:
+    """(sig, key, common) of signatures that at least two sets share; ``common`` counts a set's such signatures.
+
+    Similar sets share more signatures than the one that brings them together, so each set
+    leaves out as many as it can spare, the most frequent first. The rarest one that two
+    similar sets share always stays, and common passages don't bring all their texts together.
+    """
+    signatures = Signatures(percent)
+    signed = F.when(F.col("n") < 2 * _SMALL, F.col("n")).otherwise(F.col("n") * 0.7 + 10)
+
+    def signing(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for key, data in zip(batch.column("key"), batch.column("shingles"), strict=True):
+            own = signatures.of(_unpack(data.as_py()))
+            yield np.full(len(own), key.as_py(), np.int64), own
 
-    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sparing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sigs, keys, common = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int32)]
-            for key, own in signing(batch):
-                own = own[maybe_repeated(own, table.value, bits)]
-                sigs.append(own)
-                keys.append(np.full(len(own), key, np.int64))
-                common.append(np.full(len(own), len(own), np.int32))
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(sigs).view(np.int64)), pa.array(np.concatenate(keys)), pa.array(np.concatenate(common))], ["sig", "key", "common"])
+            spare = [signatures.with_spare(_unpack(data.as_py()))[1] for data in batch.column("shingles")]
+            yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(spare, pa.int32())], ["key", "spare"])
 
-    return rows.mapInArrow(emit, "sig long, key long, common int")
+    sets = sets.select("key", "n", "shingles")
+    shared = shared_hashes(sets, signing, int(sets.agg(F.sum(signed)).first()[0] or 0))
+    shared = stored(shared.select(F.col("hash").alias("sig"), F.col("id").alias("key")).distinct(), "shared-by-sets")
+    spare = sets.select("key", "shingles").mapInArrow(sparing, "key long, spare int").groupBy("key").agg(F.first("spare").alias("spare"))
+    counted = shared.join(shared.groupBy("sig").agg(F.count("*").alias("sets")), "sig").join(spare, "key")
+    own = Window.partitionBy("key")
+    ranked = counted.select("sig", "key", "spare", F.count("*").over(own).cast("int").alias("common"), F.row_number().over(own.orderBy(F.desc("sets"), "sig")).alias("rank"))
+    return ranked.where("rank > spare").select("sig", "key", "common")
 
 
 def _may_overlap(left: pa.RecordBatch, percent: int) -> np.ndarray:
@@ -275,18 +326,19 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     sets = stored(shingle_sets(docs, id_col, text_col, words), "shingle-sets")
     filled = sets.where("n > 0")
-    candidates = stored(_candidates(filled, percent), "signatures")
+    linkable = stored(_linkable(filled, percent), "linkable-sets")
+    candidates = stored(_candidates(linkable, percent), "signatures")
     # The set with most signatures in common leads: a text leads its copies, which differ more from each other than from it.
     leader = F.max(F.struct("common", "key")).getField("key").alias("a")
     leaders = candidates.groupBy("sig").agg(leader, F.min("key").alias("first"), F.max("key").alias("last")).where("first != last").select("sig", "a")
     shared = stored(candidates.join(leaders, "sig").where("key != a").select("sig", "key", "a").distinct(), "shared-signatures")
-    links = stored(_verified(shared.select("a", F.col("key").alias("b")).distinct(), filled, percent), "links")
+    links = stored(_verified(shared.select("a", F.col("key").alias("b")).distinct(), linkable, percent), "links")
 
     groups = connected_components(links)
     grouped = shared.join(groups.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
     split = grouped.groupBy("sig").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y").select("sig")
-    members = grouped.join(split, "sig", "left_semi").drop("a").join(_marks(filled), "key")
-    more = _verified(_across(members, percent), filled, percent)
+    members = grouped.join(split, "sig", "left_semi").drop("a").join(_marks(linkable), "key")
+    more = _verified(_across(members, percent), linkable, percent)
     groups = connected_components(groups.select(F.col("component").alias("a"), F.col("node").alias("b")).union(more))
 
     ids = filled.groupBy("key").agg(F.min("id").alias("first")).join(groups.withColumnRenamed("node", "key"), "key", "left")
