@@ -1,10 +1,9 @@
 """Removal of passages that an earlier document already holds.
 
 A window is a run of consecutive words of one document. Each word covered by a
-window that also starts in a document with a smaller id is removed. A count-min
-sketch of all windows is merged from the partitions first; a second pass sends
-only windows that the sketch reports as repeated to the exact grouping. The
-sketch never underestimates, so no repeated window is missed.
+window that also starts in a document with a smaller id is removed. All windows
+are compared by their hashes, packed so that they take about twice the space of
+the texts at any corpus size; texts then move only if they may lose words.
 """
 
 from __future__ import annotations
@@ -17,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.llm.components import split_by_keys, stored
-from loglens.llm.count_sketch import maybe_repeated, repeated_hashes
 from loglens.llm.hashing import sequence_hashes, text_slices, word_hashes
+from loglens.llm.shared_hashes import shared_hashes
 from loglens.sources.tables import read_table
 
 
@@ -31,29 +30,14 @@ def _windows(part: pa.RecordBatch, words: int) -> tuple[np.ndarray, np.ndarray,
 def repeated_windows(docs: DataFrame, words: int) -> DataFrame:
     """(id, window) of each window that also starts in a document with a smaller id."""
 
-    def all_of(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    def all_of(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for part in text_slices(batch):
-            yield _windows(part, words)[0]
+            windows, at, offsets = _windows(part, words)
+            yield part.column("id").to_numpy()[np.searchsorted(offsets, at, side="right") - 1], windows
 
     texts = docs.where("id is not null")
-    expected = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // 6
-    table, bits = repeated_hashes(texts.select("text"), all_of, int(expected))
-
-    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_slices(batch):
-                windows, at, offsets = _windows(part, words)
-                keep = np.flatnonzero(maybe_repeated(windows, table.value, bits))
-                row = np.searchsorted(offsets, at[keep], side="right") - 1
-                order = np.lexsort((windows[keep], row))  # a window that a text repeats is sent once
-                keep, row = keep[order], row[order]
-                new = np.flatnonzero((np.diff(row, prepend=-1) != 0) | (np.diff(windows[keep], prepend=np.uint64(0)) != 0))
-                ids = part.column("id").to_numpy(zero_copy_only=False)[row[new]]
-                yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(windows[keep[new]].view(np.int64))], ["id", "window"])
-
-    found = texts.mapInArrow(emit, "id long, window long")
-    first = found.groupBy("window").agg(F.min("id").alias("first"))
-    return found.join(first, "window").where("id > first").select("id", "window")
+    expected = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // 5
+    return shared_hashes(texts, all_of, int(expected), later=True).withColumnRenamed("hash", "window")
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 13) -> DataFrame:
@@ -66,7 +50,8 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     each other. Windows are grouped by 64-bit hashes.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    repeated = stored(repeated_windows(texts, words).groupBy("id").agg(F.collect_set("window").alias("windows")), "repeated-windows")
+    found = stored(repeated_windows(texts, words), "found-windows")
+    repeated = stored(found.groupBy("id").agg(F.collect_set("window").alias("windows")), "repeated-windows")
 
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
