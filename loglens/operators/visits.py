@@ -13,6 +13,8 @@ from loglens.operators.counting import top_k_per_group
 
 #: Products of one client that a task pairs with each other at a time.
 PAIRED_PRODUCTS = 1000
+#: Requests that a task puts in order, about.
+REQUESTS_PER_TASK = 250_000
 #: Steps of a purchase, in order: a page prefix or a whole page.
 PRODUCT, CART, CHECKOUT = "/p/", "/cart", "/checkout"
 
@@ -126,11 +128,13 @@ def page_transitions(requests: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     once. A null page stands for the entry to the shop, a null next_page for the exit.
     Requests are put in order per client and hour, so a busy client is split into as many
     parts as the log has hours; only the first and last page of each part are then linked.
+    The number of tasks follows the log, so none needs more memory when it grows.
     """
     second = F.unix_seconds("event_ts")
     timed = requests.where("ip is not null and event_ts is not null")
     timed = timed.select("ip", F.floor(second / 3600).alias("hour"), second.alias("second"), "arrival_ts", "record_id", page("uri").alias("page"))
-    records = timed.repartition("ip", "hour").distinct()  # one shuffle serves the copies and the order
+    tasks = requests.count() // REQUESTS_PER_TASK + 1
+    records = timed.repartition(tasks, "ip", "hour").distinct()  # one shuffle serves the copies and the order
     moment = ["second", "arrival_ts", "record_id"]
     in_hour = Window.partitionBy("ip", "hour").orderBy(*moment)
     begins = F.coalesce(F.col("second") - F.lag("second").over(in_hour) > gap_seconds, F.lit(True)).cast("int")

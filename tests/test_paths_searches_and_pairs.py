@@ -67,6 +67,13 @@ def test_transitions_of_a_visit_over_many_hours(spark):
     assert got == transitions_of(visits_of(rows))
 
 
+def test_transition_tasks_follow_the_log(spark, monkeypatch):
+    monkeypatch.setattr(visits, "REQUESTS_PER_TASK", 10)
+    requests = spark.range(95).selectExpr("id record_id", "timestamp_seconds(id) event_ts", "timestamp_seconds(id) arrival_ts", "cast(id % 7 as string) ip", "'/x' uri")
+    plan = visits.page_transitions(requests)._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"RepartitionByExpression \[ip#[^]]*\], 10\b", plan)
+
+
 def test_traffic_sources(spark, data_dir):
     expected = defaultdict(list)
     for visit in visits_of(distinct_requests(data_dir)):
