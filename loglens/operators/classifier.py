@@ -17,7 +17,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loglens.functions.time import utc_wall_clock
 from loglens.storage import materialize
 
 # Case-insensitive agent fragments typical of scripts and crawlers.
@@ -55,7 +54,7 @@ def address_features(log: DataFrame, addr_col: str = "addr", minute_col: str = "
             "automation_agent_share"
         ),
         F.avg(F.when(F.upper(F.coalesce(F.col("method"), F.lit(""))) != "GET", 1.0).otherwise(0.0)).alias("non_get_share"),
-        F.avg(F.when(F.hour(utc_wall_clock("event_ts")).between(0, 5), 1.0).otherwise(0.0)).alias("night_share"),
+        F.avg(F.when(F.pmod(F.unix_seconds("event_ts"), F.lit(86400)) < 6 * 3600, 1.0).otherwise(0.0)).alias("night_share"),
     )
     f = base.join(burst, addr_col, "left")
     return f.select(

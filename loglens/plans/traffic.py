@@ -13,6 +13,7 @@ from loglens.operators import anomaly, blocklist, classifier, logs, sketches
 from loglens.operators.counting import count_by, top_k, top_k_per_group
 from loglens.operators.words import report_lines
 from loglens.sources.tables import read_table
+from loglens.storage import materialize
 
 TOP_IPS = 50
 
@@ -215,10 +216,11 @@ def bot_blocklist(spark: SparkSession, data_dir: str, threshold: int = logs.DEFA
 
 
 def address_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Behaviour features of every valid canonical address of the access log."""
+    """Behaviour features of every valid canonical address of the access log. Each address text is parsed once."""
     log = _log(spark, data_dir).select("ip", "timestamp", "status", "uri", "userAgent", "referrer", "method")
-    parsed = with_ip_fields(log).filter(F.col("addr").isNotNull())
-    parsed = parsed.withColumn("event_ts", parse_time("timestamp")).withColumn("minute_bucket", minute_label("event_ts"))
+    texts = materialize(with_ip_fields(log.select("ip").distinct()).filter(F.col("addr").isNotNull()).select("ip", "addr"))
+    parsed = log.join(texts, "ip").withColumn("event_ts", parse_time("timestamp"))
+    parsed = parsed.withColumn("minute_bucket", F.floor(F.unix_seconds("event_ts") / 60))
     return classifier.address_features(parsed)
 
 

@@ -23,3 +23,9 @@ def test_scorer_generalises(spark, data_root):
     assert len(labelled) > 20
     assert all(0.0 <= r.bot_score <= 1.0 for r in labelled)
     assert auc([(r.bot_score, r.label) for r in labelled]) >= 0.85
+
+
+def test_each_address_text_is_parsed_once(spark, data_root):
+    features = traffic.address_features(spark, str(data_root / "sf0.001"))
+    plan = features._jdf.queryExecution().optimizedPlan().toString()
+    assert "lpad" not in plan  # part of parsing an address, which must not happen for every request
