@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from loglens.storage import new_output_dir
 
-#: Folders written by the innermost running function that keeps only its result.
-_folders: ContextVar[list[tuple[SparkSession, str]] | None] = ContextVar("folders", default=None)
+#: Folders written by the innermost running function that keeps only its result, with their tables.
+_folders: ContextVar[dict[str, DataFrame] | None] = ContextVar("folders", default=None)
 
 
 @contextmanager
@@ -31,11 +31,28 @@ def shuffles_removed(spark: SparkSession) -> Iterator[None]:
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` under the session's shared checkpoint folder and read it back."""
     path = new_output_dir(df.sparkSession, name)
-    if (folders := _folders.get()) is not None:
-        folders.append((df.sparkSession, path))
+    folders = _folders.get()
+    if folders is not None:
+        folders[path] = df
     with shuffles_removed(df.sparkSession):
         df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    if folders is not None:
+        folders[path] = table
+    return table
+
+
+def _remove(spark: SparkSession, folder: str) -> None:
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def discard(table: DataFrame) -> None:
+    """Remove a table as soon as the function that stored it, and keeps only its result, needs it no more."""
+    folders = _folders.get() or {}
+    for folder in [f for f, own in folders.items() if own is table]:
+        _remove(table.sparkSession, folder)
+        del folders[folder]
 
 
 def keeps_only_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
@@ -43,7 +60,7 @@ def keeps_only_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]
 
     @wraps(job)
     def run(*args, **kwargs) -> DataFrame:
-        own: list[tuple[SparkSession, str]] = []
+        own: dict[str, DataFrame] = {}
         outer = _folders.set(own)
         try:
             result = job(*args, **kwargs)
@@ -53,9 +70,8 @@ def keeps_only_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]
         finally:
             if outer is not None:
                 _folders.reset(outer)
-            for spark, folder in own:
-                path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-                path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+            for folder, table in own.items():
+                _remove(table.sparkSession, folder)
 
     return run
 

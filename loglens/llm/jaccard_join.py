@@ -9,7 +9,9 @@ it the number of parts, follows the size; a set signs for its own band and the
 one below. Small sets cut the domain at their own elements instead and sign
 runs of neighbouring elements, of which k differences must leave one intact.
 
-Only sets whose shingles occur in other sets often enough sign at all.
+Only sets whose shingles occur in other sets often enough sign at all. In a large
+corpus these can be nearly all sets, so shingles are looked up and signatures are
+compared in two turns, each of which moves half of them.
 Candidates of a signature are first compared with one leader; only those that
 this leaves in different groups are compared with each other, behind a bound from
 512-bit parity maps. Every comparison that decides a link uses the full sets.
@@ -18,6 +20,7 @@ this leaves in different groups are compared with each other, behind a bound fro
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -25,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loglens.llm.components import connected_components, keeps_only_result, split_by_keys, stored
+from loglens.llm.components import connected_components, discard, keeps_only_result, split_by_keys, stored
 from loglens.llm.count_sketch import maybe_repeated, repeated_hashes
 from loglens.llm.hashing import mix, multipliers, sequence_hashes, text_slices, word_hashes
 from loglens.llm.shared_hashes import shared_hashes
@@ -34,6 +37,8 @@ from loglens.sources.tables import read_table
 _SET_SCHEMA = "id long, n long, key long, parity binary, shingles binary"
 #: Shingles that are looked up in other sets first, as a multiple of those that a link may leave unmatched.
 _LOOKED_UP = 1.5
+#: Turns in which hashes are moved. Signatures go by their band, of which a set signs for an even and an odd one.
+_TURNS = 2
 #: Bands whose sizes stay below this sign runs of elements.
 _SMALL = 64
 #: Members of one signature that a task compares with each other at a time.
@@ -102,27 +107,28 @@ class Signatures:
             low.append(low[-1] * 100 // percent + 1)
         self.low = np.array(low)
 
-    def of(self, values: np.ndarray) -> np.ndarray:
-        """Signatures of one set, given as sorted 48-bit values."""
-        return self.with_spare(values)[0]
+    def of(self, values: np.ndarray, turn: int | None = None) -> np.ndarray:
+        """Signatures of one set, given as sorted 48-bit values: all, or those of one turn."""
+        return self.with_spare(values, turn)[0]
 
-    def with_spare(self, values: np.ndarray) -> tuple[np.ndarray, int]:
+    def with_spare(self, values: np.ndarray, turn: int | None = None) -> tuple[np.ndarray, int]:
         """Signatures of one set, and how many of them every similar set shares beyond the one that is needed."""
-        n, out, spare = len(values), [], []
+        n, out, spare = len(values), [np.zeros(0, np.uint64)], []
         if not n or self.percent >= 100:
             return np.zeros(0, np.uint64), 0
         band = int(np.searchsorted(self.low, n, side="right")) - 1
         spread = mix(values)
         for joint in {max(band - 1, 0), band}:
             largest = int(self.low[joint + 1]) - 1  # of the smaller set of a pair
-            if largest >= _SMALL:
+            if largest >= _SMALL and turn in (None, joint % _TURNS):
                 own, more = self._parts(values, spread, joint, (100 - self.percent) * largest // self.percent)
                 out.append(own)
                 spare.append(more)
         if self.low[max(band - 1, 0) + 1] - 1 < _SMALL:
-            out.append(self._runs(spread))
+            runs = self._runs(spread)
+            out.append(runs if turn is None else runs[runs % np.uint64(_TURNS) == turn])
             spare.append(0)
-        return np.concatenate(out), min(spare)
+        return np.concatenate(out), min(spare, default=0)
 
     def _parts(self, values: np.ndarray, spread: np.ndarray, band: int, k: int) -> tuple[np.ndarray, int]:
         """Contents of each part. With over k + 1 parts more than one is untouched by k differences; a set
@@ -150,30 +156,35 @@ def _linkable(sets: DataFrame, percent: int) -> DataFrame:
     Linked sets share at least ``percent`` of their own shingles. So a set drops out once
     more than the rest of them occur in no other set; a fixed part of all shingles is looked up.
     """
-    part = np.uint64(min(1.0, _LOOKED_UP * (100 - percent) / 100) * (1 << 16))
+    part = int(min(1.0, _LOOKED_UP * (100 - percent) / 100) * (1 << 16))
+    cuts = [part * turn // _TURNS for turn in range(_TURNS + 1)]
     lowest = F.coalesce("id", F.lit(0))
     first = stored(sets.groupBy("key").agg(F.min(lowest).alias("id"), F.first("n").alias("n")).select(F.xxhash64("key", "id").alias("key"), "n"), "first-of-set")
     count, total = first.agg(F.count("*"), F.sum("n")).first()
     chosen = _filter_of(first.select("key"), count)
     rows = sets.withColumn("row", F.xxhash64("key", lowest))
 
-    def looked_up(data: pa.Scalar) -> np.ndarray:
+    def looked_up(data: pa.Scalar, least: int, end: int) -> np.ndarray:
         spread = mix(_unpack(data.as_py()))
-        return spread[(spread & np.uint64(0xFFFF)) < part]
+        place = spread & np.uint64(0xFFFF)
+        return spread[(place >= least) & (place < end)]
 
-    def some_of(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        batch = batch.filter(pa.array(chosen(batch.column("row"))))
-        for key, data in zip(batch.column("key"), batch.column("shingles"), strict=True):
-            own = looked_up(data)
-            yield np.full(len(own), key.as_py(), np.int64), own
+    def matched_between(least: int, end: int) -> DataFrame:
+        def some_of(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+            batch = batch.filter(pa.array(chosen(batch.column("row"))))
+            for key, data in zip(batch.column("key"), batch.column("shingles"), strict=True):
+                own = looked_up(data, least, end)
+                yield np.full(len(own), key.as_py(), np.int64), own
+
+        found = shared_hashes(rows.select("key", "row", "shingles"), some_of, int(total or 0) * (end - least) >> 16)
+        return stored(found.groupBy("id").agg(F.count("*").alias("matched")), "matched-shingles")
 
-    found = shared_hashes(rows.select("key", "row", "shingles"), some_of, int((total or 0) * int(part) >> 16))
-    matched = stored(found.groupBy("id").agg(F.count("*").alias("matched")), "matched-shingles")
+    matched = reduce(DataFrame.union, map(matched_between, cuts, cuts[1:])).groupBy("id").agg(F.sum("matched").alias("matched"))
 
     def unmatched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             batch = batch.filter(pa.array(chosen(batch.column("row"))))
-            yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("n"), pa.array([len(looked_up(data)) for data in batch.column("shingles")], pa.int64())], ["key", "n", "asked"])
+            yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("n"), pa.array([len(looked_up(data, 0, part)) for data in batch.column("shingles")], pa.int64())], ["key", "n", "asked"])
 
     asked = rows.select("key", "row", "n", "shingles").mapInArrow(unmatched, "key long, n long, asked long")
     alone = F.col("asked") - F.coalesce("matched", F.lit(0))
@@ -197,19 +208,26 @@ def _candidates(sets: DataFrame, percent: int) -> DataFrame:
     signatures = Signatures(percent)
     signed = F.when(F.col("n") < 2 * _SMALL, F.col("n")).otherwise(F.col("n") * 0.7 + 10)
 
-    def signing(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for key, data in zip(batch.column("key"), batch.column("shingles"), strict=True):
-            own = signatures.of(_unpack(data.as_py()))
-            yield np.full(len(own), key.as_py(), np.int64), own
+    def shared_in(turn: int) -> DataFrame:
+        def signing(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+            for key, data in zip(batch.column("key"), batch.column("shingles"), strict=True):
+                own = signatures.of(_unpack(data.as_py()), turn)
+                yield np.full(len(own), key.as_py(), np.int64), own
+
+        found = shared_hashes(sets, signing, expected // _TURNS)
+        return stored(found.select(F.col("hash").alias("sig"), F.col("id").alias("key")).distinct(), "shared-by-sets")
 
     def sparing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(pa.array(sharing(batch.column("key"))))
             spare = [signatures.with_spare(_unpack(data.as_py()))[1] for data in batch.column("shingles")]
             yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(spare, pa.int32())], ["key", "spare"])
 
     sets = sets.select("key", "n", "shingles")
-    shared = shared_hashes(sets, signing, int(sets.agg(F.sum(signed)).first()[0] or 0))
-    shared = stored(shared.select(F.col("hash").alias("sig"), F.col("id").alias("key")).distinct(), "shared-by-sets")
+    expected = int(sets.agg(F.sum(signed)).first()[0] or 0)
+    shared = reduce(DataFrame.union, map(shared_in, range(_TURNS)))
+    keys = stored(shared.select("key").distinct(), "sharing-sets")
+    sharing = _filter_of(keys, keys.count())
     spare = sets.select("key", "shingles").mapInArrow(sparing, "key long, spare int").groupBy("key").agg(F.first("spare").alias("spare"))
     counted = shared.join(shared.groupBy("sig").agg(F.count("*").alias("sets")), "sig").join(spare, "key")
     own = Window.partitionBy("key")
@@ -324,9 +342,10 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     belong to one group, whatever their ids; other columns of ``docs`` play no
     part. Set keys have 64 bits, shingles are compared by 48 bits.
     """
-    sets = stored(shingle_sets(docs, id_col, text_col, words), "shingle-sets")
-    filled = sets.where("n > 0")
-    linkable = stored(_linkable(filled, percent), "linkable-sets")
+    whole = stored(shingle_sets(docs, id_col, text_col, words), "shingle-sets")
+    sets = stored(whole.select("id", "n", "key"), "set-keys")
+    linkable = stored(_linkable(whole.where("n > 0"), percent), "linkable-sets")
+    discard(whole)
     candidates = stored(_candidates(linkable, percent), "signatures")
     # The set with most signatures in common leads: a text leads its copies, which differ more from each other than from it.
     leader = F.max(F.struct("common", "key")).getField("key").alias("a")
@@ -341,10 +360,10 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     more = _verified(_across(members, percent), linkable, percent)
     groups = connected_components(groups.select(F.col("component").alias("a"), F.col("node").alias("b")).union(more))
 
-    ids = filled.groupBy("key").agg(F.min("id").alias("first")).join(groups.withColumnRenamed("node", "key"), "key", "left")
+    ids = sets.where("n > 0").groupBy("key").agg(F.min("id").alias("first")).join(groups.withColumnRenamed("node", "key"), "key", "left")
     linked = ids.where("component is not null").groupBy("component").agg(F.min("first").alias("lowest"))
     named = ids.join(linked, "component", "left").select("key", F.coalesce("lowest", "first").alias("lowest"))
-    return sets.select("id", "n", "key").join(named, "key", "left").select("id", F.col("n").alias("n_shingles"), F.coalesce("lowest", "id").alias("component"))
+    return sets.join(named, "key", "left").select("id", F.col("n").alias("n_shingles"), F.coalesce("lowest", "id").alias("component"))
 
 
 def keep_one_per_group(docs: DataFrame) -> DataFrame:
